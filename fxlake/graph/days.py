@@ -1,0 +1,68 @@
+"""Choosing, by its measured size, how each date's graph is solved.
+
+Iterating with joins works at any size but costs a shuffle per step, and chains of tokens make
+for many steps. A date that is known to fit in a task skips that cost.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from fxlake.session import task_count
+from fxlake.workspace import materialize
+
+# About 100 MB of arrays in one task.
+MAX_TASK_EDGES = 1_000_000
+
+
+class DayGraph:
+    """One date's edges, with the codes numbered in code point order."""
+
+    def __init__(self, edges: pa.Table):
+        self.edges = edges
+        ends = pa.chunked_array(edges["base"].chunks + edges["currency"].chunks)
+        self.codes = pc.unique(ends).sort()
+        self.size = len(self.codes)
+        self.base = pc.index_in(edges["base"], self.codes).to_numpy().astype(np.intp)
+        self.currency = pc.index_in(edges["currency"], self.codes).to_numpy().astype(np.intp)
+        self.rate = edges["rate"].to_numpy()
+
+    def number_of(self, code: str) -> int | None:
+        return pc.index_in(code, self.codes).as_py()
+
+
+def solve_by_date(
+    edges: DataFrame,
+    columns: str,
+    with_joins: Callable[[DataFrame], DataFrame],
+    in_task: Callable[[DayGraph], Mapping | None],
+    max_task_edges: int,
+) -> DataFrame:
+    """Solve dates of up to ``max_task_edges`` edges in one task each, and larger ones with joins.
+
+    ``in_task`` returns the result's ``columns`` for one date, or nothing if it has no rows.
+    """
+    schema = StructType.fromDDL(f"date date, {columns}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def solve(day: pa.Table) -> pa.Table:
+        result = in_task(DayGraph(day))
+        if not result:
+            return arrow_schema.empty_table()
+        dates = pa.repeat(day["date"][0], len(next(iter(result.values()))))
+        return pa.table({"date": dates, **result}, arrow_schema)
+
+    edges = materialize(edges)
+    oversized = edges.groupBy("date").count().where(F.col("count") > max_task_edges).collect()
+    is_large = F.col("date").isin([day.date for day in oversized])
+    small = edges.where(~is_large).repartition(task_count(edges.sparkSession), "date")
+    solved = small.groupBy("date").applyInArrow(solve, schema)
+    return solved.unionByName(with_joins(edges.where(is_large))) if oversized else solved
