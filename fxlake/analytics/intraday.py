@@ -118,7 +118,8 @@ def frequent_pairs(quotes: DataFrame, share: float = 0.001) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col("pair"), tracked).alias("sketch"),
         )
     )
-    merged = lanes.agg(
+    # Grouped by a constant, a task without sketches sends nothing; Spark fails on a blank one.
+    merged = lanes.groupBy(F.lit(True)).agg(
         F.sum("total").alias("total"),
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
     )
@@ -126,8 +127,7 @@ def frequent_pairs(quotes: DataFrame, share: float = 0.001) -> DataFrame:
     base_length = F.substring_index("item", ":", 1).cast("int")
     codes = F.substr("item", F.instr("item", ":") + 1)
     return (
-        merged.where(F.col("total") > 0)
-        .select("total", F.inline(leaders))
+        merged.select("total", F.inline(leaders))
         .where(F.col("count") >= F.col("total") * share)
         .select(
             F.left(codes, base_length).alias("base"),

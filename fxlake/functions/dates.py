@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 _A_MONDAY = date(1970, 1, 5)
 
 
+def within(day: Column, first: date, last: date) -> Column:
+    """True inside an inclusive range of dates, which ``date.min`` or ``date.max`` leaves open."""
+    return day.between(*(F.lit(end.isoformat()).cast("date") for end in (first, last)))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from one instant to another, with fractions; negative if ``end`` is earlier."""
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6

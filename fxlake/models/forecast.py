@@ -22,12 +22,12 @@ from fxlake.workspace import materialize
 FEATURES = ("spike", "last_move", "move_before", "recent_drift", "lifetime_drift")
 
 # A return is a jump if it is beyond this size and this many times the pair's usual move.
-_MIN_JUMP = 0.2
+_MIN_JUMP = 0.5
 _JUMP_MOVES = 8
 # Errors are weighed like absolute errors between these sizes. Larger ones are not learnt from.
 _SMALL_ERROR, _LARGE_ERROR = 0.002, 0.1
-# A pair's drift is shrunk as if this many more of its returns had been zero.
-_DRIFT_PRIOR = 20
+# A pair's drift is shrunk as if it had also stood still for this many days.
+_DRIFT_PRIOR = 28
 # Pulls the weights towards "no change" when there is little to learn from.
 _RIDGE = 5.0
 
@@ -43,15 +43,17 @@ def forecast_features(stored: DataFrame) -> DataFrame:
         daily_returns(stored)
         .withColumn("recent_sizes", F.collect_list(F.abs(change)).over(recent))
         .withColumn("jump", F.when(jumped, change).otherwise(0.0))
-        .withColumn("move", change - F.col("jump"))
+        .withColumns({"move": change - F.col("jump"), "days": F.datediff("date", "previous_date")})
     )
     last_jump, jump_before = (F.lag("jump", days, 0.0).over(history) for days in (1, 2))
+    pace = F.col("move") / F.col("days")
+    lifetime_pace = F.sum("move").over(earlier) / (F.sum("days").over(earlier) + _DRIFT_PRIOR)
     features = {
         "spike": F.when(last_jump * jump_before >= 0, last_jump),
-        "last_move": F.lag("move", 1).over(history),
-        "move_before": F.lag("move", 2).over(history),
+        "last_move": F.lag(pace, 1).over(history) * F.sqrt("days"),
+        "move_before": F.lag(pace, 2).over(history),
         "recent_drift": F.sum("move").over(recent) / 10,
-        "lifetime_drift": F.sum("move").over(earlier) / (F.count("move").over(earlier) + _DRIFT_PRIOR),
+        "lifetime_drift": lifetime_pace * F.col("days"),
     }
     rows = split.withColumns(features).where(change.isNotNull()).fillna(0.0, list(FEATURES))
     return rows.select(*DAILY_KEY, "rate", "previous_rate", "log_return", *FEATURES)

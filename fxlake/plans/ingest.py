@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from datetime import date
+from http import HTTPStatus
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxlake.functions.dates import within
 from fxlake.functions.text import safe_file_name
 from fxlake.operators.payloads import (
     accepted_payloads,
@@ -16,6 +21,13 @@ from fxlake.sources.documents import read_documents, write_documents
 from fxlake.sources.folders import Folder
 from fxlake.sources.providers import Provider
 from fxlake.sources.tables import PartitionedTable
+from fxlake.workspace import local_rows
+
+
+def requests_for(spark: SparkSession, run_date: date, sources: Iterable[str]) -> DataFrame:
+    """One request for each source, with an id that is the same on a rerun."""
+    rows = local_rows(spark, [(run_date, name) for name in sources], "run_date date, source string")
+    return rows.select(F.xxhash64("run_date", "source").alias("request_id"), "*")
 
 
 def fetch(requests: DataFrame, provider: Provider, staging: PartitionedTable) -> None:
@@ -46,6 +58,24 @@ def land_as_files(responses: DataFrame, folder: Folder) -> None:
     write_documents(payloads.withColumns({"name": name, "content": F.col("body")}), folder)
 
 
+def read_dated_files(folder: Folder, first: date = date.min, last: date = date.max) -> DataFrame:
+    """An archive of ``<source>_<YYYY-MM-DD>.json`` files as responses, ready to be landed.
+
+    Files of other run dates are passed over by name, without being opened.
+    """
+    reader = folder.spark.read.format("binaryFile").option("pathGlobFilter", "*_????-??-??.json")
+    source, day = (F.regexp_extract("_metadata.file_name", r"(.*)_(.*)\.json", i) for i in (1, 2))
+    files = reader.load(folder.path).where(within(day.try_cast("date"), first, last))
+    return files.select(
+        F.xxhash64("path").alias("request_id"),
+        day.try_cast("date").alias("run_date"),
+        source.alias("source"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.lit(HTTPStatus.OK.value).alias("status"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
 def read_payload_files(folder: Folder) -> DataFrame:
     """One ``(run_date, name, body)`` row per JSON file. A corrupt file is a row like any other."""
     return read_documents(folder).withColumnRenamed("content", "body")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fxlake.plans.ingest import fetch, land
 from fxlake.plans.load import RunReport, load_runs
-from fxlake.plans.validate import validate
+from fxlake.plans.validate import SnapshotCount, validate
 from fxlake.sources.lake import Lake
 from fxlake.sources.providers import Provider
 from fxlake.sources.tables import PartitionedTable
@@ -18,6 +18,25 @@ from fxlake.sources.warehouse import Warehouse
 from fxlake.workspace import local_rows
 
 
+def fetch_and_land(run_date: date, requests: DataFrame, provider: Provider, lake: Lake) -> None:
+    """Ask the provider for one run date's requests, and land the accepted answers."""
+    fetch(requests.where(F.col("run_date") == run_date), provider, lake.staging)
+    land(lake.staging.read([run_date]).drop("outcome", "error"), lake.raw)
+
+
+def validate_landed(run_dates: Collection[date], lake: Lake) -> list[SnapshotCount]:
+    """Turn some run dates of the raw zone into validated CSV."""
+    return validate(lake.raw.read(run_dates), lake.validated)
+
+
+def load_validated(
+    run_dates: Collection[date], lake: Lake, targets: Mapping[str, Warehouse]
+) -> list[RunReport]:
+    """Load some run dates of the validated zone into each target in turn."""
+    reports = {run.run_date: run for run in load_runs(lake.validated.read(run_dates), targets)}
+    return [reports.get(day, RunReport(day)) for day in sorted(run_dates)]
+
+
 def daily_run(
     run_date: date,
     requests: DataFrame,
@@ -26,9 +45,9 @@ def daily_run(
     targets: Mapping[str, Warehouse],
 ) -> RunReport:
     """Fetch, land and validate one run date, then load it into each target in turn."""
-    fetch(requests.where(F.col("run_date") == run_date), provider, lake.staging)
-    _prepare([run_date], lake.staging.read([run_date]).drop("outcome", "error"), lake)
-    return _load([run_date], lake, targets)[0]
+    fetch_and_land(run_date, requests, provider, lake)
+    validate_landed([run_date], lake)
+    return load_validated([run_date], lake, targets)[0]
 
 
 def backfill(
@@ -39,9 +58,9 @@ def backfill(
     last: date = date.max,
 ) -> list[RunReport]:
     """Replay a range of recorded runs in one pass, with the result of running them in order."""
-    run_dates = sorted(day for day in lake.raw.partitions_of(responses) if first <= day <= last)
-    _prepare(run_dates, responses, lake)
-    return _load(run_dates, lake, targets)
+    run_dates = [day for day in lake.raw.partitions_of(responses) if first <= day <= last]
+    _land_and_validate(run_dates, responses, lake)
+    return load_validated(run_dates, lake, targets)
 
 
 def resumable_backfill(
@@ -68,8 +87,8 @@ def resumable_backfill(
     reports = []
     for start in range(0, len(reached), runs_per_step):
         step = reached[start : start + runs_per_step]
-        _prepare(step, responses, lake)
-        runs = _load([day for day in step if day <= hold_after], lake, targets)
+        _land_and_validate(step, responses, lake)
+        runs = load_validated([day for day in step if day <= hold_after], lake, targets)
         records = [(run.run_date, attempt, run.quotes, run.outcome, run.days) for run in runs]
         progress.append(local_rows(responses.sparkSession, records, progress.schema))
         reports += runs
@@ -92,13 +111,6 @@ def backfill_summary(lake: Lake, target: Warehouse) -> DataFrame:
     return runs.drop("days").join(surviving, "run_date", "left").fillna(0, ["surviving"])
 
 
-def _prepare(run_dates: Collection[date], responses: DataFrame, lake: Lake) -> None:
-    land(responses.where(F.col("run_date").isin(list(run_dates))), lake.raw)
-    validate(lake.raw.read(run_dates), lake.validated)
-
-
-def _load(
-    run_dates: Collection[date], lake: Lake, targets: Mapping[str, Warehouse]
-) -> list[RunReport]:
-    reports = {run.run_date: run for run in load_runs(lake.validated.read(run_dates), targets)}
-    return [reports.get(day, RunReport(day)) for day in run_dates]
+def _land_and_validate(run_dates: list[date], responses: DataFrame, lake: Lake) -> None:
+    land(responses.where(F.col("run_date").isin(run_dates)), lake.raw)
+    validate_landed(run_dates, lake)

@@ -54,7 +54,8 @@ def validate(landed: DataFrame, zone: PartitionedTable) -> list[SnapshotCount]:
 def export_unfiltered(landed: DataFrame, zone: PartitionedTable) -> None:
     """Replace the payloads' run dates in the zone with all of their entries, as text."""
     entries = payloads.explode_rates(payloads.parse_payloads(landed.select("run_date", "body")))
-    zone.replace(entries.withColumns({c: strip_to_null(F.col(c)) for c in csv_files.COLUMNS}))
+    stripped = entries.withColumns({name: strip_to_null(F.col(name)) for name in csv_files.COLUMNS})
+    zone.replace(stripped, also=zone.partitions_shared_with(landed))
 
 
 def clean_with_quarantine(
@@ -68,10 +69,9 @@ def clean_with_quarantine(
     clean = PartitionedTable(folder / "clean", f"{arrival}, {schemas.TYPED_QUOTE}", "run_date")
     rejected = f"{schemas.RAW_QUOTE}, reason string"
     quarantine = PartitionedTable(folder / "quarantine", rejected, "run_date")
-    earlier = clean.partitions() | quarantine.partitions()
-    rerun = earlier and earlier & clean.partitions_of(quotes)
     with cached(cleaning.judge_quotes(quotes)) as judged:
-        clean.replace(cleaning.kept_quotes(judged), rerun)
+        clean.replace(cleaning.kept_quotes(judged), clean.partitions_shared_with(quotes))
+        rerun = quarantine.partitions_shared_with(quotes)
         quarantine.replace(cleaning.rejected_quotes(judged), rerun)
     return clean, quarantine
 
@@ -102,16 +102,21 @@ class FeedZone:
 
     def quotes(self) -> DataFrame:
         """Every feed's current quotes."""
-        return self.table.read().where(F.col("rate").isNotNull()).drop(*payloads.ARRIVAL_ORDER)
+        lines = self._with_sources(self.table.read())
+        return lines.where(F.col("rate").isNotNull()).drop(*payloads.ARRIVAL_ORDER)
 
     def outputs(self) -> DataFrame:
         """Per feed and run date that has output: its ``request_id`` and number of ``quotes``."""
-        per_feed = self.table.read().groupBy(*schemas.FEED_RUN, "request_id")
+        per_feed = self._with_sources(self.table.read()).groupBy(*schemas.FEED_RUN, "request_id")
         return per_feed.agg(F.count("rate").alias("quotes"))
 
     @staticmethod
-    def _supersede(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
-        arrival = F.struct(*payloads.ARRIVAL_ORDER)
+    def _with_sources(lines: DataFrame) -> DataFrame:
+        """A source is never null, so where CSV reads one as null it was empty text."""
+        return lines.fillna("", ["source"])
+
+    def _supersede(self, stored: DataFrame, snapshots: DataFrame) -> DataFrame:
+        stored, arrival = self._with_sources(stored), F.struct(*payloads.ARRIVAL_ORDER)
         held = stored.select(*schemas.FEED_RUN, arrival.alias("held")).distinct()
         newer = lookup(snapshots, held, schemas.FEED_RUN)
         newer = newer.where(F.col("held").isNull() | (arrival > F.col("held")))

@@ -4,3 +4,24 @@ A job that writes does so in a new folder under ``spark.checkpoint.dir``, and re
 back. Next to most functions, a ``*_SQL`` constant states the same result in plain DuckDB SQL over
 the data set's tables. The tests hold each function to it.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """This package's queries by name, for the command line."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__, f"{__name__}."):
+        module = importlib.import_module(entry.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_public = function.__module__ == entry.name and not name.startswith("_")
+            if is_public and function.__annotations__.get("return") == "DataFrame":
+                found[name] = function
+    return found

@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from fxlake.session import task_count
 from fxlake.sources.folders import Folder
+from fxlake.workspace import no_rows
 
 _COPY_BUFFER_BYTES = 8 << 20
+_WHOLE_FILE = "path string, modificationTime timestamp, length long, content binary, run_date date"
 
 
 @dataclass(frozen=True)
@@ -87,8 +89,9 @@ def write_documents(documents: DataFrame, folder: Folder) -> None:
 
 def read_documents(folder: Folder) -> DataFrame:
     """One ``(run_date, name, content)`` row for every file in the folder's run dates."""
-    schema = "path string, modificationTime timestamp, length bigint, content binary, run_date date"
-    files = folder.spark.read.format("binaryFile").schema(schema).load(folder.path)
+    if not any(folder.names("run_date=")):
+        return no_rows(folder.spark, "run_date date, name string, content string")
+    files = folder.spark.read.format("binaryFile").schema(_WHOLE_FILE).load(folder.path)
     return files.select(
         "run_date",
         F.substring_index("path", "/", -1).alias("name"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -41,13 +42,12 @@ class Folder:
         if not store.mkdirs(path):
             raise OSError(f"cannot create {self.path}")
 
-    def names(self, limit: int | None = None) -> list[str]:
-        """The names directly inside the folder; none if it is absent."""
+    def names(self, prefix: str = "") -> Iterator[str]:
+        """The names directly inside the folder that have this prefix; none if it is absent."""
         store, path = self._located()
-        if not store.exists(path):
-            return []
-        entries = store.listStatus(path)
-        return [entries[i].getPath().getName() for i in range(len(entries))[:limit]]
+        for entry in store.listStatus(path) if store.exists(path) else ():
+            if (name := entry.getPath().getName()).startswith(prefix):
+                yield name
 
 
 class OwnFolder(Folder):

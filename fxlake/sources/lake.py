@@ -45,6 +45,11 @@ class Lake:
         return PartitionedTable(self.root / "batches", schemas.BATCH_QUOTE, "run_date")
 
 
+def run_dates_between(zone: PartitionedTable, first: date, last: date) -> list[date]:
+    """The run dates of an inclusive range that have a folder in the zone."""
+    return sorted(day for day in zone.partitions() if day and first <= day <= last)
+
+
 def read_run_dates(zone: PartitionedTable, first: date, last: date | None = None) -> DataFrame:
     """One run date of a zone, or an inclusive range. Days without a folder give no rows."""
-    return zone.read([day for day in zone.partitions() if day and first <= day <= (last or first)])
+    return zone.read(run_dates_between(zone, first, last or first))

@@ -7,12 +7,14 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
+from itertools import islice
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from fxlake.sources.folders import Folder, OwnFolder
+from fxlake.workspace import no_rows
 
 Partition = date | int | str | None
 
@@ -46,16 +48,20 @@ class PartitionedTable:
         """The partitions that these rows belong to."""
         return {row[0] for row in rows.select(self.partition_by).distinct().collect()}
 
+    def partitions_shared_with(self, rows: DataFrame) -> set[Partition]:
+        """The table's partitions that these rows belong to. A new table does not compute them."""
+        held = self.partitions()
+        return held and held & self.partitions_of(rows)
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The whole table, or some partitions of it without listing the others' files."""
         spark = self.folder.spark
         if partitions is None:
-            folders = [self.folder] if self.folder.exists() else []
+            folders = [self.folder] if any(self.folder.names(f"{self.partition_by}=")) else []
         else:
             folders = [self.folder / self._name(p) for p in self.partitions() & set(partitions)]
         if not folders:
-            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in self._fields]
-            return spark.range(1).select(*nulls).limit(0)
+            return no_rows(spark, self.schema)
         reader = spark.read.format(self.file_format).schema(self._fields).options(**self.options)
         rows = reader.option("basePath", self.folder.path).load([f.path for f in folders])
         return rows.select(*self._fields.names)
@@ -79,9 +85,7 @@ class PartitionedTable:
         Merging the same rows twice must give the same table as merging them once.
         """
         self.recover()
-        held = self.partitions()
-        touched = held and held & self.partitions_of(rows)
-        if touched:
+        if touched := self.partitions_shared_with(rows):
             self.rewrite(touched, lambda stored: combine(stored, rows))
         else:
             self.replace(combine(self.read(()), rows))
@@ -132,7 +136,7 @@ class PartitionedTable:
         else:
             parse = int if isinstance(kind, IntegralType) else str
         prefix = f"{self.partition_by}="
-        texts = (name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix))
+        texts = (name.removeprefix(prefix) for name in folder.names(prefix))
         return {None if text == _NULL_PARTITION else parse(text) for text in texts}
 
     def _receipt(self, change_id: str) -> Folder:
@@ -154,7 +158,7 @@ class PartitionedTable:
 
     def _overwrite(self, rows: DataFrame, also: Collection[Partition]) -> None:
         claimed = [self.folder / self._name(partition) for partition in also]
-        witnesses = [(folder, name) for folder in claimed for name in folder.names(limit=1)]
+        witnesses = [(folder, name) for folder in claimed for name in islice(folder.names(), 1)]
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.save(self.folder.path)
         # Spark skips a partition that gets no rows; one of its old files then still stands.

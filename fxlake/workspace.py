@@ -69,3 +69,8 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Da
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
+    return spark.range(1).limit(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))

@@ -1,18 +1,76 @@
-"""Helpers that compare tables."""
+"""Helpers that build small tables and compare results."""
 
 from __future__ import annotations
 
+import json
 import os
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 
 from fxlake.sources.datasets import DECLARED_SCHEMAS
+from fxlake.workspace import local_rows
 
 TABLES = (*DECLARED_SCHEMAS, "wide_snapshots")
+NAN, INF = float("nan"), float("inf")
+
+
+def march(day: int) -> date:
+    """A day counted in March 2024, which opens on a Friday. It may lie outside the month."""
+    return date(2024, 3, 1) + timedelta(days=day - 1)
+
+
+def at(day: int, hours: float = 0, minutes: float = 0, seconds: float = 0) -> datetime:
+    """An instant on a day counted in March 2024."""
+    return datetime(2024, 3, 1) + timedelta(day - 1, seconds, hours=hours, minutes=minutes)
+
+
+def snapshot(quoted: object, rates: object, base: str = "USD") -> str:
+    return json.dumps({"date": str(quoted), "base": base, "rates": rates}, indent=2)
+
+
+def table(schema: str, rows: Iterable) -> DataFrame:
+    return local_rows(SparkSession.active(), rows, schema)
+
+
+def assert_rows(actual: DataFrame, expected: Iterable) -> None:
+    """Assert exactly these rows, in any order, with NaN equal to itself."""
+
+    def counted(rows: Iterable) -> Counter:
+        return Counter(tuple(NAN if value != value else value for value in row) for row in rows)
+
+    assert counted(actual.collect()) == counted(expected)
+
+
+def files_in(path: str) -> dict[Path, int]:
+    """Each file below a folder with the time of its last change."""
+    return {file: file.stat().st_mtime_ns for file in Path(path).rglob("*") if file.is_file()}
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan that ran, after adaptive execution."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def data_set(name: str) -> str:
