@@ -9,7 +9,7 @@ from fxlake.functions import json_text
 from fxlake.functions.dates import seconds_between
 from fxlake.functions.text import to_instant
 from fxlake.operators import payloads
-from fxlake.operators.grouping import order_statistics
+from fxlake.operators.grouping import lookup, order_statistics
 from fxlake.schemas import FEED_RUN
 from fxlake.workspace import materialize
 
@@ -17,7 +17,7 @@ _FRIDAY = 4
 
 
 def snapshot_verdicts(documents: DataFrame) -> DataFrame:
-    """Judge each ``body`` as ``usable``, ``skipped`` or ``corrupt``, and count its entries."""
+    """Class each ``body`` as ``usable``, ``skipped`` or ``corrupt``, and count its entries."""
     body, usable = F.col("body"), payloads.is_usable_snapshot()
     checked = documents.withColumn("body", F.when(json_text.is_json_object(body), body))
     snapshots = payloads.parse_payloads(checked.withColumn("corrupt", body.isNull()))
@@ -154,4 +154,20 @@ def feed_reliability(requests: DataFrame, responses: DataFrame) -> DataFrame:
         return F.ceil(count * percent / 100)
 
     waits = {"median_wait": lambda n: position(n, 50), "p95_wait": lambda n: position(n, 95)}
-    return counts.join(order_statistics(calls, ["source"], "wait", waits), "source", "left")
+    percentiles = order_statistics(calls, ["source"], "wait", waits).drop("count")
+    return counts.join(percentiles, "source", "left")
+
+
+def repeated_feeds(landed: DataFrame) -> DataFrame:
+    """Feeds that send another feed's snapshots, and so add no evidence of their own.
+
+    Snapshots are the same if their date, base and entries are, in whatever layout. Each feed is
+    set against the first by name that sent the same, rather than against every other.
+    """
+    snapshots = payloads.usable_snapshots(payloads.parse_payloads(landed))
+    content = F.to_json(F.struct("date", "base", F.sort_array(F.map_entries("rates"))))
+    sent = materialize(snapshots.select(*FEED_RUN, F.sha2(content, 256).alias("digest")))
+    firsts = sent.groupBy("run_date", "digest").agg(F.min("source").alias("same_as"))
+    repeats = lookup(sent, firsts, ["run_date", "digest"]).where(F.col("same_as") != F.col("source"))
+    shared = repeats.groupBy("source", "same_as").agg(F.count("*").alias("shared_runs"))
+    return shared.join(sent.groupBy("source").agg(F.count("*").alias("usable_runs")), "source")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fxlake.functions.dates import seconds_between
 from fxlake.functions.text import to_instant
 from fxlake.operators.cleaning import valid_quotes
-from fxlake.operators.grouping import lookup, order_statistics
+from fxlake.operators.grouping import exact_median, lookup, with_next
 from fxlake.schemas import DAILY_KEY, PAIR
 from fxlake.workspace import materialize
 
@@ -35,12 +35,9 @@ def closing_quotes(quotes: DataFrame) -> DataFrame:
 
 
 def closes_with_median(quotes: DataFrame) -> DataFrame:
-    """Closing quotes, each with the exact ``median`` of all feeds' closes for its day and pair."""
+    """Closing quotes, each with the ``count`` and ``median`` of all closes of its day and pair."""
     closes = materialize(closing_quotes(quotes))
-    middle = {"lower": lambda n: F.floor((n + 1) / 2), "upper": lambda n: F.floor(n / 2) + 1}
-    median = F.col("lower") + (F.col("upper") - F.col("lower")) / 2
-    medians = order_statistics(closes, DAILY_KEY, "rate", middle)
-    return lookup(closes, medians.select(*DAILY_KEY, median.alias("median")), DAILY_KEY, "inner")
+    return lookup(closes, exact_median(closes, DAILY_KEY, "rate"), DAILY_KEY, "inner")
 
 
 def consensus_rates(quotes: DataFrame, band: tuple[float, float] = (0.99, 1.01)) -> DataFrame:
@@ -54,6 +51,31 @@ def consensus_rates(quotes: DataFrame, band: tuple[float, float] = (0.99, 1.01))
     )
 
 
+def feed_bias(quotes: DataFrame, quorum: int = 3) -> DataFrame:
+    """Per feed, the median ratio of its closes to the consensus, where enough feeds form one."""
+    compared = closes_with_median(quotes).where(F.col("count") >= quorum)
+    ratios = materialize(compared.select("source", (F.col("rate") / F.col("median")).alias("ratio")))
+    return exact_median(ratios, ["source"], "ratio").toDF("source", "closes", "usual_ratio")
+
+
+def time_weighted_rates(quotes: DataFrame) -> DataFrame:
+    """Per day and pair, the average rate weighted by how long each quote stood.
+
+    A quote stands until the pair's next one, from any feed, or until the day ends. A burst of
+    quotes therefore weighs no more than one. Of rival quotes for an instant the greatest counts.
+    """
+    instants = valid_quotes(quotes).groupBy(F.to_date("quoted_at").alias("date"), *PAIR, "quoted_at")
+    points = instants.agg(F.max("rate").alias("rate"))
+    until = F.coalesce("next", F.date_add("date", 1).cast("timestamp"))
+    seconds = seconds_between(F.col("quoted_at"), until)
+    per_day = with_next(points, DAILY_KEY, "quoted_at", F.col("quoted_at")).groupBy(*DAILY_KEY)
+    return per_day.agg(
+        F.count("*").alias("quotes"),
+        F.min("quoted_at").alias("first_quote"),
+        (F.sum(F.col("rate") * seconds) / F.sum(seconds)).alias("rate"),
+    )
+
+
 def coverage_estimates(quotes: DataFrame) -> DataFrame:
     """Quotes and estimated distinct pairs and feeds per run date, per week and overall.
 

@@ -42,6 +42,20 @@ def convert_payments(payments: DataFrame, stored: DataFrame) -> DataFrame:
     return converted.select("payment_id", "rate_date", "rate", "base_amount")
 
 
+def unpriced_pairs(payments: DataFrame, stored: DataFrame) -> DataFrame:
+    """The pairs that were paid in before they had any rate: the rates that are worth buying."""
+    starts = usable_rates(stored).groupBy(*PAIR).agg(F.min("date").alias("first_rate_date"))
+    foreign = with_booking_day(payments).where(F.col("currency") != F.col("base"))
+    booked = foreign.select("payment_id", "date", *PAIR).dropna()
+    early = F.col("first_rate_date").isNull() | (F.col("date") < F.col("first_rate_date"))
+    unpriced = lookup(booked, starts, PAIR).where(early).distinct()
+    return unpriced.groupBy(*PAIR, "first_rate_date").agg(
+        F.count("*").alias("payments"),
+        F.min("date").alias("first_booked"),
+        F.max("date").alias("last_booked"),
+    )
+
+
 def reserve_legs(stored: DataFrame, reserve: str) -> DataFrame:
     """Per date and ``code``, its units per reserve: as quoted, or else the inverse quote's."""
     outward, inward = F.col("base") == reserve, F.col("currency") == reserve

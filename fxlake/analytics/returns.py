@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxlake.operators.series import daily_rates, daily_returns
+from fxlake.operators.series import daily_rates, daily_returns, pair_history
 from fxlake.schemas import DAILY_KEY, PAIR
 
 
@@ -41,6 +41,25 @@ def rolling_stats(stored: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
+def drawdowns(stored: DataFrame) -> DataFrame:
+    """Each pair's deepest ``fall`` from an earlier peak, and when it was back at that peak."""
+    history, whole = pair_history(), Window.partitionBy(*PAIR)
+    falls = (
+        daily_rates(stored)
+        .withColumn("peak", F.max(F.struct("rate", "date")).over(history))
+        .withColumn("left", F.col("rate") / F.col("peak.rate"))
+        .withColumn("worst", F.min(F.struct("left", "date", "peak")).over(whole))
+        .where(F.col("worst.left") < 1)
+    )
+    recovered = (F.col("date") > F.col("worst.date")) & (F.col("rate") >= F.col("worst.peak.rate"))
+    return falls.groupBy(
+        *PAIR,
+        F.col("worst.peak.date").alias("peak_date"),
+        F.col("worst.date").alias("trough_date"),
+        (1 - F.col("worst.left")).alias("fall"),
+    ).agg(F.min(F.when(recovered, F.col("date"))).alias("recovered_date"))
+
+
 def _exponential_average(series: Column, decay: float) -> Column:
     """The running average of an array that starts at its first value and then decays.
 

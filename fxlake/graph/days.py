@@ -24,16 +24,16 @@ MAX_TASK_EDGES = 1_000_000
 
 
 class DayGraph:
-    """One date's edges, with the codes numbered in code point order."""
+    """One date's edges. Codes and edges are numbered in code point order, however they came."""
 
     def __init__(self, edges: pa.Table):
-        self.edges = edges
         ends = pa.chunked_array(edges["base"].chunks + edges["currency"].chunks)
         self.codes = pc.unique(ends).sort()
         self.size = len(self.codes)
-        self.base = pc.index_in(edges["base"], self.codes).to_numpy().astype(np.intp)
-        self.currency = pc.index_in(edges["currency"], self.codes).to_numpy().astype(np.intp)
-        self.rate = edges["rate"].to_numpy()
+        base, currency = pc.index_in(ends, self.codes).to_numpy().astype(np.intp).reshape(2, -1)
+        order = np.argsort(base * self.size + currency)
+        self.edges, self.base, self.currency = edges.take(order), base[order], currency[order]
+        self.rate = self.edges["rate"].to_numpy()
 
     def number_of(self, code: str) -> int | None:
         return pc.index_in(code, self.codes).as_py()

@@ -4,19 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxlake.functions.dates import time_slice
 from fxlake.operators.grouping import lookup
 
 
-def _last_known(keys: Sequence[str], time: str) -> Column:
-    """The latest ``_known`` so far. At equal times, rows that know come before rows that ask."""
-    so_far = Window.partitionBy(*keys).orderBy(time, F.col("_known").isNull())
-    return F.last("_known", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-
-
 def values_by_day(days: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each distinct key and ``date`` in ``days``, the history's values in force that day.
 
@@ -26,8 +20,11 @@ def values_by_day(days: DataFrame, history: DataFrame, keys: Sequence[str]) -> D
     values = [name for name in history.columns if name not in (*keys, "date")]
     known = history.select(*keys, "date", F.struct(*values).alias("_known"))
     timeline = known.unionByName(days.select(*keys, "date").distinct(), allowMissingColumns=True)
-    carried = timeline.withColumn("_found", _last_known(keys, "date"))
-    return carried.where(F.col("_known").isNull()).select(*keys, "date", "_found.*")
+    asks = F.col("_known").isNull()
+    in_order = Window.partitionBy(*keys).orderBy("date", asks)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    carried = timeline.withColumn("_found", F.last("_known", ignorenulls=True).over(so_far))
+    return carried.where(asks).select(*keys, "date", "_found.*")
 
 
 def as_of_day(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -36,13 +33,13 @@ def as_of_day(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def as_of_instant(
-    rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str, slice_seconds: int = 60
+    rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str, slice_seconds: int = 600
 ) -> DataFrame:
     """Give each row the values of its key's latest history row at or before its ``time``.
 
     Of history rows with the same time, the one with the greatest values in column order counts.
-    Each key's timeline is cut into slices that are searched on their own. An instant with no
-    match in its slice gets the closing value of an earlier slice, from one row per slice.
+    Each key's timeline is cut into slices that are searched on their own. Only the last row of
+    each slice meets the key's others, to bring back the value that its slice opened with.
     """
     values = [name for name in history.columns if name not in (*keys, time)]
     known = history.select(*keys, time, F.struct(*values).alias("_known"))
@@ -51,20 +48,26 @@ def as_of_instant(
         known.unionByName(asked, allowMissingColumns=True)
         .groupBy(*keys, time)
         .agg(F.max("_known").alias("_known"), F.max("_asked").alias("_asked"))
+        .withColumn("_slice", time_slice(F.col(time), slice_seconds))
     )
-    sliced = [*keys, "_slice"]
-    searched = (
-        instants.withColumn("_slice", time_slice(F.col(time), slice_seconds))
-        .withColumn("_found", _last_known(sliced, time))
-    )
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        searched.groupBy(*sliced)
-        .agg(F.max_by("_found", time).alias("_closing"), F.max("_asked").alias("_asked"))
-        .withColumn("_opening", F.last("_closing", ignorenulls=True).over(earlier))
+
+    in_slice = Window.partitionBy(*keys, "_slice")
+    so_far = in_slice.orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
+    searched = instants.withColumns(
+        {
+            "_known": F.last("_known", ignorenulls=True).over(so_far),
+            "_needed": F.max("_asked").over(so_far),
+            "_closes": F.lead(time).over(in_slice.orderBy(time)).isNull(),
+        }
+    ).where(F.col("_asked") | F.col("_closes"))
+
+    closings = Window.partitionBy(*keys, F.when(~F.col("_closes"), F.col("_slice"))).orderBy(time)
+    earlier = closings.rowsBetween(Window.unboundedPreceding, -1)
+    opening = F.when(F.col("_closes"), F.last("_known", ignorenulls=True).over(earlier))
+    answers = (
+        searched.withColumn("_opening", opening)
+        .where("_needed")
+        .withColumn("_known", F.coalesce("_known", F.max("_opening").over(in_slice)))
         .where("_asked")
-        .select(*sliced, "_opening")
     )
-    answers = searched.where("_asked").join(openings, sliced, "left")
-    answers = answers.select(*keys, time, F.coalesce("_found", "_opening").alias("_found"))
-    return lookup(rows, answers.select(*keys, time, "_found.*"), [*keys, time])
+    return lookup(rows, answers.select(*keys, time, "_known.*"), [*keys, time])

@@ -54,7 +54,7 @@ def order_statistics(
     value: str,
     positions: Mapping[str, Callable[[Column], Column]],
 ) -> DataFrame:
-    """Per key, the exact values at some positions of its ascending, finite values.
+    """Per key, the ``count`` of its finite values and the exact ones at some ascending positions.
 
     ``positions`` maps each output column to a function from the number of values to a position
     counted from 1. A histogram of very narrow cells tells which cell holds a position, and only
@@ -76,22 +76,29 @@ def order_statistics(
     )
     places = [position(F.col("_total")) - F.col("_before") for position in positions.values()]
     inside = F.array(*(F.when(place.between(1, F.col("count")), place) for place in places))
-    wanted = cells.select(*keys, "_cell", inside.alias("_places")).where(
-        F.array_max("_places").isNotNull()
-    )
+    wanted = cells.select(*keys, "_cell", "_total", inside.alias("_places"))
+    wanted = wanted.where(F.array_max("_places").isNotNull())
     candidates = lookup(values, wanted, [*keys, "_cell"], "inner")
     reached = F.sum("count").over(Window.partitionBy(*keys, "_cell").orderBy(value))
     ranked = candidates.groupBy(*candidates.columns).count().withColumn("_reached", reached)
     return ranked.groupBy(*keys).agg(
+        F.max("_total").alias("count"),
         *(
             F.min(F.when(F.col("_reached") >= F.col("_places")[i], number)).alias(name)
             for i, name in enumerate(positions)
-        )
+        ),
     )
 
 
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per key, the ``count`` of its values and their ``median``: the mean of the middle two."""
+    middle = {"lower": lambda n: F.floor((n + 1) / 2), "upper": lambda n: F.floor(n / 2) + 1}
+    median = F.col("lower") + (F.col("upper") - F.col("lower")) / 2
+    return order_statistics(rows, keys, value, middle).select(*keys, "count", median.alias("median"))
+
+
 def with_next(
-    rows: DataFrame, keys: Sequence[str], time: str, value: Column, slice_seconds: int = 60
+    rows: DataFrame, keys: Sequence[str], time: str, value: Column, slice_seconds: int = 600
 ) -> DataFrame:
     """Add ``next``: the non-null ``value`` of the key's next row by its unique ``time``.
 

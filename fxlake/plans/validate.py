@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fxlake import schemas
 from fxlake.functions.text import strip_to_null, to_number
 from fxlake.operators import cleaning, payloads
-from fxlake.operators.grouping import lookup, upsert
+from fxlake.operators.grouping import lookup
 from fxlake.sources import csv_files
 from fxlake.sources.folders import Folder
 from fxlake.sources.tables import PartitionedTable
@@ -122,4 +122,5 @@ class FeedZone:
         newer = newer.where(F.col("held").isNull() | (arrival > F.col("held")))
         valid = F.map_filter("rates", lambda _, rate: to_number(rate) > 0)
         quotes = newer.select("*", F.explode_outer(valid).alias("currency", "rate"))
-        return upsert(stored, cleaning.type_quotes(quotes.drop("rates", "held")), schemas.FEED_RUN)
+        others = lookup(stored, newer.select(*schemas.FEED_RUN), schemas.FEED_RUN, "left_anti")
+        return others.unionByName(cleaning.type_quotes(quotes.drop("rates", "held")))

@@ -111,6 +111,24 @@ SELECT source, count(*) AS requests, count(*) FILTER (status IS NULL) AS timed_o
 FROM calls GROUP BY source"""
 
 
+def reseller_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily feeds that repeat another feed's snapshots, and how often they do."""
+    return feeds.repeated_feeds(current_payloads(read_table(spark, data_dir, "feed_responses")))
+
+
+REPEATED_FEEDS_SQL = f"""
+WITH {sql.PAYLOADS}, {sql.entries_of("payloads")},
+contents AS (
+    SELECT run_date, source, date, base, list((currency, rate) ORDER BY currency) AS rates
+    FROM entries GROUP BY ALL),
+compared AS (
+    SELECT source, min(source) OVER (PARTITION BY run_date, date, base, rates) AS same_as,
+           count(*) OVER (PARTITION BY source) AS usable_runs
+    FROM contents)
+SELECT source, same_as, count(*) AS shared_runs, usable_runs
+FROM compared WHERE same_as <> source GROUP BY ALL"""
+
+
 def conflicting_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instants for which one intraday feed gave a pair different rates."""
     return intraday.conflicting_quotes(read_table(spark, data_dir, "raw_quotes"))
@@ -145,6 +163,38 @@ SELECT date, base, currency, count(*) AS sources, middle AS rate,
 FROM closes GROUP BY ALL"""
 
 
+def feed_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per intraday feed, how far above or below the consensus its closes usually lie."""
+    return intraday.feed_bias(read_table(spark, data_dir, "raw_quotes"))
+
+
+FEED_BIAS_SQL = f"""
+WITH {_CLOSES}
+SELECT source, count(*) AS closes, median(close / middle) AS usual_ratio
+FROM (SELECT * FROM closes QUALIFY count(*) OVER (PARTITION BY date, base, currency) >= 3)
+GROUP BY source"""
+
+
+def time_weighted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and pair, the average intraday rate weighted by how long each quote stood."""
+    return intraday.time_weighted_rates(read_table(spark, data_dir, "raw_quotes"))
+
+
+TIME_WEIGHTED_RATES_SQL = f"""
+WITH {sql.VALID_QUOTES},
+points AS (
+    SELECT quoted_at::DATE AS date, base, currency, quoted_at, max(rate) AS rate
+    FROM valid GROUP BY ALL),
+spans AS (
+    SELECT *, lead(epoch_us(quoted_at), 1, epoch_us(date + 1))
+                  OVER (PARTITION BY date, base, currency ORDER BY quoted_at)
+              - epoch_us(quoted_at) AS stood
+    FROM points)
+SELECT date, base, currency, count(*) AS quotes, min(quoted_at) AS first_quote,
+       sum(rate * stood) / sum(stood) AS rate
+FROM spans GROUP BY ALL"""
+
+
 def approx_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct pairs and feeds per run date, per week and overall."""
     return intraday.coverage_estimates(read_table(spark, data_dir, "raw_quotes"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from fxlake.operators import loading
 from fxlake.plans import load, runs
 from fxlake.queries import sql
 from fxlake.queries.files import stored_rate_files
+from fxlake.session import in_parallel
 from fxlake.sources.database import DatabaseWarehouse
 from fxlake.sources.datasets import read_table
 from fxlake.sources.lake import Lake
@@ -31,7 +32,8 @@ def warehouse_copy(spark: SparkSession, data_dir: str, table: str) -> ParquetWar
 
 def _both_targets(spark: SparkSession, data_dir: str) -> dict[str, ParquetWarehouse]:
     tables = {"primary": "stored_rates", "mirror": "mirror_rates"}
-    return {name: warehouse_copy(spark, data_dir, table) for name, table in tables.items()}
+    copies = [partial(warehouse_copy, spark, data_dir, table) for table in tables.values()]
+    return dict(zip(tables, in_parallel(spark, copies)))
 
 
 def _read_targets(targets: dict[str, ParquetWarehouse]) -> DataFrame:

@@ -92,6 +92,23 @@ WITH {sql.CONVERTED}
 SELECT payment_id, rate_date, rate, amount / rate AS base_amount FROM converted"""
 
 
+def unpriced_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs whose payments cannot be converted for want of a rate."""
+    stored = read_table(spark, data_dir, "stored_rates")
+    return payments.unpriced_pairs(read_table(spark, data_dir, "payments"), stored)
+
+
+UNPRICED_PAIRS_SQL = f"""
+WITH {sql.CONVERTED}
+SELECT base, currency,
+       (SELECT min(date) FROM daily d WHERE d.base = c.base AND d.currency = c.currency)
+           AS first_rate_date,
+       count(*) AS payments, min(booked_at)::DATE AS first_booked,
+       max(booked_at)::DATE AS last_booked
+FROM converted c WHERE rate IS NULL AND currency IS NOT NULL AND booked_at IS NOT NULL
+GROUP BY base, currency"""
+
+
 def convert_payments_cross(
     spark: SparkSession, data_dir: str, reserve: str = RESERVE_CURRENCY
 ) -> DataFrame:

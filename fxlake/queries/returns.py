@@ -50,6 +50,25 @@ WHERE r.date BETWEEN d.date - 29 AND d.date
 GROUP BY ALL"""
 
 
+def rate_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's deepest fall from an earlier peak, and the day it recovered."""
+    return returns.drawdowns(read_table(spark, data_dir, "stored_rates"))
+
+
+DRAWDOWNS_SQL = f"""
+WITH {sql.DAILY},
+worst AS (
+    SELECT base, currency, p.date AS peak_date, t.date AS trough_date, p.rate AS peak,
+           1 - t.rate / p.rate AS fall
+    FROM daily p JOIN daily t USING (base, currency)
+    WHERE p.date < t.date AND t.rate < p.rate
+    QUALIFY row_number() OVER (
+        PARTITION BY base, currency ORDER BY t.rate / p.rate, t.date, p.date DESC) = 1)
+SELECT base, currency, peak_date, trough_date, fall,
+       min(date) FILTER (date > trough_date AND rate >= peak) AS recovered_date
+FROM worst JOIN daily USING (base, currency) GROUP BY ALL"""
+
+
 def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each base, how closely every two national currencies move together."""
     stored = read_table(spark, data_dir, "stored_rates")

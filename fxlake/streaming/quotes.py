@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fxlake import schemas
 from fxlake.operators.cleaning import positive_rates, type_quotes, valid_quotes
-from fxlake.operators.grouping import upsert, with_next
+from fxlake.operators.grouping import with_next
 from fxlake.operators.sessions import activity_bursts, merge_sessions
 from fxlake.schemas import PAIR
 from fxlake.sources.folders import Folder

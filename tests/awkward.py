@@ -110,6 +110,7 @@ def _tables(draw: _Draws) -> dict[str, list[tuple]]:
         for request in requests
         if draw.random() < 0.9
     ]
+    responses += [(1000 + row[0], row[1], "reseller", *row[3:]) for row in responses[::2]]
     raw_quotes = [
         (march(day), draw.choice(SOURCES), draw.instant(day))
         + (draw.mostly([draw.time_text(day - draw.randint(0, 1))], BAD_DATES, 0.1),)

@@ -134,6 +134,17 @@ def test_arbitrage_blames_the_misquote(spark, limit):
     assert suspects == {(march(1), "a", "b"), (march(1), "self", "self")}
 
 
+@both_ways
+def test_arbitrage_in_a_tangle_of_overlapping_loops(spark, limit):
+    random = Random(11)
+    pairs = [(a, b) for a in "abcde" for b in "abcde" if a != b]
+    days = {
+        march(day): {pair: random.uniform(0.9, 1.06) for pair in random.sample(pairs, 12)}
+        for day in range(1, 9)
+    }
+    assert checked_suspects(arbitrage_loops(stored(days), FEE, limit), days)
+
+
 def test_arbitrage_finds_a_long_loop_and_blames_the_quote_that_rose(spark):
     ring = {(f"T{i}", f"T{(i + 1) % 200}"): 1.0 for i in range(200)}
     days = {march(1): ring, march(2): {**ring, ("T77", "T78"): 1.2}}

@@ -41,12 +41,12 @@ def test_order_statistics_are_exact(spark, drawn):
     positions = {"least": lambda n: F.lit(1), "middle": lambda n: F.ceil(n / 2), "most": lambda n: n}
     assert_rows(
         order_statistics(table("key string, value double", rows), ["key"], "value", positions),
-        [(key, min(v), sorted(v)[(len(v) - 1) // 2], max(v)) for key, v in groups.items()],
+        [(key, len(v), min(v), sorted(v)[(len(v) - 1) // 2], max(v)) for key, v in groups.items()],
     )
 
 
 def _instants(random, count):
-    bursts = [at(12), at(12, 0, 1), at(12, 7), at(40)]
+    bursts = [at(12), at(12, 0, 9), at(12, 6, 59), at(40)]
     return [random.choice(bursts) + timedelta(seconds=random.randrange(90)) for _ in range(count)]
 
 
