@@ -168,6 +168,6 @@ def repeated_feeds(landed: DataFrame) -> DataFrame:
     content = F.to_json(F.struct("date", "base", F.sort_array(F.map_entries("rates"))))
     sent = materialize(snapshots.select(*FEED_RUN, F.sha2(content, 256).alias("digest")))
     firsts = sent.groupBy("run_date", "digest").agg(F.min("source").alias("same_as"))
-    repeats = lookup(sent, firsts, ["run_date", "digest"]).where(F.col("same_as") != F.col("source"))
+    repeats = lookup(sent, firsts, ["run_date", "digest"]).where("same_as <> source")
     shared = repeats.groupBy("source", "same_as").agg(F.count("*").alias("shared_runs"))
     return shared.join(sent.groupBy("source").agg(F.count("*").alias("usable_runs")), "source")

@@ -54,7 +54,8 @@ def consensus_rates(quotes: DataFrame, band: tuple[float, float] = (0.99, 1.01))
 def feed_bias(quotes: DataFrame, quorum: int = 3) -> DataFrame:
     """Per feed, the median ratio of its closes to the consensus, where enough feeds form one."""
     compared = closes_with_median(quotes).where(F.col("count") >= quorum)
-    ratios = materialize(compared.select("source", (F.col("rate") / F.col("median")).alias("ratio")))
+    ratio = F.col("rate") / F.col("median")
+    ratios = materialize(compared.select("source", ratio.alias("ratio")))
     return exact_median(ratios, ["source"], "ratio").toDF("source", "closes", "usual_ratio")
 
 
@@ -64,7 +65,8 @@ def time_weighted_rates(quotes: DataFrame) -> DataFrame:
     A quote stands until the pair's next one, from any feed, or until the day ends. A burst of
     quotes therefore weighs no more than one. Of rival quotes for an instant the greatest counts.
     """
-    instants = valid_quotes(quotes).groupBy(F.to_date("quoted_at").alias("date"), *PAIR, "quoted_at")
+    dated = valid_quotes(quotes).withColumn("date", F.to_date("quoted_at"))
+    instants = dated.groupBy(*DAILY_KEY, "quoted_at")
     points = instants.agg(F.max("rate").alias("rate"))
     until = F.coalesce("next", F.date_add("date", 1).cast("timestamp"))
     seconds = seconds_between(F.col("quoted_at"), until)

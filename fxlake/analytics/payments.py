@@ -60,7 +60,8 @@ def reserve_legs(stored: DataFrame, reserve: str) -> DataFrame:
     """Per date and ``code``, its units per reserve: as quoted, or else the inverse quote's."""
     outward, inward = F.col("base") == reserve, F.col("currency") == reserve
     code = F.when(outward, F.col("currency")).otherwise(F.col("base"))
-    leg = F.coalesce(F.max(F.when(outward, F.col("rate"))), 1 / F.max(F.when(inward, F.col("rate"))))
+    quoted, opposite = (F.max(F.when(way, F.col("rate"))) for way in (outward, inward))
+    leg = F.coalesce(quoted, 1 / opposite)
     quotes = usable_rates(stored).where((outward | inward) & ~(outward & inward))
     return quotes.groupBy("date", code.alias("code")).agg(leg.alias("leg"))
 

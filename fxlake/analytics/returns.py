@@ -115,13 +115,15 @@ def rate_trends(stored: DataFrame, min_days: int = 10) -> DataFrame:
     ).where(F.col("days") >= min_days)
 
 
-def return_correlations(stored: DataFrame, currencies: DataFrame, min_matches: int = 20) -> DataFrame:
+def return_correlations(
+    stored: DataFrame, currencies: DataFrame, min_matches: int = 20
+) -> DataFrame:
     """Per base, the correlation of every two listed currencies' returns over equal intervals.
 
     A base's returns form one matrix, bounded by the list of currencies and the calendar. That
     avoids a row for every two currencies on every day.
     """
-    listed = stored.join(currencies.select(F.col("code").alias("currency")), "currency", "left_semi")
+    listed = stored.join(currencies, F.col("currency") == F.col("code"), "left_semi")
     returns = daily_returns(listed).where(F.col("previous_date").isNotNull())
     length = F.datediff("date", "previous_date")
     interval = F.shiftleft(F.unix_date("date").cast("bigint"), 32) + length

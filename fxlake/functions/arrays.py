@@ -11,6 +11,7 @@ def array_median(values: Column) -> Column:
 
     def middle(ordered: Column) -> Column:
         size = F.size(ordered)
-        return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+        lower, upper = (F.get(ordered, F.shiftright(place, 1)) for place in (size - 1, size))
+        return (lower + upper) / 2
 
     return F.transform(F.array(F.sort_array(values)), middle)[0]

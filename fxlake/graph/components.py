@@ -32,7 +32,9 @@ def label_with_joins(edges: DataFrame) -> DataFrame:
 
     def all_stars(links: DataFrame) -> bool:
         ends = links.select("date", F.posexplode(F.array(code, lower)).alias("end", "node"))
-        nodes = ends.groupBy("date", "node").agg(F.min("end").alias("end"), F.count("*").alias("links"))
+        nodes = ends.groupBy("date", "node").agg(
+            F.min("end").alias("end"), F.count("*").alias("links")
+        )
         return nodes.where((F.col("end") == 0) & (F.col("links") > 1)).isEmpty()
 
     state = LoopState()

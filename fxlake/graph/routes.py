@@ -55,7 +55,7 @@ def _search_with_joins(edges: DataFrame, start: str) -> DataFrame:
         if level.isEmpty():
             break
         frontier, recent = level, frontier.select(*keys).union(level.select(*keys))
-    return edges.sparkSession.read.schema(level.schema).parquet(levels.path, recursiveFileLookup=True)
+    return levels.spark.read.schema(level.schema).parquet(levels.path, recursiveFileLookup=True)
 
 
 def _search_in_task(graph: DayGraph, start: str) -> dict | None:
@@ -73,7 +73,8 @@ def _search_in_task(graph: DayGraph, start: str) -> dict | None:
     frontier, hops[origin] = np.array([origin]), 0
     while frontier.size:
         widths = first_step[frontier + 1] - first_step[frontier]
-        offers = np.repeat(first_step[frontier + 1] - widths.cumsum(), widths) + np.arange(widths.sum())
+        shifts = first_step[frontier + 1] - widths.cumsum()
+        offers = np.repeat(shifts, widths) + np.arange(widths.sum())
         offers = offers[hops[heads[offers]] < 0]
         frontier, first = np.unique(heads[offers], return_index=True)
         via[frontier] = tails[offers[first]]

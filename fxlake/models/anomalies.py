@@ -37,7 +37,8 @@ def _median(value: Column | str) -> Column:
 
 def _with_learnt(rows: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
     """Give each row the medians of some values over all the rows of its key."""
-    learnt = rows.groupBy(*keys).agg(*(_median(value).alias(name) for name, value in values.items()))
+    medians = [_median(value).alias(name) for name, value in values.items()]
+    learnt = rows.groupBy(*keys).agg(*medians)
     return lookup(rows, learnt, keys)
 
 
@@ -62,7 +63,8 @@ def _daily_levels(feed_days: DataFrame, stored: DataFrame) -> DataFrame:
         _median("centre").alias("voted"), F.count("*").alias("feeds")
     )
     days = as_of_day(days, daily_rates(stored), PAIR)
-    days = days.withColumn("around", F.collect_list("voted").over(pair_history().rowsBetween(-2, 2)))
+    neighbours = pair_history().rowsBetween(-2, 2)
+    days = days.withColumn("around", F.collect_list("voted").over(neighbours))
     around = array_median(F.col("around"))
     checked = array_median(F.array("voted", around, F.coalesce(F.log("rate"), around)))
     doubtful = (F.col("feeds") < _QUORUM) & (F.abs(F.col("voted") - checked) > _IMPLAUSIBLE_MOVE)

@@ -72,7 +72,9 @@ def _starting_centres(seeds: np.ndarray, clusters: int) -> np.ndarray:
     return min(fits, key=lambda centres: _squared_distances(seeds, centres).min(axis=1).sum())
 
 
-def _settle(centres: np.ndarray, total: Callable, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _settle(
+    centres: np.ndarray, total: Callable, seeds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Lloyd's iteration over the rows that ``total`` sums: settled centres, and their means."""
     earlier = None
     while True:

@@ -30,5 +30,6 @@ def return_factors(stored: DataFrame, factors: int = 3) -> DataFrame:
             heaviest = np.argmax(np.abs(vector) >= np.abs(vector).max() - _NOISE)
             weights = vector * np.sign(vector[heaviest])
             rows += [(factor, *entry, share) for entry in zip(profiles.days.tolist(), weights)]
-    table = local_rows(stored.sparkSession, rows, "factor int, date int, weight double, share double")
+    schema = "factor int, date int, weight double, share double"
+    table = local_rows(stored.sparkSession, rows, schema)
     return table.withColumn("date", F.date_from_unix_date("date"))

@@ -71,7 +71,8 @@ class RateForecaster:
         for _ in range(passes):
             error = F.abs(F.col("log_return") - model.expected_return())
             trust = F.when(error < _LARGE_ERROR, 1 / F.greatest(error, F.lit(_SMALL_ERROR)))
-            products = [f"sum(trust * {a} * {b})" for a in FEATURES for b in (*FEATURES, "log_return")]
+            columns = (*FEATURES, "log_return")
+            products = [f"sum(trust * {a} * {b})" for a in FEATURES for b in columns]
             sums = features.withColumn("trust", trust).selectExpr(*products).first()
             moments = np.array([total or 0.0 for total in sums]).reshape(size, size + 1)
             weights = np.linalg.solve(
@@ -87,7 +88,8 @@ class RateForecaster:
 
     def predict(self, features: DataFrame) -> DataFrame:
         predicted = F.col("previous_rate") * F.exp(self.expected_return())
-        return features.select(*DAILY_KEY, "rate", "previous_rate", predicted.alias("predicted_rate"))
+        known = (*DAILY_KEY, "rate", "previous_rate")
+        return features.select(*known, predicted.alias("predicted_rate"))
 
 
 def backtest(stored: DataFrame, cutoff: date) -> DataFrame:

@@ -36,7 +36,9 @@ class Profiles:
         )
         rows = materialize(
             pairs.where(F.col("moves") & (F.size("points") >= min_returns)).select(
-                *PAIR, F.col("points.day").alias("days"), F.col("points.log_return").alias("returns")
+                *PAIR,
+                F.col("points.day").alias("days"),
+                F.col("points.log_return").alias("returns"),
             )
         )
         days = rows.select(F.explode("days")).distinct().collect()

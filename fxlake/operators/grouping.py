@@ -94,7 +94,8 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key, the ``count`` of its values and their ``median``: the mean of the middle two."""
     middle = {"lower": lambda n: F.floor((n + 1) / 2), "upper": lambda n: F.floor(n / 2) + 1}
     median = F.col("lower") + (F.col("upper") - F.col("lower")) / 2
-    return order_statistics(rows, keys, value, middle).select(*keys, "count", median.alias("median"))
+    middles = order_statistics(rows, keys, value, middle)
+    return middles.select(*keys, "count", median.alias("median"))
 
 
 def with_next(

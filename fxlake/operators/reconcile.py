@@ -36,7 +36,7 @@ def pair_differences(primary: DataFrame, mirror: DataFrame) -> DataFrame:
         .otherwise("copies_differ")
     )
     differing = _compare(primary, mirror, *DAILY_KEY).where("differs")
-    return differing.select(*DAILY_KEY, "primary_rows", "mirror_rows", difference.alias("difference"))
+    return differing.withColumn("difference", difference).drop("differs", "one_sided")
 
 
 def repair_actions(primary: DataFrame, mirror: DataFrame) -> DataFrame:

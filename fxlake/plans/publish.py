@@ -43,7 +43,8 @@ def read_daily_csv(folder: Folder, first: date = date.min, last: date = date.max
     paths = [(folder / name).path for name in folder.names() if lowest <= name <= highest]
     files = folder.spark.read.schema(schemas.TYPED_QUOTE).options(**DIALECT).csv(paths)
     run_date = F.regexp_extract("_metadata.file_name", r"\d{4}-\d\d-\d\d", 0).cast("date")
-    return files.select(run_date.alias("run_date"), "*", "_metadata.file_name", "_metadata.file_path")
+    origin = ("_metadata.file_name", "_metadata.file_path")
+    return files.select(run_date.alias("run_date"), "*", *origin)
 
 
 def daily_csv_manifest(folder: Folder) -> DataFrame:

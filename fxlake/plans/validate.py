@@ -47,7 +47,7 @@ def validate(landed: DataFrame, zone: PartitionedTable) -> list[SnapshotCount]:
         counts = [SnapshotCount(*row) for row in sorted(per_run.collect())]
         zone.replace(validated_quotes(snapshots), [run.run_date for run in counts if run.usable])
     for run in counts:
-        log.info("run %s: %d snapshots validated, %d skipped", run.run_date, run.usable, run.skipped)
+        log.info("run %s: %d usable snapshots, %d skipped", run.run_date, run.usable, run.skipped)
     return counts
 
 

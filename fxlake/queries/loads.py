@@ -105,8 +105,10 @@ def load_impact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOAD_IMPACT_SQL = f"""
 WITH {sql.batch_of("batch_quotes")},
-lost AS (SELECT date, base, currency FROM stored_rates EXCEPT SELECT date, base, currency FROM batch),
-new AS (SELECT date, base, currency FROM batch EXCEPT SELECT date, base, currency FROM stored_rates)
+lost AS (
+    SELECT date, base, currency FROM stored_rates EXCEPT SELECT date, base, currency FROM batch),
+new AS (
+    SELECT date, base, currency FROM batch EXCEPT SELECT date, base, currency FROM stored_rates)
 SELECT date, run_date,
        (SELECT count(DISTINCT q.run_date) - 1 FROM batch_quotes q
         WHERE q.date::DATE = d.date

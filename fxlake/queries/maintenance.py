@@ -43,7 +43,8 @@ SELECT *, 'inserted' FROM winners ANTI JOIN stored_rates USING (date, base, curr
 def rate_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every version of each day's rates, filed under the run that opened it."""
     versions = revision_history(read_table(spark, data_dir, "batch_quotes"))
-    table = PartitionedTable(scratch_folder(spark, "revisions"), RATE_VERSION, "valid_from", DAILY_KEY)
+    folder = scratch_folder(spark, "revisions")
+    table = PartitionedTable(folder, RATE_VERSION, "valid_from", sort_by=DAILY_KEY)
     table.replace(versions)
     return table.read()
 

@@ -53,7 +53,9 @@ PIVOT (SELECT date, base, 'rate_' || lower(currency) AS name, rate
 ON name IN {tuple(f"rate_{code.lower()}" for code in REPORT_CURRENCIES)} USING max(rate)"""
 
 
-def rebase_rates(spark: SparkSession, data_dir: str, reporting: str = RESERVE_CURRENCY) -> DataFrame:
+def rebase_rates(
+    spark: SparkSession, data_dir: str, reporting: str = RESERVE_CURRENCY
+) -> DataFrame:
     """Every snapshot restated against one reporting currency."""
     return rates.rebase_rates(read_table(spark, data_dir, "stored_rates"), reporting)
 
@@ -114,7 +116,8 @@ def convert_payments_cross(
 ) -> DataFrame:
     """Each payment in its book currency, at a cross rate through the reserve currency."""
     stored = read_table(spark, data_dir, "stored_rates")
-    return payments.convert_through_reserve(read_table(spark, data_dir, "payments"), stored, reserve)
+    paid = read_table(spark, data_dir, "payments")
+    return payments.convert_through_reserve(paid, stored, reserve)
 
 
 CROSS_CONVERTED_PAYMENTS_SQL = f"""

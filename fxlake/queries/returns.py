@@ -121,7 +121,9 @@ FROM (SELECT *, ln(rate) AS y, date - max(date) OVER (PARTITION BY base, currenc
 GROUP BY base, currency HAVING days >= 10"""
 
 
-def forecast_rates(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 1)) -> DataFrame:
+def forecast_rates(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 1)
+) -> DataFrame:
     """Learn to predict a pair's next rate from the days before the cut-off; predict the rest."""
     return forecast.backtest(read_table(spark, data_dir, "stored_rates"), cutoff)
 

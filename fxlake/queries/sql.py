@@ -55,12 +55,13 @@ documents AS (
 responses AS (
     SELECT *, document ->> '$.date' AS date, document ->> '$.base' AS base,
            json_extract(document, '$.rates') AS rates,
-           status < 400 AND coalesce(list_contains(json_keys(document), 'rates'), false) AS accepted,
+           status < 400 AND list_contains(json_keys(document), 'rates') IS TRUE AS accepted,
            coalesce(len(json_keys(document, '$.rates')) > 0, false) AS usable
     FROM documents)"""
 
 LAST_TO_ARRIVE = (
-    "row_number() OVER (PARTITION BY run_date, source ORDER BY fetched_at DESC, request_id DESC) = 1"
+    "row_number() OVER ("
+    "PARTITION BY run_date, source ORDER BY fetched_at DESC, request_id DESC) = 1"
 )
 
 PAYLOADS = f"""{RESPONSES},

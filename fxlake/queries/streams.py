@@ -29,7 +29,9 @@ _ARRIVAL_TIME = {
 
 
 def _replayed(spark: SparkSession, data_dir: str, job: StreamJob, *tables: str) -> DataFrame:
-    recordings = [in_arrival_order(read_table(spark, data_dir, t), _ARRIVAL_TIME[t]) for t in tables]
+    recordings = [
+        in_arrival_order(read_table(spark, data_dir, name), _ARRIVAL_TIME[name]) for name in tables
+    ]
     replay(job, scratch_folder(spark, "replay"), *recordings)
     return job.read()
 

@@ -154,7 +154,8 @@ class PartitionedTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.sortWithinPartitions(self.partition_by, *self.sort_by).write
-        return writer.format(self.file_format).options(**self.options).partitionBy(self.partition_by)
+        writer = writer.format(self.file_format).options(**self.options)
+        return writer.partitionBy(self.partition_by)
 
     def _overwrite(self, rows: DataFrame, also: Collection[Partition]) -> None:
         claimed = [self.folder / self._name(partition) for partition in also]

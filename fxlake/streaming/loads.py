@@ -62,7 +62,8 @@ class DateReplacer:
         self._table = PartitionedTable(
             table.folder, f"{table.schema}, run_date date", table.partition_by, table.sort_by
         )
-        self.quarantine = PartitionedTable(quarantine, f"batch string, {schemas.BATCH_QUOTE}", "batch")
+        set_aside = f"batch string, {schemas.BATCH_QUOTE}"
+        self.quarantine = PartitionedTable(quarantine, set_aside, "batch")
 
     def writer(self, quotes: DataFrame) -> DataStreamWriter:
         self.warehouse.ensure()

@@ -30,7 +30,8 @@ class PaymentTotals:
 
     def writer(self, payments: DataFrame) -> DataStreamWriter:
         booked = payments.dropna(subset=["booked_at", "amount"]).dropDuplicates(["payment_id"])
-        return for_each_update(booked.withColumn("month", F.trunc("booked_at", "month")), self._apply)
+        month = F.trunc("booked_at", "month")
+        return for_each_update(booked.withColumn("month", month), self._apply)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("month")

@@ -51,7 +51,8 @@ class LatestQuotes:
 
     def writer(self, quotes: DataFrame) -> DataStreamWriter:
         bucketed = quotes.drop("run_date").withColumn("bucket", F.pmod(F.hash(*PAIR), self.buckets))
-        return for_each_batch(valid_quotes(bucketed), lambda rows, _: self.table.merge(rows, _newest))
+        valid = valid_quotes(bucketed)
+        return for_each_batch(valid, lambda rows, _: self.table.merge(rows, _newest))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("received_at", "bucket")
@@ -121,6 +122,7 @@ class RateAlerts:
     """
 
     _SERIES = ("source", *PAIR)
+    _SUCCESSOR = "struct<quoted_at: timestamp, rate: double>"
     _NO_SUCCESSOR = date.max
 
     def __init__(self, folder: Folder, band: tuple[float, float] = (0.95, 1.05)):
@@ -151,7 +153,7 @@ class RateAlerts:
                 known.agg(F.max("previous_rate").alias("previous_rate")),
                 self._SERIES,
                 "previous_at",
-                F.struct(F.col("previous_at").alias("quoted_at"), F.col("previous_rate").alias("rate")),
+                F.struct("previous_at", "previous_rate").cast(self._SUCCESSOR),
             )
             day = F.coalesce(F.to_date("next.quoted_at"), F.lit(self._NO_SUCCESSOR))
             return linked.select(*points.columns, "next.*", day.alias("day"))

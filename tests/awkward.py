@@ -21,8 +21,11 @@ from fxlake.sources.datasets import DECLARED_SCHEMAS
 from tests.support import INF, NAN, at, march
 
 NATIONAL = ["ZNQ", "BDJ", "HHQ", "PNZ", "VWJ"]
-ODD_CODES = ["", " ", "bdj", " ZNQ", "A.B", "A,B", 'A"B', "A\\B", "3:X", "ÐWQ", "\U0001f4b1", "\uff21"]
+ODD_CODES = ["", " ", "bdj", " ZNQ", "A.B", "A,B", 'A"B', "A\\B", "3:X", "ÐWQ"]
+# These two sort differently by code point and by UTF-16 unit.
+ODD_CODES += ["\U0001f4b1", "\uff21"]
 SOURCES = ["alpha", "Alpha", "beta/2", "_hidden", ""]
+WAITS = [-1, 0, 2.5, 30, 30.000001, 900]
 RATE_TEXTS = ["2.5", "2.50", " 2.5", "+2.6", "3", "2.4e0", "25"]
 BAD_RATE_TEXTS = [None, "", " na ", "NA", "3,25", "0", "-1", "1e-400", "1e400", "nan", "-inf"]
 BAD_DATES = [None, "", "pending", "31.03.2024", "2024-02-30", "10:15:00"]
@@ -74,10 +77,12 @@ class _Draws(Random):
         keys = [self.mostly(NATIONAL, [*ODD_CODES, "A\nB", "A\r\nB", "\tBDJ"]) for _ in range(6)]
         hopeless = self.random() < 0.15 or day == 19
         texts = [json.dumps(self.rate_text()) for _ in keys]
-        values = ['"na"' if hopeless else self.mostly(texts, ["2.50", "1e-05", "true"]) for _ in keys]
+        bare = ["2.50", "1e-05", "true"]
+        values = ['"na"' if hopeless else self.mostly(texts, bare) for _ in keys]
         rates = ",\n".join(f"{json.dumps(key)}: {value}" for key, value in zip(keys, values))
         quoted = self.choice(BAD_DATES) if day == 14 else self.time_text(day - self.randint(-1, 2))
-        return f'{{"date": {json.dumps(quoted)}, "base": {json.dumps(self.code())}, "rates": {{{rates}}}}}'
+        head = f'"date": {json.dumps(quoted)}, "base": {json.dumps(self.code())}'
+        return f'{{{head}, "rates": {{{rates}}}}}'
 
     def csv_line(self, day: int) -> str:
         codes = ['"' + (self.code() or "").replace('"', '""') + '"' for _ in range(2)]
@@ -105,7 +110,7 @@ def _tables(draw: _Draws) -> dict[str, list[tuple]]:
     calls = [(day, source) for day in run_days for source in draw.choices(SOURCES, k=9)]
     requests = [(i, march(day), source, at(day, 6)) for i, (day, source) in enumerate(calls)]
     responses = [
-        (*request[:3], request[3] + timedelta(seconds=draw.choice([-1, 0, 2.5, 30, 30.000001, 900])))
+        (*request[:3], request[3] + timedelta(seconds=draw.choice(WAITS)))
         + (draw.mostly([200], [399, 400, 503]), draw.body(request[1].day))
         for request in requests
         if draw.random() < 0.9
@@ -118,7 +123,8 @@ def _tables(draw: _Draws) -> dict[str, list[tuple]]:
         for day in draw.choices([13, 14, 15, 19], k=1500)
     ]
     batch_quotes = [
-        (march(day), draw.mostly([draw.instant(day - draw.randint(0, 3))], [None], 0.1 * (day == 16)))
+        (march(day),)
+        + (draw.mostly([draw.instant(day - draw.randint(0, 3))], [None], 0.1 * (day == 16)),)
         + (draw.code(), draw.code(), draw.mostly([1.1, 1.25, 2.0], [NAN, INF, 1e39, 1e-50, 1e-40]))
         for day in draw.choices(run_days, k=600)
     ]
@@ -135,7 +141,8 @@ def _tables(draw: _Draws) -> dict[str, list[tuple]]:
     ]
     amounts = [Decimal(text) for text in ("10.10", "-10.10", "0.00", "9999999999999.99", "-3.33")]
     payments = [
-        (i, draw.randint(1, 3), draw.mostly([draw.instant(draw.choice([-40, -5, 14, 15, 16]))], [None], 0.05))
+        (i, draw.randint(1, 3))
+        + (draw.mostly([draw.instant(draw.choice([-40, -5, 14, 15, 16]))], [None], 0.05),)
         + (draw.mostly(["ZNQ"], [draw.code(nullable=False)], 0.5), draw.code())
         + (draw.mostly(amounts, [None], 0.05),)
         for i in range(400)

@@ -105,4 +105,4 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1
         else:
             same &= pc.equal(ours, theirs).fill_null(True).to_numpy()
         wrong = np.flatnonzero(~same)[:3]
-        assert not wrong.size, (name, actual.take(wrong).to_pylist(), expected.take(wrong).to_pylist())
+        assert not wrong.size, (name, [rows.take(wrong).to_pylist() for rows in (actual, expected)])

@@ -42,7 +42,8 @@ def test_missing_rates_go_and_the_rest_is_typed(spark):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_rate_texts(spark, ansi):
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        quotes = table(schemas.TEXT_QUOTE, [(None, "A", text, text) for text in [*RATES, *NO_RATES]])
+        texts = [*RATES, *NO_RATES]
+        quotes = table(schemas.TEXT_QUOTE, [(None, "A", text, text) for text in texts])
         assert_rows(clean_quotes(quotes).select("currency", "rate"), RATES.items())
 
 

@@ -27,7 +27,8 @@ def test_coverage(spark, data_dir):
     }
     counts = "count(*), count(DISTINCT (base, currency)), count(DISTINCT source)"
     statement = " UNION ALL ".join(
-        f"SELECT '{grain}', {start}, {counts} FROM {CODED} GROUP BY ALL" for grain, start in starts.items()
+        f"SELECT '{grain}', {start}, {counts} FROM {CODED} GROUP BY ALL"
+        for grain, start in starts.items()
     )
     found = sorted(feeds.approx_daily_coverage(spark, data_dir).collect())
     for row, truth in zip(found, sorted(exact(statement, data_dir)), strict=True):
@@ -38,7 +39,8 @@ def test_coverage(spark, data_dir):
 def test_arrival_delays(spark, data_dir):
     statement = """
         SELECT run_date, list(delay ORDER BY delay) FROM (
-            SELECT *, (epoch_us(received_at) - epoch_us(TRY_CAST(date AS TIMESTAMPTZ))) / 1e6 AS delay
+            SELECT run_date,
+                   (epoch_us(received_at) - epoch_us(TRY_CAST(date AS TIMESTAMPTZ))) / 1e6 AS delay
             FROM raw_quotes)
         WHERE delay IS NOT NULL GROUP BY ALL"""
     found = sorted(feeds.approx_arrival_delays(spark, data_dir).collect())
@@ -46,7 +48,8 @@ def test_arrival_delays(spark, data_dir):
         assert row[:3] == (run_date, len(delays), delays[-1])
         for share, estimate in zip((0.5, 0.95, 0.99), row[3:], strict=True):
             places = [place for place, delay in enumerate(delays, 1) if delay == estimate]
-            assert min(abs(place - share * len(delays)) for place in places) <= 0.001 * len(delays) + 1
+            rank_error = min(abs(place - share * len(delays)) for place in places)
+            assert rank_error <= 0.001 * len(delays) + 1
 
 
 def test_frequent_pairs(spark, data_dir):

@@ -11,7 +11,17 @@ from fxlake.queries.files import rebuild_snapshots
 from fxlake.sources.csv_files import read_quote_lines
 from fxlake.sources.documents import read_documents, write_documents
 from fxlake.sources.lake import read_run_dates
-from tests.support import INF, NAN, assert_rows, at, files_in, march, run_sql, session_settings, table
+from tests.support import (
+    INF,
+    NAN,
+    assert_rows,
+    at,
+    files_in,
+    march,
+    run_sql,
+    session_settings,
+    table,
+)
 
 DOCUMENT = "run_date date, name string, content string"
 ODD_QUOTES = [
@@ -62,7 +72,8 @@ def test_a_bad_line_never_affects_its_neighbours(folder):
     bad = ['2024-03-12,"A,B,1', "2024-03-12,A,B", "2024-03-12,A,B,1,", "  ", "x,A,B,1", ",A,B,x"]
     content = "\r\n".join(["date,base,currency,rate", *bad, "", '2024-03-12," A","B,""C""",inf'])
     write_documents(table(DOCUMENT, [(march(12), "a.csv", content)]), folder)
-    expected = [(None, None, None, None, line) for line in bad] + [(at(12), " A", 'B,"C"', INF, None)]
+    expected = [(None, None, None, None, line) for line in bad]
+    expected.append((at(12), " A", 'B,"C"', INF, None))
     assert_rows(read_quote_lines(folder).drop("run_date"), expected)
 
 

@@ -65,7 +65,9 @@ def plain_routes(rates):
 
 
 def assert_routes(found, days):
-    routes = [(day, code, *route) for day in days for code, route in plain_routes(days[day]).items()]
+    routes = [
+        (day, code, *route) for day in days for code, route in plain_routes(days[day]).items()
+    ]
     assert_rows(found, routes)
 
 
@@ -76,7 +78,8 @@ def assert_least_squares(found, days):
         design = np.array([[(code == b) - (code == a) for code in codes] for a, b in rates], float)
         levels = np.linalg.lstsq(design, np.log(list(rates.values())), rcond=None)[0]
         expected |= {(day, code): math.exp(level) for code, level in zip(codes, levels)}
-    assert {(row.date, row.code): row.rate for row in found.collect()} == pytest.approx(expected, 1e-9)
+    values = {(row.date, row.code): row.rate for row in found.collect()}
+    assert values == pytest.approx(expected, 1e-9)
 
 
 def checked_suspects(found, days):
@@ -108,7 +111,8 @@ def checked_suspects(found, days):
 def test_components_of_a_long_shuffled_chain(spark, limit):
     chain = Random(3).sample([f"T{i:03}" for i in range(60)], 60)
     days = {**SMALL_DAYS, march(4): dict.fromkeys(pairwise(chain), 1.0)}
-    groups = [(1, ["ZNQ", "b", "\U0001f4b1", "\uff21", "", "far"]), (1, ["cut", "off"]), (1, ["self"])]
+    groups = [(1, ["ZNQ", "b", "\U0001f4b1", "\uff21", "", "far"])]
+    groups += [(1, ["cut", "off"]), (1, ["self"])]
     groups += [(2, ["ZNQ", "b"]), (3, ["no", "reserve", "here"]), (4, chain)]
     expected = [(march(d), code, min(codes), len(codes)) for d, codes in groups for code in codes]
     assert_rows(currency_components(stored(days), limit), expected)

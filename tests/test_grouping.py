@@ -1,6 +1,7 @@
 """The operators for hot groups agree with brute force, and do split those groups."""
 
 from datetime import timedelta
+from itertools import zip_longest
 from random import Random
 
 from hypothesis import given, settings
@@ -36,9 +37,10 @@ def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.floats(allow_nan=False, allow_infinity=False), max_size=30))
 def test_order_statistics_are_exact(spark, drawn):
-    groups = {"drawn": [0.0, *drawn], None: [1 + i % 7 * 1e-12 for i in range(40)], "one": [-5e-324]}
+    crowded = [1 + i % 7 * 1e-12 for i in range(40)]
+    groups = {"drawn": [0.0, *drawn], None: crowded, "one": [-5e-324]}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
-    positions = {"least": lambda n: F.lit(1), "middle": lambda n: F.ceil(n / 2), "most": lambda n: n}
+    positions = {"low": lambda n: F.lit(1), "middle": lambda n: F.ceil(n / 2), "high": lambda n: n}
     assert_rows(
         order_statistics(table("key string, value double", rows), ["key"], "value", positions),
         [(key, len(v), min(v), sorted(v)[(len(v) - 1) // 2], max(v)) for key, v in groups.items()],
@@ -51,9 +53,9 @@ def _instants(random, count):
 
 
 def test_with_next_links_rows_within_and_across_slices(spark):
-    series = {key: sorted(set(_instants(Random(size), size))) for key, size in [("a", 1), ("b", 80)]}
+    series = {key: sorted(set(_instants(Random(n), n))) for key, n in [("a", 1), ("b", 80)]}
     rows = table("key string, time timestamp", [(k, t) for k in series for t in series[k]])
-    expected = [(k, *step) for k, times in series.items() for step in zip(times, [*times[1:], None])]
+    expected = [(k, *step) for k in series for step in zip_longest(series[k], series[k][1:])]
     assert_rows(with_next(rows, ["key"], "time", F.col("time")), expected)
 
 
@@ -61,7 +63,8 @@ def test_as_of_instant_matches_brute_force(spark):
     random = Random(1)
     history = [(random.choice("ab"), time, random.randrange(9)) for time in _instants(random, 60)]
     history += [(key, time, 9) for key, time, _ in history[:10]]
-    asked = [(random.choice("abc"), time) for time in _instants(random, 150) + [at(1), at(30), None]]
+    times = [*_instants(random, 150), at(1), at(30), None]
+    asked = [(random.choice("abc"), time) for time in times]
     asked += [(None, at(50)), *(row[:2] for row in history)]
 
     def latest(key, time):
@@ -69,7 +72,8 @@ def test_as_of_instant_matches_brute_force(spark):
         return max(earlier)[1] if earlier else None
 
     rows = table("key string, time timestamp", asked)
-    found = as_of_instant(rows, table("key string, time timestamp, value int", history), ["key"], "time")
+    known = table("key string, time timestamp, value int", history)
+    found = as_of_instant(rows, known, ["key"], "time")
     assert_rows(found, [(*row, latest(*row)) for row in asked])
 
 

@@ -50,7 +50,8 @@ def test_fetch_records_failures_retries_and_hides_the_key(spark, lake, monkeypat
 
 
 def test_a_rerun_replaces_only_the_payloads_it_fetched(lake):
-    land(responses((1, 12, "a", {}), (2, 12, "b", {}), (5, 12, "c", {}), (3, 13, "a", {})), lake.raw)
+    first = responses((1, 12, "a", {}), (2, 12, "b", {}), (5, 12, "c", {}), (3, 13, "a", {}))
+    land(first, lake.raw)
     other_run = files_in(f"{lake.raw.folder.path}/run_date={march(13)}")
     failed = table(schemas.RESPONSE, [(9, march(12), "b", at(13), 503, snapshot(march(12), {}))])
     for _ in range(2):
@@ -73,7 +74,8 @@ def test_revalidating_empties_an_invalid_run_but_not_an_unusable_one(lake):
 
 
 def test_an_export_replaces_the_run_dates_it_processes(lake):
-    export_unfiltered(responses(*[(d, d, "a", {"EUR": " na "}) for d in (11, 12, 13)]), lake.unfiltered)
+    first = responses(*[(day, day, "a", {"EUR": " na "}) for day in (11, 12, 13)])
+    export_unfiltered(first, lake.unfiltered)
     export_unfiltered(responses((1, 12, "a", {"JPY": None}), (2, 13, "a", {})), lake.unfiltered)
     exported = lake.unfiltered.read().select("run_date", "currency", "rate")
     assert_rows(exported, [(march(11), "EUR", "na"), (march(12), "JPY", None)])

@@ -89,7 +89,8 @@ def test_a_warehouse_can_keep_doubles(folder):
 
 
 def test_the_latest_unrefused_run_wins_each_day(parquet, caplog):
-    runs = [(12, at(12), 2.0), (12, at(13), 2.0), (13, at(13), 3.0), (14, at(13), 4.0), (14, None, 4.0)]
+    runs = [(12, at(12), 2.0), (12, at(13), 2.0), (13, at(13), 3.0)]
+    runs += [(14, at(13), 4.0), (14, None, 4.0)]
     quotes = table(schemas.BATCH_QUOTE, [(march(d), time, "A", "B", r) for d, time, r in runs])
     assert load_runs(quotes, {"primary": parquet}) == [
         RunReport(march(12), 2, False, (march(12),)),
@@ -97,7 +98,8 @@ def test_the_latest_unrefused_run_wins_each_day(parquet, caplog):
         RunReport(march(14), 2, True),
     ]
     assert "run 2024-03-14 refused" in caplog.text
-    assert_rows(parquet.read(), STORED[:2] + [(march(12), "A", "B", 2.0), (march(13), "A", "B", 3.0)])
+    winners = [(march(12), "A", "B", 2.0), (march(13), "A", "B", 3.0)]
+    assert_rows(parquet.read(), STORED[:2] + winners)
 
 
 @pytest.mark.parametrize("broken", ["primary", "mirror"])
@@ -119,7 +121,8 @@ def test_corrections_keep_the_other_pairs_of_their_day(parquet, folder):
     rows = [(march(13), at(12), "USD", "EUR", 2.0), (march(13), at(12), None, "EUR", 3.0)]
     other_day = files_in(f"{folder.path}/rates/date={march(11)}")
     for _ in range(2):
-        changes = maintenance.merge_corrections(table(schemas.BATCH_QUOTE, rows), parquet, quarantine)
+        quotes = table(schemas.BATCH_QUOTE, rows)
+        changes = maintenance.merge_corrections(quotes, parquet, quarantine)
         assert_rows(changes, [(march(12), "USD", "EUR", 2.0, "updated")])
         assert_rows(parquet.read(), [*STORED[:2], (march(12), "USD", "EUR", 2.0), STORED[3]])
     assert_rows(quarantine.read(), rows[1:])
@@ -133,7 +136,8 @@ def test_a_repair_deletes_and_copies_days_and_a_second_does_nothing(warehouse):
         [(march(11), "untouched", 1, 1), (march(12), "deleted", 2, 0), (march(13), "copied", 0, 1)],
     )
     assert_rows(warehouse.read(), [*STORED[:2], (march(13), "A", "B", 2.0)])
-    assert_rows(maintenance.repair_mirror(primary, warehouse).select("action"), [("untouched",)] * 2)
+    again = maintenance.repair_mirror(primary, warehouse)
+    assert_rows(again.select("action"), [("untouched",)] * 2)
 
 
 def test_compacting_again_removes_nothing(spark, folder):

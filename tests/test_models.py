@@ -65,7 +65,7 @@ def test_clusters_do_not_depend_on_the_partitioning(spark):
 
 
 def test_few_distinct_profiles_give_fewer_clusters_and_factors(spark):
-    cluster = {row.currency: row.cluster for row in cluster_pairs(two_distinct_profiles()).collect()}
+    cluster = dict(cluster_pairs(two_distinct_profiles()).select("currency", "cluster").collect())
     assert cluster.keys() == {"a", "b", "c"}
     assert cluster["a"] == cluster["b"] != cluster["c"]
     assert_rows(return_factors(two_distinct_profiles()).select("factor").distinct(), [(1,), (2,)])
@@ -89,7 +89,8 @@ def test_a_forecast_never_sees_its_own_or_later_days(spark, awkward_data):
     due = f"""WITH {sql.RETURNS} SELECT date, base, currency, rate, previous_rate FROM returns
               WHERE date >= '2024-03-01' AND previous_rate IS NOT NULL"""
     expected = [tuple(row.values()) for row in run_sql(due, awkward_data).to_pylist()]
-    assert_rows(original.where("predicted_rate BETWEEN 1e-9 AND 1e9").drop("predicted_rate"), expected)
+    sane = original.where("predicted_rate BETWEEN 1e-9 AND 1e9")
+    assert_rows(sane.drop("predicted_rate"), expected)
 
 
 def test_planted_faults_score_highest(spark):
@@ -100,8 +101,10 @@ def test_planted_faults_score_highest(spark):
         for source, (bias, noise) in feeds.items():
             for hour in range(20):
                 rate = day * bias * random.gauss(1, noise)
-                rows.append((march(day), source, at(day, hour), str(at(day, hour)), "X", "Y", str(rate)))
-        rows.append((march(day), "a", at(day), str(at(day)), "X", "thin", "50" if day == 12 else "5"))
+                time = at(day, hour)
+                rows.append((march(day), source, time, str(time), "X", "Y", str(rate)))
+        only_quote = "50" if day == 12 else "5"
+        rows.append((march(day), "a", at(day), str(at(day)), "X", "thin", only_quote))
     faults = [("a", "120"), ("high", "1.236"), ("b", "12.36")]
     rows += [(march(12), s, at(12), str(at(12, 3, 30)), "X", "Y", rate) for s, rate in faults]
     rows.append((march(12), "a", at(12), "pending", "X", "Y", "12"))

@@ -47,7 +47,7 @@ def test_outcomes_and_entries_of_odd_bodies(spark):
 
 
 def test_bare_numbers_keep_their_spelling(spark):
-    body = '{"note": "a \\" 1.50", "rates": {"A1": 2.50, "B": 1e-05, "C": -0, "D": 1E400, "E": "7"}}'
+    body = '{"n": "a \\" 1.50", "rates": {"A1": 2.50, "B": 1e-05, "C": -0, "D": 1E400, "E": "7"}}'
     expected = {"A1": "2.50", "B": "1e-05", "C": "-0", "D": "1E400", "E": "7"}
     assert_rows(entries(body), expected.items())
 

@@ -46,7 +46,8 @@ def test_a_resumed_backfill_redoes_only_the_open_runs(lake, responses):
     runs.resumable_backfill(responses, lake, {"t": target}, hold_after=march(11))
     assert lake.validated.partitions() == {march(11), march(12)}
     assert_rows(target.read().select("rate"), [(1.0,), (2.0,)])
-    finished = {f: t for f, t in files_in(lake.root.path).items() if "run_date=2024-03-11" in str(f)}
+    written = files_in(lake.root.path)
+    finished = {file: written[file] for file in written if "run_date=2024-03-11" in file.parts}
 
     runs.resumable_backfill(responses, lake, {"t": target}, runs_per_step=2)
     assert finished.items() <= files_in(lake.root.path).items()
@@ -62,7 +63,8 @@ def test_a_daily_run_from_the_command_line(spark, lake, tmp_path, capsys):
     answer = tmp_path / "answer.json"
     answer.write_text(BODIES[14])
     url = f"jdbc:derby:memory:{tmp_path.name};create=true"
-    root, targets = f"--root={lake.root.path}", [f"--target=a={tmp_path}/rates", f"--target=b={url}"]
+    root = f"--root={lake.root.path}"
+    targets = [f"--target=a={tmp_path}/rates", f"--target=b={url}"]
     feed = f"--feed=local={answer.as_uri()}"
     assert cli.main(["daily-run", root, "--run-date=2024-03-14", feed, *targets]) == 0
     assert "2024-03-14 loaded: 1 quotes" in capsys.readouterr().out

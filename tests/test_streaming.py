@@ -26,7 +26,8 @@ def check(spark, folder, awkward_data):
     def run(job, statement, *names):
         recordings = []
         for seed, name in enumerate(names):
-            rows = read_table(spark, awkward_data, name).withColumn("lot", F.floor(F.rand(seed) * 3))
+            rows = read_table(spark, awkward_data, name)
+            rows = rows.withColumn("lot", F.floor(F.rand(seed) * 3))
             recordings.append([rows.where(F.col("lot") == lot).drop("lot") for lot in range(3)])
         replay(job, folder, *(batches[:2] for batches in recordings))
         for file in Path(folder.path, "checkpoint", "commits").glob("*1*"):
@@ -54,7 +55,8 @@ def test_quote_streams(check, folder, job, statement):
 def test_payloads_are_landed_and_counted_once(check, folder, awkward_data):
     job = PayloadValidator(Lake(folder / "lake"))
     check(job, streams.FEED_QUOTES_SQL, "feed_responses")
-    assert_same_table(job.raw.read().drop("fetched_at").toArrow(), run_sql(RAW_ZONE_SQL, awkward_data))
+    landed = job.raw.read().drop("fetched_at")
+    assert_same_table(landed.toArrow(), run_sql(RAW_ZONE_SQL, awkward_data))
     counts = f"""WITH {sql.RESPONSES} SELECT count(*) AS responses,
                  count(*) FILTER (NOT (accepted AND usable)) AS skipped FROM responses"""
     totals = job.intake.read().agg(*(F.sum(name).alias(name) for name in ("responses", "skipped")))
