@@ -27,6 +27,19 @@ def conflicting_quotes(quotes: DataFrame) -> DataFrame:
     return spread.where(F.col("rates") > 1)
 
 
+def rate_jumps(valid: DataFrame, band: tuple[float, float]) -> DataFrame:
+    """Valid quotes whose ratio to their feed's previous quote of the pair lies outside the band.
+
+    Of rival quotes for an instant the greatest counts.
+    """
+    series = ("source", *PAIR)
+    points = valid.groupBy(*series, "quoted_at").agg(F.max("rate").alias("rate"))
+    steps = with_next(points, series, "quoted_at", F.struct("quoted_at", "rate"))
+    jumps = steps.where(~(F.col("next.rate") / F.col("rate")).between(*band))
+    previous = F.col("quoted_at").alias("previous_at"), F.col("rate").alias("previous_rate")
+    return jumps.select(*series, "next.*", *previous)
+
+
 def closing_quotes(quotes: DataFrame) -> DataFrame:
     """Each feed's last valid rate for a pair on a quote day."""
     last = F.max(F.struct("quoted_at", "received_at", "rate"))

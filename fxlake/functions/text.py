@@ -31,7 +31,7 @@ def to_instant(text: Column) -> Column:
 
     The text must open with a year, or Spark would complete a bare time with today's date.
     """
-    return F.when(text.cast("string").rlike(r"^\s*\d{4}-"), F.try_to_timestamp(text))
+    return F.when(text.cast("string").rlike(r"^\s*(?!0000)\d{4}-"), F.try_to_timestamp(text))
 
 
 def is_finite(number: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fxlake.graph.days import MAX_TASK_EDGES, DayGraph, solve_by_date
 from fxlake.operators.grouping import lookup
 from fxlake.operators.series import daily_rates
-from fxlake.workspace import materialize, scratch_folder
+from fxlake.workspace import materialize, temporary_folder
 
 _STEP = "struct<via: string, code: string, inverted: boolean, step: double>"
 
@@ -42,7 +42,7 @@ def _search_with_joins(edges: DataFrame, start: str) -> DataFrame:
     )
     steps = edges.select("date", F.inline(both_ways))
     keys = ["date", "code"]
-    levels = scratch_folder(edges.sparkSession, "levels")
+    levels = temporary_folder(edges.sparkSession, "levels")
     frontier = edges.select("date", F.lit(start).alias("code"), F.lit(1.0).alias("rate")).distinct()
     recent = frontier.select(*keys)
     for hops in count(1):

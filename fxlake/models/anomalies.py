@@ -1,33 +1,32 @@
 """How suspicious each intraday quote is, given how its pair and its feed usually behave.
 
-In logarithms, a quote is its pair's level for the day, plus its feed's bias, plus noise. All three
-are learnt with medians, so the faults that are being looked for do not bend the model.
+In logarithms, a quote is its pair's level for the hour, plus its feed's bias, plus noise. The noise
+is made of how fast the pair is moving and how much the feed scatters. All of these are learnt with
+medians and quartiles, so the faults that are being looked for do not bend the model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxlake.functions.arrays import array_median
 from fxlake.operators.as_of import as_of_day
 from fxlake.operators.cleaning import valid_quotes
 from fxlake.operators.grouping import lookup
-from fxlake.operators.series import daily_rates, pair_history
-from fxlake.schemas import DAILY_KEY, PAIR
+from fxlake.operators.series import daily_rates
+from fxlake.schemas import PAIR
 from fxlake.workspace import materialize
 
-_FEED_DAY = ("source", *DAILY_KEY)
-# With this many feeds on a day, a wrong one is outvoted.
+_PAIR_HOUR = (*PAIR, "hour")
+# With this many feeds in an hour, or hours in a neighbourhood, a wrong one is outvoted.
 _QUORUM = 3
-# Without a quorum, a day whose log level is this far from all other evidence is not believed.
-_IMPLAUSIBLE_MOVE = 0.25
-# Turn a median absolute deviation and an interquartile range into a standard deviation.
-_PER_DEVIATION, _PER_RANGE = 1.4826, 0.7413
-# No pair is taken to be steadier than this, and one that shows no spread gets the second value.
-_LEAST_NOISE, _UNKNOWN_NOISE = 0.0005, 0.01
+# Turns an interquartile range into a standard deviation.
+_PER_RANGE = 0.7413
+# No quote is expected to be closer than this to its level.
+_LEAST_NOISE = 0.0005
+# Stands in for the moves of a pair that is quoted too rarely to show its own.
+_UNKNOWN_MOVE = 0.05
 _ACCURACY = 1000
 
 
@@ -35,56 +34,53 @@ def _median(value: Column | str) -> Column:
     return F.percentile_approx(value, 0.5, _ACCURACY)
 
 
-def _with_learnt(rows: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
-    """Give each row the medians of some values over all the rows of its key."""
-    medians = [_median(value).alias(name) for name, value in values.items()]
-    learnt = rows.groupBy(*keys).agg(*medians)
-    return lookup(rows, learnt, keys)
+def _centre_and_spread(value: Column) -> tuple[Column, Column]:
+    """The median and a robust standard deviation, which is null for fewer than four values."""
+    quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], _ACCURACY)
+    return quartiles[1], F.when(F.count(value) >= 4, _PER_RANGE * (quartiles[2] - quartiles[0]))
 
 
-def _feed_days(quotes: DataFrame) -> DataFrame:
-    """Per feed, pair and day, the ``centre`` and ``spread`` of its log rates: one vote each."""
-    summary = quotes.groupBy(*_FEED_DAY).agg(
-        F.percentile_approx(F.log("rate"), [0.25, 0.5, 0.75], _ACCURACY).alias("quartiles"),
-        F.count("*").alias("quotes"),
-    )
-    low, centre, high = (F.col("quartiles")[i] for i in range(3))
-    spread = F.when(F.col("quotes") >= 4, _PER_RANGE * (high - low))
-    return summary.select(*_FEED_DAY, centre.alias("centre"), spread.alias("spread"))
+def feed_votes(quotes: DataFrame) -> DataFrame:
+    """Per feed, pair and hour, the ``centre`` and ``spread`` of its log rates: one vote each."""
+    centre, spread = _centre_and_spread(F.log("rate"))
+    return quotes.groupBy("source", *_PAIR_HOUR).agg(centre.alias("centre"), spread.alias("spread"))
 
 
-def _daily_levels(feed_days: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per pair and day, its ``level``: the feeds' median.
+def learn_pairs(votes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per pair and quoted hour, its ``level`` and its usual ``move`` between such hours.
 
-    A day with too few feeds to speak for itself is checked against the neighbouring days and the
-    warehouse's latest rate. If it is implausible, it gets the median of the three.
+    An hour with too few feeds to speak for itself takes the median of its neighbourhood. Where
+    that is too thin as well, the warehouse's latest rate has a vote.
     """
-    days = feed_days.groupBy(*DAILY_KEY).agg(
+    hours = votes.groupBy(*_PAIR_HOUR, F.to_date("hour").alias("date")).agg(
         _median("centre").alias("voted"), F.count("*").alias("feeds")
     )
-    days = as_of_day(days, daily_rates(stored), PAIR)
-    neighbours = pair_history().rowsBetween(-2, 2)
-    days = days.withColumn("around", F.collect_list("voted").over(neighbours))
-    around = array_median(F.col("around"))
-    checked = array_median(F.array("voted", around, F.coalesce(F.log("rate"), around)))
-    doubtful = (F.col("feeds") < _QUORUM) & (F.abs(F.col("voted") - checked) > _IMPLAUSIBLE_MOVE)
-    level = F.when(doubtful, checked).otherwise(F.col("voted"))
-    return days.select(*DAILY_KEY, level.alias("level"), "feeds")
-
-
-def learn_expectations(quotes: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per feed, pair and quote day: the ``level``, the feed's ``bias`` and the usual ``noise``."""
-    feed_days = materialize(_feed_days(quotes))
-    feed_days = materialize(lookup(feed_days, _daily_levels(feed_days, stored), DAILY_KEY))
-    offset = F.when(F.col("feeds") >= _QUORUM, F.col("centre") - F.col("level"))
-    by_pair = _with_learnt(
-        feed_days, PAIR, pair_spread=F.col("spread"), disagreement=_PER_DEVIATION * F.abs(offset)
+    in_order = Window.partitionBy(*PAIR).orderBy("hour")
+    hours = (
+        as_of_day(hours, daily_rates(stored), PAIR)
+        .withColumn("step", F.abs(F.col("voted") - F.lag("voted").over(in_order)))
+        .withColumns(
+            {
+                "around": F.collect_list("voted").over(in_order.rowsBetween(-2, 2)),
+                "steps": F.collect_list("step").over(in_order.rowsBetween(-3, 4)),
+            }
+        )
     )
-    learnt = _with_learnt(
-        by_pair, ["source"], bias=offset, jitter=F.try_divide(F.col("spread"), F.col("pair_spread"))
-    ).fillna({"pair_spread": _UNKNOWN_NOISE, "disagreement": 0.0, "bias": 0.0, "jitter": 1.0})
-    noise = F.hypot(F.col("pair_spread") * F.greatest("jitter", F.lit(1.0)), "disagreement")
-    return learnt.select(*_FEED_DAY, "level", "bias", F.hypot(noise, _LEAST_NOISE).alias("noise"))
+    thin = (F.size("around") < _QUORUM) & F.col("rate").isNotNull()
+    around = F.when(thin, F.array_append("around", F.log("rate"))).otherwise(F.col("around"))
+    level = F.when(F.col("feeds") >= _QUORUM, F.col("voted")).otherwise(array_median(around))
+    # One wrong hour spoils two steps, so it takes five for the others to outvote them.
+    move = F.when(F.size("steps") >= 5, array_median(F.col("steps"))).otherwise(_UNKNOWN_MOVE)
+    return hours.select(*_PAIR_HOUR, level.alias("level"), move.alias("move"), "feeds")
+
+
+def learn_feeds(votes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per feed, its ``bias`` against hours with a quorum, and the ``scatter`` of its quotes."""
+    offset = F.when(F.col("feeds") >= _QUORUM, F.col("centre") - F.col("level"))
+    bias, between_hours = _centre_and_spread(offset)
+    scatter = F.greatest(between_hours, _median("spread"), F.lit(_LEAST_NOISE))
+    per_feed = lookup(votes, pairs, _PAIR_HOUR).groupBy("source")
+    return per_feed.agg(F.coalesce(bias, F.lit(0.0)).alias("bias"), scatter.alias("scatter"))
 
 
 def score_quotes(raw_quotes: DataFrame, stored: DataFrame, threshold: float = 8.0) -> DataFrame:
@@ -92,10 +88,13 @@ def score_quotes(raw_quotes: DataFrame, stored: DataFrame, threshold: float = 8.
 
     ``feed_bias`` is the relative amount by which the quote's feed is known to run high or low.
     """
-    quotes = valid_quotes(raw_quotes).withColumn("date", F.to_date("quoted_at"))
+    quotes = valid_quotes(raw_quotes).withColumn("hour", F.date_trunc("hour", "quoted_at"))
+    votes = materialize(feed_votes(quotes))
+    pairs = materialize(learn_pairs(votes, stored))
+    known = lookup(lookup(quotes, pairs, _PAIR_HOUR), learn_feeds(votes, pairs), ["source"])
     expected = F.col("level") + F.col("bias")
-    score = F.abs(F.log("rate") - expected) / F.col("noise")
-    return lookup(quotes, learn_expectations(quotes, stored), _FEED_DAY).select(
+    score = F.abs(F.log("rate") - expected) / F.hypot("move", "scatter")
+    return known.select(
         "run_date",
         "source",
         "received_at",

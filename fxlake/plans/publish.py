@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fxlake import schemas
 from fxlake.operators.series import daily_rates
-from fxlake.sources.csv_files import COLUMNS, DIALECT, csv_zone
+from fxlake.sources.csv_files import DIALECT, HEADER, csv_zone
 from fxlake.sources.documents import concatenate_parts
 from fxlake.sources.folders import Folder
 from fxlake.sources.tables import PartitionedTable
@@ -26,15 +26,12 @@ def publish_daily_csv(quotes: DataFrame, folder: Folder) -> None:
 
     All tasks share in rendering a large run date. Its parts are then joined byte for byte.
     """
-    scratch = scratch_folder(folder.spark, "csv-parts")
-    parts = replace(csv_zone(scratch), options={**DIALECT, "header": "false"})
-    try:
+    with scratch_folder(folder.spark, "csv-parts") as scratch:
+        parts = replace(csv_zone(scratch), options={**DIALECT, "header": "false"})
         parts.append(quotes)
         names = [(daily_file_name(day), f"run_date={day}") for day in parts.partitions()]
         files = local_rows(folder.spark, names, "name string, subfolder string")
-        concatenate_parts(files, scratch, folder, header=",".join(COLUMNS))
-    finally:
-        scratch.remove()
+        concatenate_parts(files, scratch, folder, HEADER)
 
 
 def read_daily_csv(folder: Folder, first: date = date.min, last: date = date.max) -> DataFrame:

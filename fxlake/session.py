@@ -15,8 +15,6 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Snapshots come as many small files; the default would give a task only 32 of them.
     "spark.sql.files.openCostInBytes": "128k",
-    # Unlike the default INT96, this type has statistics that time filters can skip by.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams recognise repeats however late they come, so their state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -11,21 +11,18 @@ from fxlake.sources.folders import Folder
 from fxlake.sources.tables import PartitionedTable
 
 COLUMNS = ("date", "base", "currency", "rate")
+HEADER = ",".join(COLUMNS)
 
 _QUOTING = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# The parser's default buffer takes longer to allocate than a small file takes to read.
+_FILES = {**_QUOTING, "header": "true", "multiLine": "true", "inputBufferSize": "16384"}
+
 # Loses nothing but the difference between empty text and null.
-DIALECT = {
-    **_QUOTING,
-    "header": "true",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "multiLine": "true",
-    "lineSep": "\n",
-    "inputBufferSize": "16384",
-}
+DIALECT = {**_FILES, "lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 # Reads each line after the header whole: U+FFFF is not a character, so no line holds it.
-_WHOLE_LINES = {**DIALECT, "sep": "\uffff", "quote": "", "escape": ""}
+_WHOLE_LINES = {**_FILES, "sep": "\uffff", "quote": "", "escape": ""}
 
 
 def csv_zone(folder: Folder, columns: str = schemas.TYPED_QUOTE) -> PartitionedTable:
@@ -40,8 +37,9 @@ def read_quote_lines(folder: Folder) -> DataFrame:
     A line is malformed unless it has four fields whose date and rate are readable or empty.
     It then keeps its text in ``bad_line`` and has nulls in the four typed columns.
     """
-    reader = folder.spark.read.schema("line string, run_date date").options(**_WHOLE_LINES)
-    lines = reader.csv(folder.path).withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    reader = folder.spark.read.schema(f"`{HEADER}` string, run_date date").options(**_WHOLE_LINES)
+    line = F.regexp_replace(HEADER, r"\r\z", "")
+    lines = reader.csv(folder.path).select("run_date", line.alias("line"))
     fields = F.from_csv(
         "line",
         f"{schemas.TEXT_QUOTE}, misshapen string",

@@ -51,6 +51,11 @@ class _TaskFolder:
     @contextmanager
     def open_new(self, name: str) -> Iterator[pa.NativeFile]:
         path = posixpath.join(self.root, name)
+        if self.store.type_name == "s3":
+            # An upload shows only once it is closed, and S3 cannot rename a large object.
+            with self.store.open_output_stream(path, compression=None) as stream:
+                yield stream
+            return
         parent = posixpath.dirname(path)
         hidden = posixpath.join(parent, f".{uuid.uuid4().hex}")
         self.store.create_dir(parent)

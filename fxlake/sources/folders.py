@@ -20,7 +20,7 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def _located(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def uri(self) -> str:
@@ -51,7 +51,10 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A new, uniquely named folder. It is the only kind that the library ever removes."""
+    """A new, uniquely named folder. It is the only kind that the library ever removes.
+
+    As a context manager, it is removed at the end of the block.
+    """
 
     def __init__(self, parent: Folder, label: str):
         super().__init__(parent.spark, (parent / f"{label}.{uuid.uuid4().hex}").path)
@@ -59,3 +62,14 @@ class OwnFolder(Folder):
     def remove(self) -> None:
         store, path = self._located()
         store.delete(path, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder, which must exist, removed when the application ends."""
+        store, path = self._located()
+        store.deleteOnExit(path)
+
+    def __enter__(self) -> OwnFolder:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.remove()

@@ -23,7 +23,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A plain Parquet or CSV table in ``<folder>/<partition column>=<value>/``.
+    """A plain table of files in ``<folder>/<partition column>=<value>/``.
 
     Any Spark job can read it without this class. The partition column holds few values, such as
     calendar days, so lists of partitions are small. A table has one writer at a time.
@@ -59,7 +59,7 @@ class PartitionedTable:
         if partitions is None:
             folders = [self.folder] if any(self.folder.names(f"{self.partition_by}=")) else []
         else:
-            folders = [self.folder / self._name(p) for p in self.partitions() & set(partitions)]
+            folders = [self.folder / self._name(p) for p in self._held(partitions)]
         if not folders:
             return no_rows(spark, self.schema)
         reader = spark.read.format(self.file_format).schema(self._fields).options(**self.options)
@@ -105,7 +105,7 @@ class PartitionedTable:
         change_id = change_id or uuid.uuid4().hex
         if self._receipt(change_id).exists():
             return
-        held = self.partitions() & set(partitions)
+        held = self._held(partitions)
         draft = OwnFolder(self.folder / "_drafts", change_id)
         self._balanced(change(self.read(held))).write.parquet((draft / "rows").path)
         for partition in held:
@@ -129,6 +129,9 @@ class PartitionedTable:
     def _name(self, partition: Partition) -> str:
         return f"{self.partition_by}={_NULL_PARTITION if partition is None else partition}"
 
+    def _held(self, partitions: Collection[Partition]) -> set[Partition]:
+        return {p for p in partitions if (self.folder / self._name(p)).exists()}
+
     def _partitions_named_in(self, folder: Folder) -> set[Partition]:
         kind = self._fields[self.partition_by].dataType
         if isinstance(kind, DateType):

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fxlake import schemas
+from fxlake.analytics.intraday import rate_jumps
 from fxlake.operators.cleaning import positive_rates, type_quotes, valid_quotes
-from fxlake.operators.grouping import with_next
+from fxlake.operators.grouping import keep_last, lookup
 from fxlake.operators.sessions import activity_bursts, merge_sessions
 from fxlake.schemas import PAIR
 from fxlake.sources.folders import Folder
 from fxlake.sources.tables import PartitionedTable
 from fxlake.streaming.runner import for_each_batch, for_each_update
+from fxlake.workspace import cached
 
 
 class CleanQuotes:
@@ -116,53 +119,48 @@ class HourlyBars:
 class RateAlerts:
     """Jumps between a feed's successive quotes of a pair, in quote time.
 
-    Every quote is kept with its successor, filed under the successor's day. All that a batch can
-    change is then filed on or after the day of its earliest quote, across gaps of any length, so
-    older days are never read. An alert that a late quote makes untrue goes with its day's rewrite.
+    Quotes are appended to a journal, where repeats do no harm. A batch reopens each of its series
+    from the day of that series' earliest new quote, and its alerts from then on are found anew.
+    The quote before that day comes from a table of daily closes, so older quotes are never read.
     """
 
     _SERIES = ("source", *PAIR)
-    _SUCCESSOR = "struct<quoted_at: timestamp, rate: double>"
-    _NO_SUCCESSOR = date.max
+    _ORDER = ("quoted_at", "rate")
 
     def __init__(self, folder: Folder, band: tuple[float, float] = (0.95, 1.05)):
         self.band = band
-        schema = (
-            "source string, base string, currency string, quoted_at timestamp, rate double, "
-            "previous_at timestamp, previous_rate double, day date"
-        )
-        self.steps = PartitionedTable(folder / "steps", schema, "day")
-        self.table = PartitionedTable(folder / "alerts", schema, "day")
+        quote = "source string, base string, currency string, quoted_at timestamp, rate double"
+        alert = f"{quote}, previous_at timestamp, previous_rate double"
+        self._journal = PartitionedTable(folder / "journal", f"{quote}, day date", "day")
+        self._closes = PartitionedTable(folder / "closes", f"{quote}, day date", "day")
+        self.table = PartitionedTable(folder / "alerts", f"{alert}, day date", "day")
 
     def writer(self, quotes: DataFrame) -> DataStreamWriter:
-        points = valid_quotes(quotes).select(
-            *self._SERIES,
-            F.col("quoted_at").alias("previous_at"),
-            F.col("rate").alias("previous_rate"),
-        )
-        return for_each_batch(points, self._apply)
+        day = F.to_date("quoted_at").alias("day")
+        valid = valid_quotes(quotes).select(*self._SERIES, *self._ORDER, day)
+        return for_each_batch(valid, self._apply)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("day")
 
-    def _apply(self, points: DataFrame, change_id: str) -> None:
-        def relink(stored: DataFrame) -> DataFrame:
-            known = stored.select(*points.columns).unionByName(points)
-            known = known.groupBy(*self._SERIES, "previous_at")
-            linked = with_next(
-                known.agg(F.max("previous_rate").alias("previous_rate")),
-                self._SERIES,
-                "previous_at",
-                F.struct("previous_at", "previous_rate").cast(self._SUCCESSOR),
-            )
-            day = F.coalesce(F.to_date("next.quoted_at"), F.lit(self._NO_SUCCESSOR))
-            return linked.select(*points.columns, "next.*", day.alias("day"))
-
-        if since := _earliest_day(points, F.col("previous_at")):
-            self.steps.rewrite(_days_since(self.steps, since), relink, change_id)
-            steps = self.steps.read(_days_since(self.steps, since))
-            jumps = steps.where(~(F.col("rate") / F.col("previous_rate")).between(*self.band))
-            self.table.replace(jumps, also=_days_since(self.table, since))
+    def _apply(self, quotes: DataFrame, change_id: str) -> None:
+        with cached(keep_last(quotes, [*self._SERIES, "day"], self._ORDER)) as closes:
+            if since := _earliest_day(closes, F.col("quoted_at")):
+                self._journal.append(quotes)
+                self._closes.append(closes)
+                reopened = closes.groupBy(*self._SERIES).agg(F.min("day").alias("reopened"))
+                refresh = partial(self._refresh, reopened=reopened, since=since)
+                self.table.rewrite(_days_since(self.table, since), refresh, change_id)
+
+    def _refresh(self, alerts: DataFrame, reopened: DataFrame, since: date) -> DataFrame:
+        is_open = F.col("day") >= F.col("reopened")
+        journal = self._journal.read(_days_since(self._journal, since))
+        recent = lookup(journal, reopened, self._SERIES).where(is_open)
+        earlier = lookup(self._closes.read(), reopened, self._SERIES).where(~is_open)
+        quotes = recent.unionByName(keep_last(earlier, self._SERIES, self._ORDER))
+        found = rate_jumps(quotes, self.band).withColumn("day", F.to_date("quoted_at"))
+        standing = lookup(alerts, reopened, self._SERIES).where(~is_open.eqNullSafe(True))
+        return standing.drop("reopened").unionByName(found)
 
 
 class FeedSessions:

@@ -42,11 +42,8 @@ def for_each_update(stream: DataFrame, apply: Callable[[DataFrame, str], None])
     """
 
     def process(rows: DataFrame, change_id: str) -> None:
-        scratch = scratch_folder(stream.sparkSession, "updates")
-        try:
+        with scratch_folder(stream.sparkSession, "updates") as scratch:
             apply(materialize(rows, scratch), change_id)
-        finally:
-            scratch.remove()
 
     return for_each_batch(stream, process).outputMode("update")
 

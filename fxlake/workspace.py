@@ -28,13 +28,21 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     return OwnFolder(Folder(spark, shared), label)
 
 
+def temporary_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A scratch folder for rows that a lazy result still reads. It goes with the application."""
+    folder = scratch_folder(spark, label)
+    folder.create()
+    folder.remove_at_exit()
+    return folder
+
+
 def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
-    """Compute rows once, into the shared folder, and return them without their lineage.
+    """Compute rows once, into a new shared folder, and return them without their lineage.
 
     A written table also has a measured size, which Spark's choice of joins then goes by.
     """
-    folder = folder or scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder.path)
+    folder = folder or temporary_folder(rows.sparkSession, "rows")
+    rows.write.mode("append").parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
@@ -57,7 +65,7 @@ class LoopState:
         self._current: OwnFolder | None = None
 
     def save(self, rows: DataFrame) -> DataFrame:
-        folder = scratch_folder(rows.sparkSession, "state")
+        folder = temporary_folder(rows.sparkSession, "state")
         saved = materialize(rows, folder)
         if self._current:
             self._current.remove()
