@@ -18,7 +18,7 @@ from fxlake.schemas import PAIR
 from fxlake.sources.folders import Folder
 from fxlake.sources.tables import PartitionedTable
 from fxlake.streaming.runner import for_each_batch, for_each_update
-from fxlake.workspace import cached
+from fxlake.workspace import materialize, scratch_folder
 
 
 class CleanQuotes:
@@ -144,11 +144,14 @@ class RateAlerts:
         return self.table.read().drop("day")
 
     def _apply(self, quotes: DataFrame, change_id: str) -> None:
-        with cached(keep_last(quotes, [*self._SERIES, "day"], self._ORDER)) as closes:
+        with scratch_folder(quotes.sparkSession, "alerts") as scratch:
+            closes = keep_last(quotes, [*self._SERIES, "day"], self._ORDER)
+            closes = materialize(closes, scratch / "closes")
             if since := _earliest_day(closes, F.col("quoted_at")):
                 self._journal.append(quotes)
                 self._closes.append(closes)
                 reopened = closes.groupBy(*self._SERIES).agg(F.min("day").alias("reopened"))
+                reopened = materialize(reopened, scratch / "reopened")
                 refresh = partial(self._refresh, reopened=reopened, since=since)
                 self.table.rewrite(_days_since(self.table, since), refresh, change_id)
 
