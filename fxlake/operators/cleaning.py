@@ -44,7 +44,7 @@ def type_quotes(quotes: DataFrame) -> DataFrame:
 
 
 def clean_quotes(quotes: DataFrame) -> DataFrame:
-    """Typed quotes with a positive rate and no exact repeats. Works on streams too.
+    """Typed quotes with a positive rate and no exact repeats.
 
     Repeats are judged on the original text, so ``2.5`` and ``2.50`` both stay. A missing rate
     is never a positive number, so one filter ahead of the shuffle removes all bad rates.

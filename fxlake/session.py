@@ -12,6 +12,7 @@ PREFERRED_SETTINGS = {
     # Split a join's hot keys even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Quote rows compress so well that a small shuffle block still holds a lot of work.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Snapshots come as many small files; the default would give a task only 32 of them.
     "spark.sql.files.openCostInBytes": "128k",

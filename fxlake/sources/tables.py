@@ -79,6 +79,12 @@ class PartitionedTable:
         self.recover()
         self._overwrite(self._balanced(rows), also)
 
+    def replace_partition(self, partition: Partition, rows: DataFrame) -> None:
+        """Make the rows, which need no partition column and may be none, the whole partition."""
+        stored = [name for name in self._fields.names if name != self.partition_by]
+        writer = rows.select(*stored).write.format(self.file_format).options(**self.options)
+        writer.mode("overwrite").save((self.folder / self._name(partition)).path)
+
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the rows' partitions with ``combine(rows held there, rows)``.
 
@@ -161,12 +167,11 @@ class PartitionedTable:
         return writer.partitionBy(self.partition_by)
 
     def _overwrite(self, rows: DataFrame, also: Collection[Partition]) -> None:
-        claimed = [self.folder / self._name(partition) for partition in also]
-        witnesses = [(folder, name) for folder in claimed for name in islice(folder.names(), 1)]
+        folders = {partition: self.folder / self._name(partition) for partition in also}
+        old_files = {p: folders[p] / name for p in also for name in islice(folders[p].names(), 1)}
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.save(self.folder.path)
-        # Spark skips a partition that gets no rows; one of its old files then still stands.
-        for folder, name in witnesses:
-            if (folder / name).exists():
-                nothing = self.read(()).drop(self.partition_by).write.mode("overwrite")
-                nothing.format(self.file_format).options(**self.options).save(folder.path)
+        # Spark skips a partition that gets no rows; its old files then still stand.
+        for partition, old_file in old_files.items():
+            if old_file.exists():
+                self.replace_partition(partition, self.read(()))

@@ -42,11 +42,10 @@ class PayloadValidator:
         with cached(payloads.parse_responses(responses)) as snapshots:
             self.zone.apply(snapshots)
             counts = snapshots.agg(
-                F.lit(change_id).alias("batch"),
                 F.count("*").alias("responses"),
                 F.count_if(~payloads.is_usable_snapshot()).alias("skipped"),
             )
-            self.intake.replace(counts)
+            self.intake.replace_partition(change_id, counts)
 
 
 class DateReplacer:
@@ -76,7 +75,7 @@ class DateReplacer:
         undated = F.col("date").isNull()
         days = self._table.partitions_of(quote_day(quotes))
         if None in days:
-            self.quarantine.replace(quotes.where(undated).withColumn("batch", F.lit(change_id)))
+            self.quarantine.replace_partition(change_id, quotes.where(undated))
 
         def keep_latest_runs(stored: DataFrame) -> DataFrame:
             rows = stored.unionByName(quote_day(quotes.where(~undated)))

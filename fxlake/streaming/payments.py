@@ -9,12 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from fxlake.analytics.payments import at_daily_rates
 from fxlake.sources.folders import Folder
 from fxlake.sources.tables import PartitionedTable
-from fxlake.streaming.runner import for_each_update
+from fxlake.streaming.runner import first_arrivals, for_each_update
 
 
 class PaymentTotals:
     """Daily inflow and outflow per book currency, counting each payment once however late it is.
 
+    A payment that is delivered again is equal in every column.
     ``daily`` holds one rate per date and pair, and is read again for every batch.
     """
 
@@ -29,7 +30,7 @@ class PaymentTotals:
         self.table = PartitionedTable(folder, schema, "month", sort_by=["date", "base"])
 
     def writer(self, payments: DataFrame) -> DataStreamWriter:
-        booked = payments.dropna(subset=["booked_at", "amount"]).dropDuplicates(["payment_id"])
+        booked = first_arrivals(payments.dropna(subset=["booked_at", "amount"]).drop("account_id"))
         month = F.trunc("booked_at", "month")
         return for_each_update(booked.withColumn("month", month), self._apply)
 

@@ -17,28 +17,29 @@ from fxlake.operators.sessions import activity_bursts, merge_sessions
 from fxlake.schemas import PAIR
 from fxlake.sources.folders import Folder
 from fxlake.sources.tables import PartitionedTable
-from fxlake.streaming.runner import for_each_batch, for_each_update
+from fxlake.streaming.runner import first_arrivals, for_each_batch, for_each_update
 from fxlake.workspace import materialize, scratch_folder
 
 
 class CleanQuotes:
     """Appends each clean quote once, however often and however late its feed sends it again.
 
-    The state store remembers a digest of each quote's text, which spreads evenly over the tasks.
+    Every batch has a folder of its own, so a batch that is replayed replaces its own rows.
     """
 
     def __init__(self, folder: Folder):
-        self.table = PartitionedTable(folder, f"source string, {schemas.BATCH_QUOTE}", "run_date")
+        schema = f"source string, {schemas.TYPED_QUOTE}, batch string"
+        self.table = PartitionedTable(folder, schema, "batch")
 
     def writer(self, quotes: DataFrame) -> DataStreamWriter:
-        text = F.to_json(F.struct("source", "date", *PAIR, "rate"))
-        digested = positive_rates(quotes).withColumn("digest", F.unhex(F.sha2(text, 256)))
-        first_sent = type_quotes(digested.dropDuplicates(["digest"])).drop("digest", "received_at")
-        writer = first_sent.writeStream.format("parquet").partitionBy("run_date")
-        return writer.option("path", self.table.folder.path)
+        texts = positive_rates(quotes).select("source", "date", *PAIR, "rate")
+        return for_each_batch(type_quotes(first_arrivals(texts)), self._apply).outputMode("update")
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("run_date")
+        return self.table.read().drop("batch")
+
+    def _apply(self, quotes: DataFrame, change_id: str) -> None:
+        self.table.replace_partition(change_id, quotes)
 
 
 class LatestQuotes:
@@ -85,7 +86,7 @@ class HourlyBars:
         self.table = PartitionedTable(folder, schema, "day", sort_by=self._KEY)
 
     def writer(self, quotes: DataFrame) -> DataStreamWriter:
-        unseen = valid_quotes(quotes).select("source", "quoted_at", *PAIR, "rate").dropDuplicates()
+        unseen = first_arrivals(valid_quotes(quotes).select("source", "quoted_at", *PAIR, "rate"))
         return for_each_update(unseen, self._apply)
 
     def read(self) -> DataFrame:

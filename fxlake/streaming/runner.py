@@ -21,6 +21,18 @@ class StreamJob(Protocol):
         """The job's table as it stands."""
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the first batch that brings it. Needs the update output mode.
+
+    ``dropDuplicates`` would send every copy of a row to one task, whereas an aggregate combines
+    them before the shuffle. A row is new if all its sightings carry one batch's timestamp, which
+    is also the timestamp that a replay of that batch gets.
+    """
+    sightings = stream.withColumn("_seen", F.current_timestamp()).groupBy(*stream.columns)
+    rows = sightings.agg((F.min("_seen") == F.max("_seen")).alias("_new"))
+    return rows.where("_new").drop("_new")
+
+
 def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """Call ``apply(rows, change_id)`` for each micro-batch.
 
