@@ -7,6 +7,7 @@ short lists, so that keys collide far more often than in real data.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -25,6 +26,8 @@ ODD_CODES = ["", " ", "bdj", " ZNQ", "A.B", "A,B", 'A"B', "A\\B", "3:X", "ÐWQ"]
 # These two sort differently by code point and by UTF-16 unit.
 ODD_CODES += ["\U0001f4b1", "\uff21"]
 SOURCES = ["alpha", "Alpha", "beta/2", "_hidden", ""]
+RUN_DAYS = [13, 14, 15, 16, 17, 19, 20, 21, 22]
+AMOUNTS = [Decimal(text) for text in ("10.10", "-10.10", "0.00", "9999999999999.99", "-3.33")]
 WAITS = [-1, 0, 2.5, 30, 30.000001, 900]
 RATE_TEXTS = ["2.5", "2.50", " 2.5", "+2.6", "3", "2.4e0", "25"]
 BAD_RATE_TEXTS = [None, "", " na ", "NA", "3,25", "0", "-1", "1e-400", "1e400", "nan", "-inf"]
@@ -52,6 +55,8 @@ WIDE_SCHEMA = (
 
 
 class _Draws(Random):
+    """Draws values and rows. A few run dates are spoilt on purpose, each in its own way."""
+
     def mostly(self, usual: list, odd: list, odds: float = 0.2):
         return self.choice(odd if self.random() < odds else usual)
 
@@ -93,77 +98,70 @@ class _Draws(Random):
             fields = self.choice([*damaged, [" "], ["date,base,currency,rate"], ["", "", "", ""]])
         return self.mostly([",".join(fields)], [""], 0.1)
 
-    def warehouse(self) -> list[tuple]:
-        rows = []
-        for base, currency in [(self.code(), self.code()) for _ in range(45)]:
-            rate, pegged = self.uniform(0.9, 1.1), self.random() < 0.2
-            for day in range(-30, 16):
-                rate *= 1 if pegged else self.mostly([1, 1.01, 0.99], [1.02, 0.97, 1.4], 0.1)
-                if march(day).weekday() < 5 and self.random() < 0.95:
-                    stored = self.mostly([rate], [None, NAN, INF, 0.0, -1.0, rate * 10], 0.05)
-                    rows.append((self.mostly([march(day)], [None], 0.01), base, currency, stored))
-        return rows
+    def request(self, request_id: int, day: int) -> tuple:
+        return request_id, march(day), self.choice(SOURCES), at(day, 6)
+
+    def response(self, request: tuple) -> tuple:
+        request_id, run_date, source, requested_at = request
+        fetched_at = requested_at + timedelta(seconds=self.choice(WAITS))
+        status = self.mostly([200], [399, 400, 503])
+        return request_id, run_date, source, fetched_at, status, self.body(run_date.day)
+
+    def wide_snapshot(self, day: int) -> tuple:
+        rates = self.mostly([tuple(self.rate_text() for _ in range(3))], [None, (None,) * 3])
+        return march(day), self.choice(SOURCES), self.time_text(day), self.code(), rates
+
+    def raw_quote(self, day: int) -> tuple:
+        arrival = march(day), self.choice(SOURCES), self.instant(day)
+        quoted = self.mostly([self.time_text(day - self.randint(0, 1))], BAD_DATES, 0.1)
+        base = self.mostly(["ZNQ"], [self.code()], 0.5)
+        return *arrival, quoted, base, self.code(), self.rate_text()
+
+    def batch_quote(self, day: int) -> tuple:
+        undated = day == 16 and self.random() < 0.1
+        quoted = None if undated else self.instant(day - self.randint(0, 3))
+        rate = self.mostly([1.1, 1.25, 2.0], [NAN, INF, 1e39, 1e-50, 1e-40])
+        return march(day), quoted, self.code(), self.code(), rate
+
+    def rate_file(self, day: int, size: int) -> tuple:
+        lines = ["date,base,currency,rate", *(self.csv_line(day) for _ in range(size))]
+        return f"_run {day}/{size}.csv", march(day), self.choice(["\n", "\r\n"]).join(lines)
+
+    def payment(self, payment_id: int) -> tuple:
+        booked_at = self.mostly([self.instant(self.choice([-40, -5, 14, 15, 16]))], [None], 0.05)
+        base = self.mostly(["ZNQ"], [self.code(nullable=False)], 0.5)
+        amount = self.mostly(AMOUNTS, [None], 0.05)
+        return payment_id, self.randint(1, 3), booked_at, base, self.code(), amount
+
+    def stored_series(self) -> Iterator[tuple]:
+        base, currency = self.code(), self.code()
+        rate, pegged = self.uniform(0.9, 1.1), self.random() < 0.2
+        for day in map(march, range(-30, 16)):
+            rate *= 1 if pegged else self.mostly([1, 1.01, 0.99], [1.02, 0.97, 1.4], 0.1)
+            if day.weekday() < 5 and self.random() < 0.95:
+                stored = self.mostly([rate], [None, NAN, INF, 0.0, -1.0, rate * 10], 0.05)
+                yield self.mostly([day], [None], 0.01), base, currency, stored
+
+    def with_repeats(self, rows: list[tuple]) -> list[tuple]:
+        return self.sample(rows, len(rows)) + self.choices(rows, k=len(rows) // 15)
 
 
 def _tables(draw: _Draws) -> dict[str, list[tuple]]:
-    run_days = [13, 14, 15, 16, 17, 19, 20, 21, 22]
-    calls = [(day, source) for day in run_days for source in draw.choices(SOURCES, k=9)]
-    requests = [(i, march(day), source, at(day, 6)) for i, (day, source) in enumerate(calls)]
-    responses = [
-        (*request[:3], request[3] + timedelta(seconds=draw.choice(WAITS)))
-        + (draw.mostly([200], [399, 400, 503]), draw.body(request[1].day))
-        for request in requests
-        if draw.random() < 0.9
-    ]
-    responses += [(1000 + row[0], row[1], "reseller", *row[3:]) for row in responses[::2]]
-    raw_quotes = [
-        (march(day), draw.choice(SOURCES), draw.instant(day))
-        + (draw.mostly([draw.time_text(day - draw.randint(0, 1))], BAD_DATES, 0.1),)
-        + (draw.mostly(["ZNQ"], [draw.code()], 0.5), draw.code(), draw.rate_text())
-        for day in draw.choices([13, 14, 15, 19], k=1500)
-    ]
-    batch_quotes = [
-        (march(day),)
-        + (draw.mostly([draw.instant(day - draw.randint(0, 3))], [None], 0.1 * (day == 16)),)
-        + (draw.code(), draw.code(), draw.mostly([1.1, 1.25, 2.0], [NAN, INF, 1e39, 1e-50, 1e-40]))
-        for day in draw.choices(run_days, k=600)
-    ]
-    files = [
-        (f"_run {day}/{i}.csv", march(day), draw.choice(["\n", "\r\n"]).join(lines))
-        for day in run_days
-        for i in range(3)
-        for lines in [["date,base,currency,rate", *(draw.csv_line(day) for _ in range(i * 15))]]
-    ]
-    wide = [
-        (march(day), draw.choice(SOURCES), draw.time_text(day), draw.code())
-        + (draw.mostly([tuple(draw.rate_text() for _ in range(3))], [None, (None,) * 3]),)
-        for day in run_days * 3
-    ]
-    amounts = [Decimal(text) for text in ("10.10", "-10.10", "0.00", "9999999999999.99", "-3.33")]
-    payments = [
-        (i, draw.randint(1, 3))
-        + (draw.mostly([draw.instant(draw.choice([-40, -5, 14, 15, 16]))], [None], 0.05),)
-        + (draw.mostly(["ZNQ"], [draw.code(nullable=False)], 0.5), draw.code())
-        + (draw.mostly(amounts, [None], 0.05),)
-        for i in range(400)
-    ]
-    stored = draw.warehouse()
-    mirror = [row for row in stored if row[0] != march(5) and draw.random() < 0.99]
-    mirror += [(march(2), "ZNQ", "BDJ", 1.0), (*stored[7][:3], 77.0)]
-
-    def with_repeats(rows: list[tuple]) -> list[tuple]:
-        return draw.sample(rows, len(rows)) + draw.choices(rows, k=len(rows) // 30)
-
+    requests = [draw.request(i, day) for i, day in enumerate(RUN_DAYS * 9)]
+    responses = [draw.response(request) for request in requests if draw.random() < 0.9]
+    resold = [(1000 + row[0], row[1], "reseller", *row[3:]) for row in responses[::2]]
+    stored = [row for _ in range(45) for row in draw.stored_series()]
+    mirrored = [row for row in stored if row[0] != march(5) and draw.random() < 0.99]
     return {
         "fetch_requests": requests[3:],
-        "feed_responses": responses,
-        "wide_snapshots": wide + wide[:2],
-        "raw_quotes": with_repeats(with_repeats(raw_quotes)),
-        "batch_quotes": with_repeats(batch_quotes),
-        "rate_files": files,
-        "stored_rates": with_repeats(stored),
-        "mirror_rates": mirror,
-        "payments": with_repeats(payments),
+        "feed_responses": responses + resold,
+        "wide_snapshots": draw.with_repeats([draw.wide_snapshot(day) for day in RUN_DAYS * 4]),
+        "raw_quotes": draw.with_repeats([draw.raw_quote(day) for day in [13, 14, 15, 19] * 400]),
+        "batch_quotes": draw.with_repeats([draw.batch_quote(day) for day in RUN_DAYS * 70]),
+        "rate_files": [draw.rate_file(day, size) for day in RUN_DAYS for size in (0, 15, 30)],
+        "stored_rates": draw.with_repeats(stored[:300]) + stored[300:],
+        "mirror_rates": [*mirrored, (march(2), "ZNQ", "BDJ", 1.0), (*stored[7][:3], 77.0)],
+        "payments": draw.with_repeats([draw.payment(i) for i in range(400)]),
         "currencies": [(code, f"{code} crown", None) for code in [*NATIONAL, "FDQ"]],
     }
 
