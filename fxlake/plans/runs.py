@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Mapping
 from datetime import date
 
@@ -17,11 +18,17 @@ from fxlake.sources.tables import PartitionedTable
 from fxlake.sources.warehouse import Warehouse
 from fxlake.workspace import local_rows
 
+log = logging.getLogger(__name__)
+
 
 def fetch_and_land(run_date: date, requests: DataFrame, provider: Provider, lake: Lake) -> None:
     """Ask the provider for one run date's requests, and land the accepted answers."""
     fetch(requests.where(F.col("run_date") == run_date), provider, lake.staging)
-    land(lake.staging.read([run_date]).drop("outcome", "error"), lake.raw)
+    staged = lake.staging.read([run_date])
+    for outcome, count in staged.groupBy("outcome").count().collect():
+        level = logging.INFO if outcome == "saved" else logging.WARNING
+        log.log(level, "run %s: %d requests ended as %s", run_date, count, outcome)
+    land(staged.drop("outcome", "error"), lake.raw)
 
 
 def validate_landed(run_dates: Collection[date], lake: Lake) -> list[SnapshotCount]:

@@ -67,12 +67,11 @@ def drain(job: DataStreamWriter, checkpoint: Folder) -> None:
 
 
 def in_arrival_order(rows: DataFrame, time: str, batches: int = 3) -> list[DataFrame]:
-    """Cut a recorded table into equal stretches of time. Rows without a time come first."""
-    instant = F.unix_micros(F.col(time).cast("timestamp"))
-    first, last = rows.agg(F.min(instant), F.max(instant)).first()
-    stretch = F.width_bucket(instant, F.lit(first), F.lit(last), batches)
-    batch = F.least(F.coalesce(stretch, F.lit(1)), F.lit(batches))
-    return [rows.where(batch == number + 1) for number in range(batches)]
+    """Cut a recorded table by time into batches of similar size. Rows without a time come first."""
+    shares = [number / batches for number in range(batches)]
+    starts = rows.agg(F.percentile_approx(time, shares, 100).cast("array<string>")).first()[0]
+    passed = [F.when(F.col(time) >= start, 1).otherwise(0) for start in (starts or [])[1:]]
+    return [rows.where(sum(passed, F.lit(0)) == number) for number in range(batches)]
 
 
 def replay(job: StreamJob, folder: Folder, *recordings: Sequence[DataFrame]) -> None:

@@ -34,10 +34,10 @@ def test_a_backfill_equals_its_days_run_in_order(folder, responses):
     assert_rows(replayed.read(), FINAL_TABLE)
 
 
-def test_a_day_without_requests_changes_nothing(lake, responses):
-    target = ParquetWarehouse(lake.root / "rates")
-    report = runs.daily_run(march(1), responses, RecordedProvider(responses), lake, {"t": target})
-    assert report.outcome == "empty"
+def test_a_day_without_answers_is_logged_and_changes_nothing(lake, responses, caplog):
+    target, silent = ParquetWarehouse(lake.root / "rates"), RecordedProvider(responses.limit(0))
+    assert runs.daily_run(march(11), responses, silent, lake, {"t": target}).outcome == "empty"
+    assert "1 requests ended as request_failed" in caplog.text
     assert target.read().isEmpty()
 
 
