@@ -35,20 +35,20 @@ def publish_daily_csv(quotes: DataFrame, folder: Folder) -> None:
 
 
 def read_daily_csv(folder: Folder, first: date = date.min, last: date = date.max) -> DataFrame:
-    """The published quotes of a range of run dates, with their ``file_name`` and ``file_path``."""
+    """The published quotes of a range of run dates, with their ``file_name``."""
     lowest, highest = daily_file_name(first), daily_file_name(last)
     paths = [(folder / name).path for name in folder.names() if lowest <= name <= highest]
     files = folder.spark.read.schema(schemas.TYPED_QUOTE).options(**DIALECT).csv(paths)
     run_date = F.regexp_extract("_metadata.file_name", r"\d{4}-\d\d-\d\d", 0).cast("date")
-    origin = ("_metadata.file_name", "_metadata.file_path")
-    return files.select(run_date.alias("run_date"), "*", *origin)
+    return files.select(run_date.alias("run_date"), "*", "_metadata.file_name")
 
 
 def daily_csv_manifest(folder: Folder) -> DataFrame:
     """What the published files hold, per run date, as read from the files themselves."""
-    per_file = read_daily_csv(folder).groupBy("run_date", "file_name")
-    return per_file.agg(
-        F.size(F.collect_set("file_path")).cast("bigint").alias("files"),
+    per_run = read_daily_csv(folder).groupBy("run_date")
+    return per_run.agg(
+        F.min("file_name").alias("file_name"),
+        F.size(F.collect_set("file_name")).cast("bigint").alias("files"),
         F.count("*").alias("quotes"),
         F.count_if(F.col("date").isNull()).alias("undated"),
         F.min("date").alias("first_quote"),

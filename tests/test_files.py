@@ -55,7 +55,7 @@ def test_a_run_date_of_many_parts_is_published_as_one_file(spark, folder):
         header, *lines = csv.reader(file)
     assert header == ["date", "base", "currency", "rate"]
     assert sorted(line[2] for line in lines) == [row[3] for row in ODD_QUOTES[:3]]
-    assert_rows(publish.read_daily_csv(folder).drop("file_name", "file_path"), ODD_QUOTES)
+    assert_rows(publish.read_daily_csv(folder).drop("file_name"), ODD_QUOTES)
 
 
 def test_publishing_again_replaces_only_that_run_date(folder):

@@ -76,6 +76,13 @@ def test_rows_that_a_retried_task_staged_twice_load_once(database, monkeypatch):
     assert_rows(database.read(), LOADED)
 
 
+def test_a_load_whose_rows_do_not_all_arrive_changes_nothing(database, monkeypatch):
+    monkeypatch.setattr(DatabaseWarehouse, "_stage", lambda *args: None)
+    with pytest.raises(RuntimeError, match="0 arrived"):
+        database.replace_dates(table(schemas.TYPED_QUOTE, BATCH))
+    assert_rows(database.read(), STORED)
+
+
 def test_rates_that_a_database_cannot_hold_are_set_aside_but_claim_their_day(spark, database):
     database.replace_dates(table(schemas.TYPED_QUOTE, [(at(12), "A", "B", r) for r in (NAN, 1e39)]))
     assert_rows(database.read(), STORED[:2])
