@@ -36,6 +36,8 @@ class _TaskFolder:
 
     @classmethod
     def of(cls, folder: Folder) -> _TaskFolder:
+        """Create the folder if it is absent, and find the Arrow file system that holds it."""
+        folder.create()
         uri = quote(folder.uri(), safe="/:@")
         if urlsplit(uri).scheme != "s3a":
             return cls(*fs.FileSystem.from_uri(uri))
@@ -87,7 +89,6 @@ def write_documents(documents: DataFrame, folder: Folder) -> None:
         with target.open_new(name) as stream:
             stream.write(content)
 
-    folder.create()
     name = F.concat(F.lit("run_date="), F.col("run_date").cast("string"), F.lit("/"), "name")
     _for_each_row(documents.select(name.alias("name"), F.col("content").cast("binary")), write)
 
@@ -118,5 +119,4 @@ def concatenate_parts(files: DataFrame, parts: Folder, folder: Folder, header: s
                 with source.store.open_input_stream(path) as part:
                     shutil.copyfileobj(part, stream, _COPY_BUFFER_BYTES)
 
-    folder.create()
     _for_each_row(files.select("name", "subfolder"), concatenate)

@@ -24,9 +24,9 @@ class Folder:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def uri(self) -> str:
-        """The absolute path with its scheme, as the cluster's default file system reads it."""
+        """Where an existing path really is: with its scheme, and past any mount table."""
         store, path = self._located()
-        return store.makeQualified(path).toString()
+        return store.resolvePath(path).toString()
 
     def setting(self, key: str) -> str | None:
         """One of the Hadoop settings under which the path is opened."""

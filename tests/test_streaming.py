@@ -12,27 +12,47 @@ from fxlake.queries.loads import warehouse_copy
 from fxlake.queries.snapshots import RAW_ZONE_SQL
 from fxlake.sources.datasets import read_table
 from fxlake.sources.lake import Lake
+from fxlake.sources.tables import PartitionedTable
 from fxlake.streaming.loads import DateReplacer, OverdueRequests, PayloadValidator
 from fxlake.streaming.payments import PaymentTotals
 from fxlake.streaming.quotes import CleanQuotes, FeedSessions, HourlyBars, LatestQuotes, RateAlerts
-from fxlake.streaming.runner import replay
+from fxlake.streaming.runner import drain, replay
 from tests.support import assert_rows, assert_same_table, at, march, run_sql, table
 
 
+def die_after(step):
+    def dying(*args):
+        step(*args)
+        raise RuntimeError("the job died")
+
+    return dying
+
+
 @pytest.fixture
-def check(spark, folder, awkward_data):
-    """Stream tables in random order. The job loses the record of its second batch's success."""
+def check(spark, folder, awkward_data, monkeypatch):
+    """Stream tables in random order. The second batch is run three times.
+
+    The first time, the job dies just after a write. The second time it succeeds, but the
+    checkpoint's record of that is lost.
+    """
 
     def run(job, statement, *names):
-        recordings = []
-        for seed, name in enumerate(names):
-            rows = read_table(spark, awkward_data, name)
-            rows = rows.withColumn("lot", F.floor(F.rand(seed) * 3))
-            recordings.append([rows.where(F.col("lot") == lot).drop("lot") for lot in range(3)])
-        replay(job, folder, *(batches[:2] for batches in recordings))
+        tables = [read_table(spark, awkward_data, name) for name in names]
+
+        def lot(number):
+            return [[t.where(F.floor(F.rand(seed) * 3) == number)] for seed, t in enumerate(tables)]
+
+        replay(job, folder, *lot(0))
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="the job died"):
+            for write in ("_overwrite", "replace_partition"):
+                patch.setattr(PartitionedTable, write, die_after(getattr(PartitionedTable, write)))
+            replay(job, folder, *lot(1))
+        inboxes = [(folder / f"inbox-{number}").path for number in range(len(tables))]
+        arrived = [spark.readStream.schema(t.schema).parquet(p) for t, p in zip(tables, inboxes)]
+        drain(job.writer(*arrived), folder / "checkpoint")
         for file in Path(folder.path, "checkpoint", "commits").glob("*1*"):
             file.unlink()
-        replay(job, folder, *(batches[2:] for batches in recordings))
+        replay(job, folder, *lot(2))
         assert_same_table(job.read().toArrow(), run_sql(statement, awkward_data))
 
     return run
