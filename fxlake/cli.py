@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from fxlake import schemas
 from fxlake.functions.dates import within
-from fxlake.plans import ingest, publish, runs
+from fxlake.plans import ingest, maintenance, publish, runs
 from fxlake.plans.load import RunReport
 from fxlake.queries import find_queries
 from fxlake.session import build_session, object_store_settings
@@ -21,9 +21,19 @@ from fxlake.sources.folders import Folder
 from fxlake.sources.lake import Lake, read_run_dates, run_dates_between
 from fxlake.sources.providers import HttpProvider
 from fxlake.sources.warehouse import ParquetWarehouse, Warehouse
+from fxlake.streaming.quotes import CleanQuotes, FeedSessions, HourlyBars, LatestQuotes, RateAlerts
+from fxlake.streaming.runner import drain
 
 REFUSED = 3
 
+LIVE_TABLES = {
+    "clean_quotes": CleanQuotes,
+    "latest_quotes": LatestQuotes,
+    "hourly_bars": HourlyBars,
+    "rate_alerts": RateAlerts,
+    "feed_sessions": FeedSessions,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
@@ -78,6 +88,25 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> list[RunReport]:
     return job(responses, _lake(spark, args), _targets(spark, args))
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring every later target back in line with the first."""
+    (_, primary), *mirrors = _targets(spark, args).items()
+    rates = primary.read()
+    if rates.isEmpty():
+        raise SystemExit("the first target is empty or absent; a repair would empty the others")
+    for name, mirror in mirrors:
+        mirror.ensure()
+        repaired = maintenance.repair_mirror(rates, mirror).where("action <> 'untouched'")
+        print(f"{name}: {repaired.count()} days repaired")
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a live table up to date with the raw quotes that have arrived."""
+    live = _lake(spark, args).root / "live" / args.name
+    arrived = spark.readStream.schema(schemas.RAW_QUOTE).parquet(args.inbox)
+    drain(LIVE_TABLES[args.name](live / "table").writer(arrived), live / "checkpoint")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a data set, and show its result or write it as Parquet."""
     result = find_queries()[args.name](spark, args.data)
@@ -157,6 +186,10 @@ def _parser() -> argparse.ArgumentParser:
     recorded = backfill.add_mutually_exclusive_group(required=True)
     recorded.add_argument("--responses", help="a Parquet table of recorded responses")
     recorded.add_argument("--json-files", help="a folder of <source>_<YYYY-MM-DD>.json files")
+    add("repair", _repair, lake, targets)
+    stream = add("stream", _stream, lake)
+    stream.add_argument("name", choices=LIVE_TABLES)
+    stream.add_argument("--inbox", required=True, help="the folder that Parquet files arrive in")
     query = add("query", _query)
     query.add_argument("name", choices=sorted(find_queries()), metavar="name")
     query.add_argument("--data", required=True, help="a folder of <table>.parquet inputs")
