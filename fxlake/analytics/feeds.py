@@ -1,4 +1,8 @@
-"""The health of the daily feeds: what they send, how fresh it is and when they fail."""
+"""The health of the daily feeds: what they send, how fresh it is and when they fail.
+
+Reports on ``accepted`` payloads count the last one of each run date and feed. They reduce each body
+to the little they need before choosing that one, so no body is ever shuffled.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +18,7 @@ from fxlake.schemas import FEED_RUN
 from fxlake.workspace import materialize
 
 _FRIDAY = 4
+_PAYLOAD_ID = (*FEED_RUN, *payloads.ARRIVAL_ORDER)
 
 
 def snapshot_verdicts(documents: DataFrame) -> DataFrame:
@@ -60,11 +65,17 @@ def attempt_counts(responses: DataFrame) -> DataFrame:
     )
 
 
-def currency_set_changes(landed: DataFrame) -> DataFrame:
+def _of_usable_snapshots(accepted: DataFrame, name: str, summary: Column) -> DataFrame:
+    """A summary of each run date and feed's last payload, if that is a usable snapshot."""
+    if_usable = F.when(payloads.is_usable_snapshot(), summary).alias(name)
+    summaries = payloads.parse_payloads(accepted).select(*_PAYLOAD_ID, if_usable)
+    return payloads.latest_per_feed(summaries).select(*FEED_RUN, name).dropna(subset=name)
+
+
+def currency_set_changes(accepted: DataFrame) -> DataFrame:
     """The currencies ``added`` to or ``removed`` from a feed since its previous usable snapshot."""
-    snapshots = payloads.usable_snapshots(payloads.parse_payloads(landed))
     runs = Window.partitionBy("source").orderBy("run_date")
-    successive = snapshots.select("source", "run_date", F.map_keys("rates").alias("now")).select(
+    successive = _of_usable_snapshots(accepted, "now", F.map_keys("rates")).select(
         "*",
         F.lag("run_date").over(runs).alias("previous_run_date"),
         F.lag("now").over(runs).alias("before"),
@@ -80,7 +91,7 @@ def currency_set_changes(landed: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_freshness(landed: DataFrame) -> DataFrame:
+def snapshot_freshness(accepted: DataFrame) -> DataFrame:
     """How far each payload's quote day lags its run date. Friday's is fine at a weekend."""
     day, lag = F.col("quote_day"), F.col("lag_days")
     verdict = (
@@ -92,7 +103,7 @@ def snapshot_freshness(landed: DataFrame) -> DataFrame:
     )
     stated = F.from_json("body", "date string")["date"]
     return (
-        landed.select(*FEED_RUN, stated.alias("date"))
+        payloads.latest_per_feed(accepted.select(*_PAYLOAD_ID, stated.alias("date")))
         .select(*FEED_RUN, F.to_date(to_instant(F.col("date"))).alias("quote_day"))
         .withColumn("lag_days", F.datediff("run_date", day))
         .withColumn("verdict", verdict)
@@ -158,15 +169,14 @@ def feed_reliability(requests: DataFrame, responses: DataFrame) -> DataFrame:
     return counts.join(percentiles, "source", "left")
 
 
-def repeated_feeds(landed: DataFrame) -> DataFrame:
+def repeated_feeds(accepted: DataFrame) -> DataFrame:
     """Feeds that send another feed's snapshots, and so add no evidence of their own.
 
     Snapshots are the same if their date, base and entries are, in whatever layout. Each feed is
     set against the first by name that sent the same, rather than against every other.
     """
-    snapshots = payloads.usable_snapshots(payloads.parse_payloads(landed))
     content = F.to_json(F.struct("date", "base", F.sort_array(F.map_entries("rates"))))
-    sent = materialize(snapshots.select(*FEED_RUN, F.sha2(content, 256).alias("digest")))
+    sent = materialize(_of_usable_snapshots(accepted, "digest", F.sha2(content, 256)))
     firsts = sent.groupBy("run_date", "digest").agg(F.min("source").alias("same_as"))
     repeats = lookup(sent, firsts, ["run_date", "digest"]).where("same_as <> source")
     shared = repeats.groupBy("source", "same_as").agg(F.count("*").alias("shared_runs"))

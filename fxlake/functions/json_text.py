@@ -68,7 +68,7 @@ def tag_strings(body: Column) -> Column:
 
 def tagged_fields(tagged: Column) -> Column:
     """The fields of a tagged object as a map from name to tagged value; null for a non-object."""
-    parsed = F.when(tagged.rlike(r"^\s*\{"), F.from_json(tagged, "map<string, string>", _STRICT))
+    parsed = F.from_json(tagged, "map<string, string>", _STRICT)
     unique = F.transform(F.array(parsed), last_value_per_key)[0]
     return F.transform_keys(unique, lambda key, _: F.substr(key, F.lit(len(_STRING_TAG) + 1)))
 

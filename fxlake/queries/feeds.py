@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fxlake.analytics import feeds, intraday
-from fxlake.operators.payloads import current_payloads
+from fxlake.operators.payloads import accepted_payloads
 from fxlake.queries import sql
 from fxlake.sources.datasets import read_table
 
@@ -34,8 +34,8 @@ FROM fields GROUP BY ALL"""
 
 def currency_set_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The currencies that appear in or vanish from a feed between successive snapshots."""
-    landed = current_payloads(read_table(spark, data_dir, "feed_responses"))
-    return feeds.currency_set_changes(landed)
+    accepted = accepted_payloads(read_table(spark, data_dir, "feed_responses"))
+    return feeds.currency_set_changes(accepted)
 
 
 CURRENCY_SET_CHANGES_SQL = f"""
@@ -53,7 +53,8 @@ WHERE list_contains(codes, currency) <> list_contains(previous_codes, currency)"
 
 def stale_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed snapshot's quote day against its run date."""
-    return feeds.snapshot_freshness(current_payloads(read_table(spark, data_dir, "feed_responses")))
+    accepted = accepted_payloads(read_table(spark, data_dir, "feed_responses"))
+    return feeds.snapshot_freshness(accepted)
 
 
 SNAPSHOT_FRESHNESS_SQL = f"""
@@ -113,7 +114,7 @@ FROM calls GROUP BY source"""
 
 def reseller_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily feeds that repeat another feed's snapshots, and how often they do."""
-    return feeds.repeated_feeds(current_payloads(read_table(spark, data_dir, "feed_responses")))
+    return feeds.repeated_feeds(accepted_payloads(read_table(spark, data_dir, "feed_responses")))
 
 
 REPEATED_FEEDS_SQL = f"""

@@ -40,6 +40,8 @@ class RecordedProvider:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         recorded = self.responses.select("request_id", "fetched_at", "status", "body")
+        # Lets one day's requests thin out the whole history before any body is shuffled.
+        recorded = recorded.join(requests, "request_id", "left_semi")
         answers = requests.select(*_REQUEST_COLUMNS).join(recorded, "request_id", "left")
         return answers.withColumn("error", F.when(F.col("status").isNull(), "timed out"))
 
