@@ -1,42 +1,59 @@
-"""Comparing two keyless warehouse tables, repeats, nulls and NaN included."""
+"""Comparing two keyless warehouse tables, repeats, nulls and NaN included.
+
+Tables drift on a few days only. Days are therefore compared by checksum, which shuffles no rows,
+and only those that differ are compared row by row.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxlake.schemas import DAILY_KEY
+from fxlake.operators.grouping import lookup
+from fxlake.schemas import DAILY_KEY, PAIR
+
+
+def _signed_union(primary: DataFrame, mirror: DataFrame) -> DataFrame:
+    return primary.withColumn("side", F.lit(1)).unionByName(mirror.withColumn("side", F.lit(-1)))
+
+
+def _row_counts() -> tuple[Column, Column]:
+    side = F.col("side")
+    return F.count_if(side > 0).alias("primary_rows"), F.count_if(side < 0).alias("mirror_rows")
 
 
-def _compare(primary: DataFrame, mirror: DataFrame, *keys: str) -> DataFrame:
-    """Per key: each side's rows, whether any row's copies differ, and if one side lacks a row.
+def compare_days(primary: DataFrame, mirror: DataFrame) -> DataFrame:
+    """Per date, null included: each side's number of rows, and whether the day ``differs``.
 
-    Counting a union needs no join, and copies of a row combine before the shuffle.
+    The checksum is the exact sum of 64-bit row hashes, so order does not matter and repeats do.
+    The odds that it misses a differing day are about one in 10^19.
     """
-    both = primary.withColumn("in_primary", F.lit(True)).unionByName(
-        mirror.withColumn("in_primary", F.lit(False))
-    )
-    copies = both.groupBy(*DAILY_KEY, "rate").agg(
-        F.count_if("in_primary").alias("primary"), F.count_if(~F.col("in_primary")).alias("mirror")
-    )
-    return copies.groupBy(*keys).agg(
-        F.sum("primary").alias("primary_rows"),
-        F.sum("mirror").alias("mirror_rows"),
-        F.bool_or(F.col("primary") != F.col("mirror")).alias("differs"),
-        F.bool_or(F.least("primary", "mirror") == 0).alias("one_sided"),
-    )
+    values = [F.col(name) for name in (*PAIR, "rate")]
+    # The hash passes over nulls, so their places are hashed too.
+    row_hash = F.xxhash64(*values, *(value.isNull() for value in values)).cast("decimal(19, 0)")
+    imbalance = F.sum(F.when(F.col("side") > 0, row_hash).otherwise(-row_hash))
+    per_day = _signed_union(primary, mirror).groupBy("date")
+    return per_day.agg(*_row_counts(), (imbalance != 0).alias("differs"))
 
 
 def pair_differences(primary: DataFrame, mirror: DataFrame) -> DataFrame:
     """The dates and pairs on which the tables disagree, and the kind of ``difference``."""
+    ours, theirs = F.col("primary_rows"), F.col("mirror_rows")
+    one_per_day = compare_days(primary, mirror).where("differs").select("date")
+    rows = lookup(_signed_union(primary, mirror), F.broadcast(one_per_day), ["date"], "left_semi")
+    copies = rows.groupBy(*DAILY_KEY, "rate").agg(*_row_counts())
     difference = (
-        F.when(F.col("mirror_rows") == 0, "missing_in_mirror")
-        .when(F.col("primary_rows") == 0, "only_in_mirror")
-        .when(F.col("one_sided"), "rates_differ")
-        .otherwise("copies_differ")
+        F.when(F.sum(theirs) == 0, "missing_in_mirror")
+        .when(F.sum(ours) == 0, "only_in_mirror")
+        .when(F.bool_or(F.least(ours, theirs) == 0), "rates_differ")
+        .when(F.bool_or(ours != theirs), "copies_differ")
+    )
+    pairs = copies.groupBy(*DAILY_KEY).agg(
+        F.sum(ours).alias("primary_rows"),
+        F.sum(theirs).alias("mirror_rows"),
+        difference.alias("difference"),
     )
-    differing = _compare(primary, mirror, *DAILY_KEY).where("differs")
-    return differing.withColumn("difference", difference).drop("differs", "one_sided")
+    return pairs.where(F.col("difference").isNotNull())
 
 
 def repair_actions(primary: DataFrame, mirror: DataFrame) -> DataFrame:
@@ -47,5 +64,5 @@ def repair_actions(primary: DataFrame, mirror: DataFrame) -> DataFrame:
         .when(F.col("differs"), "replaced")
         .otherwise("untouched")
     )
-    dates = _compare(primary, mirror, "date").where(F.col("date").isNotNull())
+    dates = compare_days(primary, mirror).where(F.col("date").isNotNull())
     return dates.select("date", action.alias("action"), "mirror_rows")

@@ -14,7 +14,6 @@ SHUFFLES = {
     cleaning.clean_quotes: 1,
     quality.inverse_rate_check: 1,
     rates.pivot_rates_wide: 1,
-    maintenance.reconcile_mirror: 2,
     quality.frozen_rates: 2,
     rates.fill_daily_rates: 2,
     returns.rate_drawdowns: 2,
@@ -68,6 +67,13 @@ def test_the_intraday_join_reads_the_quotes_once(spark):
     assert len(re.findall("FileScan.*received_at", plan)) == 1
 
 
+def test_reconciling_drops_equal_days_before_its_two_shuffles_of_rows(spark):
+    plan = plan_of(spark, maintenance.reconcile_mirror)
+    above_day_filter, _, below = plan.partition("LeftSemi")
+    assert above_day_filter.count("Exchange ") == 2
+    assert re.findall(r"Exchange hashpartitioning\(date#\d+, (\w+)", below) == ["8"]
+
+
 def test_top_movers_are_cut_before_the_shuffle(spark):
     assert re.search("WindowGroupLimit.*Partial", plan_of(spark, returns.top_movers))
 
