@@ -56,5 +56,5 @@ def canonical_code(text: Column) -> Column:
 
 def safe_file_name(text: Column) -> Column:
     """The text itself if every store accepts it as a visible file name, else its digest."""
-    plain = text.rlike(r"^\p{Alnum}([\w.-]{0,126}\p{Alnum})?\z")
+    plain = text.rlike(r"^[\p{Alnum}-]([\w.-]{0,200}\p{Alnum})?\z")
     return F.when(plain, text).otherwise(F.sha2(text, 256))

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.functions.text import safe_file_name
 from fxlake.plans import publish
 from fxlake.queries import sql
 from fxlake.sources.csv_files import read_quote_lines
@@ -64,7 +63,7 @@ def stored_rate_files(spark: SparkSession, data_dir: str) -> Folder:
     """A new folder with the data set's CSV files, each under its run date."""
     files = read_table(spark, data_dir, "rate_files")
     folder = scratch_folder(spark, "rate-files")
-    write_documents(files.withColumn("name", safe_file_name(F.col("file_name"))), folder)
+    write_documents(files.withColumnRenamed("file_name", "name"), folder)
     return folder
 
 

@@ -19,6 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxlake.functions.text import safe_file_name
 from fxlake.session import task_count
 from fxlake.sources.folders import Folder
 from fxlake.workspace import no_rows
@@ -82,14 +83,18 @@ def _for_each_row(rows: DataFrame, action: Callable[..., None]) -> None:
 
 
 def write_documents(documents: DataFrame, folder: Folder) -> None:
-    """Store each ``(run_date, name, content)`` row as ``run_date=<date>/<name>``, byte for byte."""
+    """Store each ``(run_date, name, content)`` row as ``run_date=<date>/<name>``, byte for byte.
+
+    A name that would be hidden or leave the folder is replaced with its digest.
+    """
     target = _TaskFolder.of(folder)
 
     def write(name: str, content: bytes) -> None:
         with target.open_new(name) as stream:
             stream.write(content)
 
-    name = F.concat(F.lit("run_date="), F.col("run_date").cast("string"), F.lit("/"), "name")
+    run_date, file_name = F.col("run_date").cast("string"), safe_file_name(F.col("name"))
+    name = F.format_string("run_date=%s/%s", run_date, file_name)
     _for_each_row(documents.select(name.alias("name"), F.col("content").cast("binary")), write)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -57,10 +58,7 @@ class DateReplacer:
 
     def __init__(self, warehouse: ParquetWarehouse, quarantine: Folder):
         self.warehouse = warehouse
-        table = warehouse.table
-        self._table = PartitionedTable(
-            table.folder, f"{table.schema}, run_date date", table.partition_by, table.sort_by
-        )
+        self._table = replace(warehouse.table, schema=f"{warehouse.table.schema}, run_date date")
         set_aside = f"batch string, {schemas.BATCH_QUOTE}"
         self.quarantine = PartitionedTable(quarantine, set_aside, "batch")
 

@@ -15,8 +15,8 @@ from fxlake.streaming.runner import first_arrivals, for_each_update
 class PaymentTotals:
     """Daily inflow and outflow per book currency, counting each payment once however late it is.
 
-    A payment that is delivered again is equal in every column.
-    ``daily`` holds one rate per date and pair, and is read again for every batch.
+    A payment that is delivered again is equal in every column. ``daily`` holds one rate per date
+    and pair. A payment keeps the rate it had on arrival, even if that rate is corrected later.
     """
 
     _TOTALS = ("payments", "unconverted", "inflow", "outflow")

@@ -40,6 +40,12 @@ def test_documents_are_stored_byte_for_byte(folder):
     assert len(files_in(folder.path)) == 2
 
 
+def test_no_name_hides_a_document_or_leads_out_of_its_folder(folder):
+    names = ["../../up.json", "_hidden", ".dot", "a:b*", "", "x" * 300, "x._COPYING_"]
+    write_documents(table(DOCUMENT, [(march(12), name, f"<{name}>") for name in names]), folder)
+    assert_rows(read_documents(folder).select("content"), [(f"<{name}>",) for name in names])
+
+
 def test_the_validated_zone_keeps_odd_values(lake):
     lake.validated.replace(table(schemas.BATCH_QUOTE, ODD_QUOTES))
     assert_rows(lake.validated.read(), ODD_QUOTES)
