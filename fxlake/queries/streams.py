@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxlake.operators.series import daily_rates
 from fxlake.queries import sql
 from fxlake.queries.loads import warehouse_copy
 from fxlake.sources.datasets import read_table
@@ -17,7 +16,7 @@ from fxlake.streaming.loads import DateReplacer, OverdueRequests, PayloadValidat
 from fxlake.streaming.payments import PaymentTotals
 from fxlake.streaming.quotes import CleanQuotes, FeedSessions, HourlyBars, LatestQuotes, RateAlerts
 from fxlake.streaming.runner import StreamJob, in_arrival_order, replay
-from fxlake.workspace import materialize, scratch_folder
+from fxlake.workspace import scratch_folder
 
 _ARRIVAL_TIME = {
     "fetch_requests": "requested_at",
@@ -144,8 +143,8 @@ WHERE fetched_at IS NULL OR fetched_at > requested_at + INTERVAL 30 SECONDS"""
 
 def stream_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert payments as they arrive, and keep daily totals per book currency."""
-    daily = materialize(daily_rates(read_table(spark, data_dir, "stored_rates")))
-    job = PaymentTotals(scratch_folder(spark, "totals"), daily)
+    job = PaymentTotals(scratch_folder(spark, "totals"))
+    job.use_rates(read_table(spark, data_dir, "stored_rates"))
     return _replayed(spark, data_dir, job, "payments")
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fxlake.analytics.payments import at_daily_rates
+from fxlake.operators.series import daily_rates, pair_history
 from fxlake.sources.folders import Folder
 from fxlake.sources.tables import PartitionedTable
 from fxlake.streaming.runner import first_arrivals, for_each_update
@@ -15,21 +18,35 @@ from fxlake.streaming.runner import first_arrivals, for_each_update
 class PaymentTotals:
     """Daily inflow and outflow per book currency, counting each payment once however late it is.
 
-    A payment that is delivered again is equal in every column. ``daily`` holds one rate per date
-    and pair. A payment keeps the rate it had on arrival, even if that rate is corrected later.
+    A payment that is delivered again is equal in every column. A payment keeps the rate that it
+    had on arrival, even if a later :meth:`use_rates` corrects that rate.
     """
 
     _TOTALS = ("payments", "unconverted", "inflow", "outflow")
 
-    def __init__(self, folder: Folder, daily: DataFrame):
-        self.daily = daily
-        schema = (
+    def __init__(self, folder: Folder):
+        totals = (
             "date date, base string, payments bigint, unconverted bigint, "
             "inflow double, outflow double, month date"
         )
-        self.table = PartitionedTable(folder, schema, "month", sort_by=["date", "base"])
+        rates = "date date, base string, currency string, rate double, superseded date"
+        self.table = PartitionedTable(folder / "totals", totals, "month", sort_by=["date", "base"])
+        self._rates = PartitionedTable(folder / "rates", rates, "superseded")
+
+    def use_rates(self, stored: DataFrame) -> None:
+        """Take over the warehouse's rates, before the first run and between later ones.
+
+        Each is filed under the month in which its pair's next rate superseded it. A batch then
+        skips all history that was out of date before its earliest payment.
+        """
+        month = F.trunc(F.lead("date").over(pair_history()), "month")
+        filed = daily_rates(stored).withColumn("superseded", F.coalesce(month, F.lit(date.max)))
+        self._rates.ensure()
+        self._rates.replace(filed, also=self._rates.partitions())
 
     def writer(self, payments: DataFrame) -> DataStreamWriter:
+        if not self._rates.folder.exists():
+            raise RuntimeError("call use_rates before streaming payments")
         booked = first_arrivals(payments.dropna(subset=["booked_at", "amount"]).drop("account_id"))
         month = F.trunc("booked_at", "month")
         return for_each_update(booked.withColumn("month", month), self._apply)
@@ -38,7 +55,9 @@ class PaymentTotals:
         return self.table.read().drop("month")
 
     def _apply(self, payments: DataFrame, change_id: str) -> None:
-        totals_of_one = at_daily_rates(payments, self.daily).select(
+        months = self.table.partitions_of(payments)
+        in_force = self._rates.read().where(F.col("superseded") >= min(months, default=date.max))
+        totals_of_one = at_daily_rates(payments, in_force.drop("superseded")).select(
             "month",
             "date",
             "base",
@@ -52,4 +71,4 @@ class PaymentTotals:
             per_day = stored.unionByName(totals_of_one).groupBy("month", "date", "base")
             return per_day.agg(*(F.sum(name).alias(name) for name in self._TOTALS))
 
-        self.table.rewrite(self.table.partitions_of(payments), add, change_id)
+        self.table.rewrite(months, add, change_id)

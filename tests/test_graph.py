@@ -128,6 +128,12 @@ def test_consistent_values(spark, limit):
     assert_least_squares(consistent_values(stored(SMALL_DAYS), "ZNQ", limit), SMALL_DAYS)
 
 
+def test_values_stay_accurate_around_a_long_ring(spark):
+    random, codes = Random(2), ["ZNQ", *(f"T{i}" for i in range(600)), "ZNQ"]
+    days = {march(1): {pair: random.lognormvariate(0, 3) for pair in pairwise(codes)}}
+    assert_least_squares(consistent_values(stored(days), "ZNQ"), days)
+
+
 @both_ways
 def test_arbitrage_blames_the_misquote(spark, limit):
     value = {"ZNQ": 1, "a": 2, "b": 5, "c": 0.1}

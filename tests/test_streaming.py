@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from fxlake import schemas
-from fxlake.operators.series import daily_rates
 from fxlake.queries import sql, streams
 from fxlake.queries.loads import warehouse_copy
 from fxlake.queries.snapshots import RAW_ZONE_SQL
@@ -96,8 +95,9 @@ def test_overdue_requests(check, folder):
 
 
 def test_payment_totals(spark, check, folder, awkward_data):
-    daily = daily_rates(read_table(spark, awkward_data, "stored_rates"))
-    check(PaymentTotals(folder / "table", daily), streams.PAYMENT_TOTALS_SQL, "payments")
+    job = PaymentTotals(folder / "table")
+    job.use_rates(read_table(spark, awkward_data, "stored_rates"))
+    check(job, streams.PAYMENT_TOTALS_SQL, "payments")
 
 
 def quotes(*points):
