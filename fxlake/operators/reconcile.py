@@ -30,10 +30,12 @@ def compare_days(primary: DataFrame, mirror: DataFrame) -> DataFrame:
     """
     values = [F.col(name) for name in (*PAIR, "rate")]
     # The hash passes over nulls, so their places are hashed too.
-    row_hash = F.xxhash64(*values, *(value.isNull() for value in values)).cast("decimal(19, 0)")
-    imbalance = F.sum(F.when(F.col("side") > 0, row_hash).otherwise(-row_hash))
-    per_day = _signed_union(primary, mirror).groupBy("date")
-    return per_day.agg(*_row_counts(), (imbalance != 0).alias("differs"))
+    row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
+    # Summed in 16-bit pieces, the hashes of trillions of rows still fit in a bigint.
+    pieces = [F.shiftright("hash", shift).bitwiseAND(0xFFFF) for shift in range(0, 64, 16)]
+    differs = F.greatest(*(F.sum(F.col("side") * piece) != 0 for piece in pieces))
+    per_day = _signed_union(primary, mirror).withColumn("hash", row_hash).groupBy("date")
+    return per_day.agg(*_row_counts(), differs.alias("differs"))
 
 
 def pair_differences(primary: DataFrame, mirror: DataFrame) -> DataFrame:

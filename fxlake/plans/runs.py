@@ -37,10 +37,14 @@ def validate_landed(run_dates: Collection[date], lake: Lake) -> list[SnapshotCou
 
 
 def load_validated(
-    run_dates: Collection[date], lake: Lake, targets: Mapping[str, Warehouse]
+    run_dates: Collection[date],
+    lake: Lake,
+    targets: Mapping[str, Warehouse],
+    loaded: Collection[RunReport] = (),
 ) -> list[RunReport]:
     """Load some run dates of the validated zone into each target in turn."""
-    reports = {run.run_date: run for run in load_runs(lake.validated.read(run_dates), targets)}
+    runs = load_runs(lake.validated.read(run_dates), targets, loaded)
+    reports = {run.run_date: run for run in runs}
     return [reports.get(day, RunReport(day)) for day in sorted(run_dates)]
 
 
@@ -84,8 +88,8 @@ def resumable_backfill(
     first later run is validated, which leaves that run's files open to inspection before a load.
     """
     progress = progress_table(lake)
-    finished = {row.run_date for row in progress.read().select("run_date").collect()}
-    open_runs = sorted(lake.raw.partitions_of(responses) - finished)
+    finished = [RunReport(row.run_date, days=tuple(row.days)) for row in progress.read().collect()]
+    open_runs = sorted(lake.raw.partitions_of(responses) - {run.run_date for run in finished})
     attempt = max(progress.partitions(), default=0) + 1
     (progress.folder / f"attempt={attempt}").create()
 
@@ -95,7 +99,7 @@ def resumable_backfill(
     for start in range(0, len(reached), runs_per_step):
         step = reached[start : start + runs_per_step]
         _land_and_validate(step, responses, lake)
-        runs = load_validated([day for day in step if day <= hold_after], lake, targets)
+        runs = load_validated([day for day in step if day <= hold_after], lake, targets, finished)
         records = [(run.run_date, attempt, run.quotes, run.outcome, run.days) for run in runs]
         progress.append(local_rows(responses.sparkSession, records, progress.schema))
         reports += runs

@@ -55,3 +55,11 @@ def test_a_resumed_backfill_redoes_only_the_open_runs(lake, responses):
         runs.backfill_summary(lake, target).drop("run_date"),
         [(1, 2, "loaded", 0), (2, 1, "loaded", 1), (2, 1, "refused", 0), (2, 1, "loaded", 1)],
     )
+
+
+def test_a_run_that_turns_up_late_takes_no_day_from_a_finished_later_one(lake, responses):
+    targets = {"t": ParquetWarehouse(lake.root / "rates")}
+    runs.resumable_backfill(responses.where("request_id <> 11"), lake, targets)
+    (late,) = runs.resumable_backfill(responses, lake, targets)
+    assert (late.run_date, late.days) == (march(11), ())
+    assert_rows(targets["t"].read(), FINAL_TABLE)
