@@ -38,7 +38,8 @@ def read_quote_lines(folder: Folder) -> DataFrame:
     It then keeps its text in ``bad_line`` and has nulls in the four typed columns.
     """
     reader = folder.spark.read.schema(f"`{HEADER}` string, run_date date").options(**_WHOLE_LINES)
-    line = F.regexp_replace(HEADER, r"\r\z", "")
+    # The reader goes by a file's first line end, so the other kind is still in its records.
+    line = F.explode(F.split(HEADER, r"\r?\n|\r\z"))
     lines = reader.csv(folder.path).select("run_date", line.alias("line"))
     fields = F.from_csv(
         "line",

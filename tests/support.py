@@ -47,7 +47,9 @@ def assert_rows(actual: DataFrame, expected: Iterable) -> None:
     def counted(rows: Iterable) -> Counter:
         return Counter(tuple(NAN if value != value else value for value in row) for row in rows)
 
-    assert counted(actual.collect()) == counted(expected)
+    found, wanted = counted(actual.collect()), counted(expected)
+    unexpected, missing = (found - wanted).most_common(5), (wanted - found).most_common(5)
+    assert not unexpected and not missing, f"unexpected: {unexpected}, missing: {missing}"
 
 
 def files_in(path: str) -> dict[Path, int]:

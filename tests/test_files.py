@@ -1,6 +1,8 @@
 import csv
 import json
+from itertools import pairwise
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -53,6 +55,27 @@ def test_the_validated_zone_keeps_odd_values(lake):
     assert read_run_dates(lake.validated, march(13)).isEmpty()
 
 
+def random_codes(alphabet):
+    random = Random(4)
+    return ["".join(random.choices(alphabet, k=random.randint(1, 30))) for _ in range(60_000)]
+
+
+def test_quoting_survives_the_parsers_buffer_boundaries(lake):
+    rows = [(march(12), None, *pair, 1.0) for pair in pairwise(random_codes('aÐ ,"\\\r\n\t#'))]
+    lake.validated.replace(table(schemas.BATCH_QUOTE, rows))
+    assert_rows(lake.validated.read(), rows)
+
+
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
+def test_a_long_file_with_mixed_line_ends_is_read_whole(folder, header_end):
+    codes = random_codes('aÐ ,"\\\t#')
+    lines = [',"{}",B,1'.format(code.replace('"', '""')) for code in codes]
+    ends = Random(1).choices(["\n", "\r\n", "\r\n\r\n"], k=len(lines))
+    content = f"date,base,currency,rate{header_end}" + "".join(map(str.__add__, lines, ends))
+    write_documents(table(DOCUMENT, [(march(12), "a.csv", content)]), folder)
+    assert_rows(read_quote_lines(folder).select("base", "rate"), [(code, 1.0) for code in codes])
+
+
 def test_a_run_date_of_many_parts_is_published_as_one_file(spark, folder):
     with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
         publish.publish_daily_csv(table(schemas.BATCH_QUOTE, ODD_QUOTES), folder)
