@@ -46,7 +46,7 @@ def type_quotes(quotes: DataFrame) -> DataFrame:
 def clean_quotes(quotes: DataFrame) -> DataFrame:
     """Typed quotes with a positive rate and no exact repeats.
 
-    Repeats are judged on the original text, so ``2.5`` and ``2.50`` both stay. A missing rate
+    Repeats are compared on the original text, so ``2.5`` and ``2.50`` both stay. A missing rate
     is never a positive number, so one filter ahead of the shuffle removes all bad rates.
     """
     return type_quotes(dedupe_quotes(positive_rates(quotes)))
@@ -63,7 +63,7 @@ def valid_quotes(quotes: DataFrame) -> DataFrame:
     return parsed.where(F.col("quoted_at").isNotNull() & is_usable(F.col("rate")))
 
 
-def judge_quotes(quotes: DataFrame) -> DataFrame:
+def classify_quotes(quotes: DataFrame) -> DataFrame:
     """Each distinct quote with its number of ``copies`` and the ``verdict`` on the first."""
     number = to_number(F.col("rate"))
     verdict = (
@@ -77,20 +77,20 @@ def judge_quotes(quotes: DataFrame) -> DataFrame:
 
 
 def _duplicates() -> Column:
-    """How many copies of a judged quote go as repeats. Missing rates go before that step."""
+    """How many copies of a classified quote go as repeats. Missing rates go before that step."""
     return F.when(F.col("verdict") == "missing", 0).otherwise(F.col("copies") - 1)
 
 
-def kept_quotes(judged: DataFrame) -> DataFrame:
-    """The clean quotes among judged ones."""
-    return type_quotes(judged.where(F.col("verdict") == "kept").drop("copies", "verdict"))
+def kept_quotes(classified: DataFrame) -> DataFrame:
+    """The clean quotes among classified ones."""
+    return type_quotes(classified.where(F.col("verdict") == "kept").drop("copies", "verdict"))
 
 
-def rejected_quotes(judged: DataFrame) -> DataFrame:
+def rejected_quotes(classified: DataFrame) -> DataFrame:
     """Every row that cleaning drops, in its original text, with the ``reason``."""
     faulty = F.when(F.col("verdict") != "kept", F.col("copies") - _duplicates())
     reasons = F.create_map(F.lit("duplicate"), _duplicates(), F.col("verdict"), faulty)
-    dropped = judged.where((F.col("copies") > 1) | (F.col("verdict") != "kept"))
+    dropped = classified.where((F.col("copies") > 1) | (F.col("verdict") != "kept"))
     counted = dropped.select("*", F.explode(reasons).alias("reason", "times"))
     return repeat_rows(counted.drop("copies", "verdict"), "times")
 
@@ -100,7 +100,7 @@ def cleaning_funnel(quotes: DataFrame) -> DataFrame:
     verdict = F.col("verdict")
     kept = verdict == "kept"
     return (
-        judge_quotes(quotes)
+        classify_quotes(quotes)
         .groupBy(*FEED_RUN)
         .agg(
             F.sum("copies").alias("received"),

@@ -69,10 +69,10 @@ def clean_with_quarantine(
     clean = PartitionedTable(folder / "clean", f"{arrival}, {schemas.TYPED_QUOTE}", "run_date")
     rejected = f"{schemas.RAW_QUOTE}, reason string"
     quarantine = PartitionedTable(folder / "quarantine", rejected, "run_date")
-    with cached(cleaning.judge_quotes(quotes)) as judged:
-        clean.replace(cleaning.kept_quotes(judged), clean.partitions_shared_with(quotes))
+    with cached(cleaning.classify_quotes(quotes)) as classified:
+        clean.replace(cleaning.kept_quotes(classified), clean.partitions_shared_with(quotes))
         rerun = quarantine.partitions_shared_with(quotes)
-        quarantine.replace(cleaning.rejected_quotes(judged), rerun)
+        quarantine.replace(cleaning.rejected_quotes(classified), rerun)
     return clean, quarantine
 
 

@@ -57,7 +57,7 @@ def test_only_exact_markers_are_missing(spark):
     assert_rows(drop_missing_rates(quotes), [("NA",), ("\tna",), ("-",)])
 
 
-def test_repeats_are_judged_on_the_original_text(spark):
+def test_repeats_are_compared_on_the_original_text(spark):
     texts = ["1.0", "1.0", "1.00", " 1.0", "1.1"]
     quotes = table(schemas.TEXT_QUOTE, [(None, None, "EUR", text) for text in texts])
     assert_rows(clean_quotes(quotes).select("rate"), [(1.0,), (1.0,), (1.0,), (1.1,)])

@@ -1,4 +1,5 @@
 import json
+from itertools import product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -46,6 +47,23 @@ def test_outcomes_and_entries_of_odd_bodies(spark):
     assert_rows(snapshots.select("text", "outcome", size), [(b, *BODIES[b]) for b in BODIES])
 
 
+def test_outcomes_of_damaged_bodies_match_a_plain_json_parser(spark):
+    sound = '{"base": "A\\"1", "rates": {"A": 1.50, "B": -2e+3, "C": null}, "tiers": [1, 2]}'
+    edits = product(range(len(sound)), ["", *'{}[]",:\\0.e-\n/'], [0, 1])
+    # Each body is corrupted on purpose, by one character.
+    bodies = {sound[:place] + text + sound[place + cut :] for place, text, cut in edits}
+
+    def outcome(body):
+        try:
+            return "saved" if "rates" in json.loads(body) else "no_rates"
+        except ValueError:
+            return "bad_json"
+
+    responses = table("body string, status int", [(body, 200) for body in bodies])
+    found = responses.select("body", payloads.fetch_outcome())
+    assert_rows(found, [(body, outcome(body)) for body in bodies])
+
+
 def test_bare_numbers_keep_their_spelling(spark):
     body = '{"n": "a \\" 1.50", "rates": {"A1": 2.50, "B": 1e-05, "C": -0, "D": 1E400, "E": "7"}}'
     expected = {"A1": "2.50", "B": "1e-05", "C": "-0", "D": "1E400", "E": "7"}
