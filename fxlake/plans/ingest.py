@@ -35,8 +35,8 @@ def fetch(requests: DataFrame, provider: Provider, staging: PartitionedTable) ->
 
     Later steps read the staged rows, so recomputing them never calls the provider again.
     """
-    classified = provider.answer(requests).withColumn("outcome", fetch_outcome())
-    staging.replace(classified.withColumn("body", F.when(F.col("outcome") == "saved", F.col("body"))))
+    answers = provider.answer(requests).withColumn("outcome", fetch_outcome())
+    staging.replace(answers.withColumn("body", F.when(F.col("outcome") == "saved", F.col("body"))))
 
 
 def land(responses: DataFrame, raw: PartitionedTable) -> None:
