@@ -46,7 +46,9 @@ class Lake:
 
 
 def run_dates_between(zone: PartitionedTable, first: date, last: date) -> list[date]:
-    """The run dates of an inclusive range that have a folder in the zone."""
+    """The run dates of an inclusive range that have a folder in the zone, which must exist."""
+    if not zone.folder.exists():
+        raise FileNotFoundError(f"there is no zone at {zone.folder.path}")
     return sorted(day for day in zone.partitions() if day and first <= day <= last)
 
 

@@ -34,6 +34,11 @@ def test_an_archive_is_backfilled_and_reloaded(lake, tmp_path):
     assert_rows(ParquetWarehouse(lake.root / "some").read(), FINAL_TABLE[1:])
 
 
+def test_a_mistyped_root_is_an_error_rather_than_an_empty_run(folder):
+    with pytest.raises(FileNotFoundError, match="no zone"):
+        cli.main(["validate", f"--root={folder.path}"])
+
+
 def test_queries_are_listed_and_run_by_name(spark, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert "latest_rates" in capsys.readouterr().out
