@@ -1,11 +1,23 @@
-"""Statistics of short arrays."""
+"""Expressions over arrays."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``body`` uses it, even inside loops over arrays."""
+    return F.transform(F.array(value), body)[0]
+
+
+def indices(count: Column) -> Column:
+    """The array 0, 1, ... below ``count``. It is empty unless ``count`` is positive."""
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
+
+
 def array_median(values: Column) -> Column:
     """The median of an array without nulls: the mean of its middle two. Null if it is empty."""
 
@@ -14,4 +26,4 @@ def array_median(values: Column) -> Column:
         lower, upper = (F.get(ordered, F.shiftright(place, 1)) for place in (size - 1, size))
         return (lower + upper) / 2
 
-    return F.transform(F.array(F.sort_array(values)), middle)[0]
+    return let(F.sort_array(values), middle)

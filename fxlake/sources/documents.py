@@ -6,71 +6,23 @@ A file appears only when it is complete, and a repeated task writes the same fil
 
 from __future__ import annotations
 
-import posixpath
 import shutil
-import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
-from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxlake.functions.text import safe_file_name
 from fxlake.session import task_count
 from fxlake.sources.folders import Folder
+from fxlake.sources.task_folder import TaskFolder
 from fxlake.workspace import no_rows
 
 _COPY_BUFFER_BYTES = 8 << 20
 _WHOLE_FILE = "path string, modificationTime timestamp, length long, content binary, run_date date"
 
 
-@dataclass(frozen=True)
-class _TaskFolder:
-    """A folder in the form that Python tasks can use."""
-
-    store: fs.FileSystem
-    root: str
-
-    @classmethod
-    def of(cls, folder: Folder) -> _TaskFolder:
-        """Create the folder if it is absent, and find the Arrow file system that holds it."""
-        folder.create()
-        uri = quote(folder.uri(), safe="/:@")
-        if urlsplit(uri).scheme != "s3a":
-            return cls(*fs.FileSystem.from_uri(uri))
-        store = fs.S3FileSystem(
-            endpoint_override=folder.setting("fs.s3a.endpoint"),
-            access_key=folder.setting("fs.s3a.access.key"),
-            secret_key=folder.setting("fs.s3a.secret.key"),
-            region=folder.setting("fs.s3a.endpoint.region"),
-            scheme="http" if folder.setting("fs.s3a.connection.ssl.enabled") == "false" else None,
-        )
-        return cls(store, folder.uri().removeprefix("s3a://"))
-
-    @contextmanager
-    def open_new(self, name: str) -> Iterator[pa.NativeFile]:
-        path = posixpath.join(self.root, name)
-        if self.store.type_name == "s3":
-            # An upload shows only once it is closed, and S3 cannot rename a large object.
-            with self.store.open_output_stream(path, compression=None) as stream:
-                yield stream
-            return
-        parent = posixpath.dirname(path)
-        hidden = posixpath.join(parent, f".{uuid.uuid4().hex}")
-        self.store.create_dir(parent)
-        with self.store.open_output_stream(hidden) as stream:
-            yield stream
-        self.store.move(hidden, path)
-
-    def data_files(self, name: str) -> list[str]:
-        entries = self.store.get_file_info(fs.FileSelector(posixpath.join(self.root, name)))
-        return sorted(entry.path for entry in entries if not entry.base_name.startswith((".", "_")))
-
-
 def _for_each_row(rows: DataFrame, action: Callable[..., None]) -> None:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,7 +39,7 @@ def write_documents(documents: DataFrame, folder: Folder) -> None:
 
     A name that would be hidden or leave the folder is replaced with its digest.
     """
-    target = _TaskFolder.of(folder)
+    target = TaskFolder.created(folder)
 
     def write(name: str, content: bytes) -> None:
         with target.open_new(name) as stream:
@@ -115,7 +67,7 @@ def concatenate_parts(files: DataFrame, parts: Folder, folder: Folder, header: s
 
     A single file has a single writer, so that writer is left with nothing but copying bytes.
     """
-    source, target = _TaskFolder.of(parts), _TaskFolder.of(folder)
+    source, target = TaskFolder.created(parts), TaskFolder.created(folder)
 
     def concatenate(name: str, subfolder: str) -> None:
         with target.open_new(name) as stream:
