@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 from fxlake.functions.arrays import indices, let
 from fxlake.llm.steps import Steps, keep
-from fxlake.llm.text import ROW_KEY, gram_hashes, match_rows, plain_words, text_hash, text_or_empty
+from fxlake.llm.text import (
+    ROW_KEY,
+    gram_hashes,
+    plain_words,
+    rows_except,
+    text_hash,
+    text_or_empty,
+    with_texts,
+)
 from fxlake.operators.grouping import lookup
 
 # A mark holds a k-gram's hash above its position, so the least mark is the leftmost least hash.
@@ -98,13 +106,12 @@ def _extend(documents: DataFrame, probed: DataFrame, windows: DataFrame) -> Data
     places = probed.select(*ROW_KEY, "n_words", F.explode("places").alias("place"))
     places = places.where((place.at >= 0) & (place.at + place.length <= F.col("n_words")))
     suspects = places.groupBy(*ROW_KEY).agg(F.collect_set(place).alias("places"))
-    texts = lookup(documents.select("doc_id", text_hash(), "text"), suspects, ROW_KEY, "inner")
 
     def read(place: Column) -> Column:
         passage = F.array_join(F.slice("words", place.at + 1, place.length), " ")
         return F.struct(place.alias("place"), passage.alias("passage"))
 
-    passages = texts.select(*ROW_KEY, "places", _words())
+    passages = with_texts(suspects, documents).select(*ROW_KEY, "places", _words())
     passages = passages.select(*ROW_KEY, F.inline(F.transform("places", read)))
     known = windows.select(F.array_join("window", " ").alias("passage"), "item_id")
     covered = F.transform(F.collect_set(place), lambda p: F.sequence(p.at, p.at + p.length - 1))
@@ -160,4 +167,4 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents in which ``find_contamination`` hits no word, with all their columns."""
     hit = find_contamination(documents, benchmark, window_words).where(F.col("n_hit") > 0)
-    return match_rows(documents, keep(hit.select(*ROW_KEY).distinct()), "left_anti")
+    return rows_except(documents, keep(hit.select(*ROW_KEY).distinct()))

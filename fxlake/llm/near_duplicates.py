@@ -16,7 +16,7 @@ from fxlake.llm.chosen_path import Forest, candidate_groups
 from fxlake.llm.confirmation import Comparison, confirmed_links
 from fxlake.llm.shingles import SIGNATURE_SIZE, shingle_sets, signature
 from fxlake.llm.steps import Steps, keep
-from fxlake.llm.text import ROW_KEY, match_rows, text_hash
+from fxlake.llm.text import ROW_KEY, rows_among, rows_except, text_hash
 from fxlake.operators.components import connected_components
 from fxlake.operators.grouping import lookup
 
@@ -104,9 +104,8 @@ def drop_near_duplicates(
     verdicts = find_near_duplicates(documents, shingle_words, threshold)
     counted = verdicts.groupBy(*ROW_KEY, "kept").count()
     surplus = keep(counted.where(~F.col("kept") | (F.col("count") > 1)))
-    single = match_rows(documents, surplus.select(*ROW_KEY), "left_anti")
+    single = rows_except(documents, surplus.select(*ROW_KEY))
     repeated = surplus.where("kept").select(*ROW_KEY)
     if repeated.isEmpty():
         return single
-    copies = match_rows(documents, repeated, "left_semi")
-    return single.union(copies.dropDuplicates(["doc_id", "text"]))
+    return single.union(rows_among(documents, repeated).dropDuplicates(["doc_id", "text"]))

@@ -19,7 +19,7 @@ from fxlake.llm.text import (
     ROW_KEY,
     SPACED_WORD,
     gram_hashes,
-    match_rows,
+    rows_except,
     spaced_words,
     text_hash,
     text_or_empty,
@@ -184,4 +184,4 @@ def drop_low_quality(
 ) -> DataFrame:
     """The documents that ``judge_quality`` keeps, with all their columns."""
     rejected = judge_quality(documents, reach, min_documents).where(~F.col("kept"))
-    return match_rows(documents, keep(rejected.select(*ROW_KEY, *GROUP).distinct()), "left_anti")
+    return rows_except(documents, keep(rejected.select(*ROW_KEY, *GROUP).distinct()))

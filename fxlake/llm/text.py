@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxlake.functions.arrays import indices
+from fxlake.operators.grouping import lookup
 
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 # Lower-case letters, digits and everything beyond ASCII.
 PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Ids may be null or repeat, so findings return to their rows by id and text together.
 ROW_KEY = ("doc_id", "text_hash")
+# The most rows that a sieve can have, of 64 bits each. That bounds its broadcast.
+_SIEVE_CELLS = 1 << 20
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -45,8 +48,43 @@ def gram_hashes(words: Column, width: int) -> Column:
     return F.transform(starts, lambda at: F.xxhash64(*(words[at + i] for i in range(width))))
 
 
-def match_rows(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Semi- or anti-join documents with ``text_hash`` and the other columns of ``keys``."""
-    own = {name: documents[name] for name in keys.columns if name != "text_hash"}
-    own["text_hash"] = F.xxhash64(documents["text"])
-    return documents.join(keys, [own[name].eqNullSafe(keys[name]) for name in own], how)
+def _sifted(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Semi- or anti-join documents with a Bloom filter of some keys' text hashes.
+
+    It spares the texts that cannot match their shuffle. With very many keys it passes more and
+    more of the others too, and the exact join after it decides as it would have anyway.
+    """
+
+    def cell(hashed: Column) -> Column:
+        return F.pmod(F.shiftright(hashed, 6), _SIEVE_CELLS)
+
+    def bit(hashed: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, 64).cast("int"))
+
+    theirs, own = F.col("text_hash"), F.xxhash64(documents["text"])
+    sieve = keys.groupBy(cell(theirs).alias("cell")).agg(F.bit_or(bit(theirs)).alias("bits"))
+    passes = (cell(own) == sieve.cell) & (bit(own).bitwiseAND(sieve.bits) != 0)
+    return documents.join(F.broadcast(sieve), passes, how)
+
+
+def _matched(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    suspects = _sifted(documents, keys, "left_semi").alias("own")
+    own = {name: F.col(f"own.{name}") for name in keys.columns}
+    own["text_hash"] = F.xxhash64("own.text")
+    return suspects.join(keys.alias("key"), [own[n].eqNullSafe(F.col(f"key.{n}")) for n in own], how)
+
+
+def with_texts(keys: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add the ``text`` of each document row that a ``ROW_KEY`` names."""
+    suspects = _sifted(documents, keys, "left_semi").select("doc_id", text_hash(), "text")
+    return lookup(suspects, keys, ROW_KEY, "inner")
+
+
+def rows_among(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents that agree with a key in ``text_hash`` and all its other columns."""
+    return _matched(documents, keys, "left_semi")
+
+
+def rows_except(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents that ``rows_among`` leaves out."""
+    return _sifted(documents, keys, "left_anti").union(_matched(documents, keys, "left_anti"))
