@@ -86,7 +86,9 @@ class AttentionModel:
         steps = offsets_of(counts[order])[:-1] * (shape.classes - 1) // (counts[:-1].sum() + 1)
         class_of = np.full(len(counts), shape.classes - 1)
         class_of[order] = steps
-        class_mass = np.bincount(class_of, mass, shape.classes)
+        # A token with more than a class's share leaves classes empty, which must get no odds.
+        used, class_of = np.unique(class_of, return_inverse=True)
+        shape, class_mass = replace(shape, classes=len(used)), np.bincount(class_of, mass)
         input_of = shape.embedded + class_of
         commonest = np.argsort(-mass, kind="stable")[: shape.embedded]
         input_of[commonest] = np.arange(len(commonest))
