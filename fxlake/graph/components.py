@@ -2,73 +2,26 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxlake.graph.days import MAX_TASK_EDGES, DayGraph, solve_by_date
+from fxlake.operators.components import connected_components
 from fxlake.operators.grouping import lookup
-from fxlake.operators.series import daily_rates
-from fxlake.schemas import PAIR
-from fxlake.workspace import LoopState
+from fxlake.operators.series import usable_rates
+from fxlake.schemas import DAILY_KEY, PAIR
+from fxlake.workspace import materialize
 
 
-def currency_components(stored: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """Per date and code, its group's smallest code (``component``) and size (``members``)."""
-    columns = "code string, component string, members bigint"
-    return solve_by_date(daily_rates(stored), columns, _with_joins, _in_task, max_task_edges)
-
-
-def label_with_joins(edges: DataFrame) -> DataFrame:
-    """Each ``(date, code)`` with its ``component``, by alternating large-star and small-star.
-
-    The number of passes grows with the logarithm of a chain's length. See Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (2014).
-    """
-    code, lower, least = F.col("code"), F.col("lower"), F.col("least")
-
-    def least_neighbours(links: DataFrame) -> DataFrame:
-        return links.groupBy("date", "code").agg(F.min("lower").alias("least"))
-
-    def all_stars(links: DataFrame) -> bool:
-        ends = links.select("date", F.posexplode(F.array(code, lower)).alias("end", "node"))
-        nodes = ends.groupBy("date", "node").agg(
-            F.min("end").alias("end"), F.count("*").alias("links")
-        )
-        return nodes.where((F.col("end") == 0) & (F.col("links") > 1)).isEmpty()
+def label_codes(pairs: DataFrame) -> DataFrame:
+    """Each ``(date, code)`` of some dated pairs, with the smallest code linked to it."""
+    labels = connected_components(pairs, PAIR, ["date"]).withColumnRenamed("node", "code")
+    codes = pairs.select("date", F.explode(F.array(*PAIR)).alias("code"))
+    both = labels.unionByName(codes.withColumn("component", F.col("code")))
+    return materialize(both.groupBy("date", "code").agg(F.min("component").alias("component")))
 
-    state = LoopState()
-    links = edges.select("date", F.greatest(*PAIR).alias("code"), F.least(*PAIR).alias("lower"))
-    links = links.where(code != lower)
-    while not all_stars(links):
-        beyond = least_neighbours(links).withColumnRenamed("code", "lower")
-        links = lookup(links, beyond, ["date", "lower"])
-        links = state.save(links.select("date", code, F.least(lower, least).alias("lower")))
-        links = lookup(links, least_neighbours(links), ["date", "code"])
-        moved = F.when(lower == least, code).otherwise(lower).alias("code")
-        links = state.save(links.select("date", moved, least.alias("lower")).distinct())
-    codes = edges.select("date", F.explode(F.array(*PAIR)).alias("code")).distinct()
-    labelled = codes.join(links, ["date", "code"], "left")
-    return state.save(labelled.select("date", code, F.least(code, lower).alias("component")))
 
-
-def label_in_task(graph: DayGraph) -> np.ndarray:
-    """Each code's smallest connected code: hook the linked trees together, then flatten them."""
-    label = np.arange(graph.size)
-    while ((one := label[graph.base]) != (other := label[graph.currency])).any():
-        np.minimum.at(label, np.maximum(one, other), np.minimum(one, other))
-        while (label != label[label]).any():
-            label = label[label]
-    return label
-
-
-def _with_joins(edges: DataFrame) -> DataFrame:
-    labelled = label_with_joins(edges)
+def currency_components(stored: DataFrame) -> DataFrame:
+    """Per date and code, its group's smallest code (``component``) and size (``members``)."""
+    labelled = label_codes(usable_rates(stored).select(*DAILY_KEY))
     sizes = labelled.groupBy("date", "component").agg(F.count("*").alias("members"))
     return lookup(labelled, sizes, ["date", "component"])
-
-
-def _in_task(graph: DayGraph) -> dict:
-    label = label_in_task(graph)
-    members = np.bincount(label)[label]
-    return {"code": graph.codes, "component": graph.codes.take(label), "members": members}

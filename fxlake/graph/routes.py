@@ -2,87 +2,72 @@
 
 from __future__ import annotations
 
-from functools import partial
-from itertools import count
+from operator import add
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxlake.graph.days import MAX_TASK_EDGES, DayGraph, solve_by_date
+from fxlake.graph.contraction import NODE, Ways, contract
 from fxlake.operators.grouping import lookup
 from fxlake.operators.series import daily_rates
-from fxlake.workspace import materialize, temporary_folder
+from fxlake.schemas import DAILY_KEY
+from fxlake.workspace import LoopState, materialize
 
 _STEP = "struct<via: string, code: string, inverted: boolean, step: double>"
+_LENGTHS = Ways(reverse=lambda hops: hops, series=add, parallel=F.min)
 
 
-def shortest_routes(
-    stored: DataFrame, start: str, max_task_edges: int = MAX_TASK_EDGES
-) -> DataFrame:
+def shortest_routes(stored: DataFrame, start: str) -> DataFrame:
     """Per date, each reachable code's rate against ``start`` by the fewest conversions.
 
     A step uses the quoted rate, or else the inverse of the opposite one. Of several routes,
     the one whose last step comes from the smallest code (``via``) counts.
     """
-    return solve_by_date(
-        daily_rates(stored.where(F.col("base") != F.col("currency"))),
-        "code string, hops int, via string, rate double",
-        partial(_search_with_joins, start=start),
-        partial(_search_in_task, start=start),
-        max_task_edges,
-    )
-
-
-def _search_with_joins(edges: DataFrame, start: str) -> DataFrame:
-    """Breadth-first search. Steps go both ways, so only the last two levels can be met again."""
+    edges = materialize(daily_rates(stored.where(F.col("base") != F.col("currency"))))
     both_ways = F.array(
         F.struct(F.col("base"), F.col("currency"), F.lit(False), F.col("rate")).cast(_STEP),
         F.struct(F.col("currency"), F.col("base"), F.lit(True), 1 / F.col("rate")).cast(_STEP),
     )
-    steps = edges.select("date", F.inline(both_ways))
-    keys = ["date", "code"]
-    levels = temporary_folder(edges.sparkSession, "levels")
-    frontier = edges.select("date", F.lit(start).alias("code"), F.lit(1.0).alias("rate")).distinct()
-    recent = frontier.select(*keys)
-    for hops in count(1):
-        held = frontier.select("date", F.col("code").alias("via"), "rate")
-        offers = lookup(steps, held, ["date", "via"], "inner")
-        best = F.min(F.struct("via", "inverted", (F.col("rate") * F.col("step")).alias("rate")))
-        reached = offers.groupBy(*keys).agg(best.alias("best")).join(recent, keys, "left_anti")
-        level = reached.select(*keys, F.lit(hops).alias("hops"), "best.via", "best.rate")
-        level = materialize(level, levels / str(hops))
-        if level.isEmpty():
-            break
-        frontier, recent = level, frontier.select(*keys).union(level.select(*keys))
-    return levels.spark.read.schema(level.schema).parquet(levels.path, recursiveFileLookup=True)
-
-
-def _search_in_task(graph: DayGraph, start: str) -> dict | None:
-    origin = graph.number_of(start)
-    if origin is None:
-        return None
-    # Sorted by where they come from, quoted before inverted, a code's first offer is its best.
-    tails = np.concatenate([graph.base, graph.currency])
-    order = np.argsort(tails, kind="stable")
-    tails, heads = tails[order], np.concatenate([graph.currency, graph.base])[order]
-    step = np.concatenate([graph.rate, 1 / graph.rate])[order]
-    first_step = np.searchsorted(tails, np.arange(graph.size + 1))
-
-    hops, via, rate = np.full(graph.size, -1), np.zeros(graph.size, int), np.ones(graph.size)
-    frontier, hops[origin] = np.array([origin]), 0
-    while frontier.size:
-        widths = first_step[frontier + 1] - first_step[frontier]
-        shifts = first_step[frontier + 1] - widths.cumsum()
-        offers = np.repeat(shifts, widths) + np.arange(widths.sum())
-        offers = offers[hops[heads[offers]] < 0]
-        frontier, first = np.unique(heads[offers], return_index=True)
-        via[frontier] = tails[offers[first]]
-        hops[frontier] = hops[via[frontier]] + 1
-        rate[frontier] = rate[via[frontier]] * step[offers[first]]
-    found = np.flatnonzero(hops > 0)
-    codes, vias = graph.codes.take(found), graph.codes.take(via[found])
-    return {"code": codes, "hops": hops[found], "via": vias, "rate": rate[found]}
+    steps = edges.select("date", F.inline(both_ways)).where(F.col("code") != start)
+    nearer = _distances(edges, start).withColumnRenamed("code", "via")
+    best = F.min(F.struct((F.col("value") + 1).alias("hops"), "via", "inverted", "step"))
+    last = lookup(steps, nearer, ["date", "via"], "inner").groupBy(*NODE).agg(best.alias("best"))
+    routes = _traced_back(last.select(*NODE, "best.*"), start)
+    rate = F.aggregate("steps", F.lit(1.0), lambda so_far, step: so_far * step)
+    return routes.select(*NODE, "hops", "via", rate.alias("rate"))
+
+
+def _distances(edges: DataFrame, start: str) -> DataFrame:
+    """Each reachable code's hops from the start, as ``value``.
+
+    In the core, only codes that have just come nearer make offers, so the passes are sure to end.
+    """
+    links = edges.select(*DAILY_KEY, F.lit(1)).toDF(*NODE, "neighbour", "way")
+    graph, onward = contract(links, _LENGTHS, start), F.col("value") + F.col("way")
+    origins = edges.select("date", F.lit(start), F.lit(0), F.lit(True)).distinct()
+    state, codes = LoopState(), origins.toDF(*NODE, "value", "nearer")
+    while not (frontier := codes.where("nearer")).isEmpty():
+        offers, held = lookup(graph.core, frontier, NODE, "inner"), F.lit(False)
+        both = codes.withColumn("nearer", held).union(offers.select("date", "neighbour", onward, "nearer"))
+        best = both.groupBy(*NODE).agg(F.min(F.struct("value", "nearer")).alias("best"))
+        codes = state.save(best.select(*NODE, "best.*"))
+    return graph.expand(codes.drop("nearer"), F.min(onward))
+
+
+def _traced_back(last_steps: DataFrame, start: str) -> DataFrame:
+    """Add all ``steps`` of each route. Every pass doubles the stretch that a code knows."""
+    state, known = LoopState(), {"since": F.col("via"), "steps": F.array("step")}
+    routes = state.save(last_steps.withColumns(known).drop("inverted", "step"))
+    while not routes.where(F.col("since") != start).isEmpty():
+        stretch = F.struct("since", "steps").alias("before")
+        earlier = routes.select("date", F.col("code").alias("since"), stretch)
+        longer = {
+            "since": F.coalesce("before.since", "since"),
+            "steps": F.coalesce(F.concat("before.steps", "steps"), "steps"),
+        }
+        joined = lookup(routes, earlier, ["date", "since"])
+        routes = state.save(joined.withColumns(longer).drop("before"))
+    return routes
 
 
 def best_conversions(stored: DataFrame, start: str, max_conversions: int = 4) -> DataFrame:

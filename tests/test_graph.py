@@ -1,4 +1,4 @@
-"""Both ways of solving a date's graph, in one task and with joins, agree with brute force."""
+"""The graph algorithms agree with brute force."""
 
 import math
 from collections import defaultdict
@@ -8,8 +8,10 @@ from random import Random
 import numpy as np
 import pytest
 
+from fxlake.graph import values
 from fxlake.graph.arbitrage import arbitrage_loops
 from fxlake.graph.components import currency_components
+from fxlake.graph.contraction import Ways, contract
 from fxlake.graph.routes import shortest_routes
 from fxlake.graph.values import consistent_values
 from fxlake.queries import graph, sql
@@ -19,9 +21,6 @@ SCHEMA = "date date, base string, currency string, rate double"
 UNUSABLE = [(march(1), "ZNQ", "X", NAN), (march(1), None, "X", 1.0), (None, "ZNQ", "X", 1.0)]
 FEE = 0.0005
 
-# Dates with more than two edges are solved with joins in the second case.
-both_ways = pytest.mark.parametrize("limit", [1000, 2], ids=["in_task", "with_joins"])
-
 SMALL_DAYS = {
     march(1): {
         ("ZNQ", "b"): 2.0,
@@ -45,6 +44,23 @@ def stored(days):
     return table(SCHEMA, rows + rivals + UNUSABLE)
 
 
+def ragged_days(noise):
+    """Meshes with chains between their codes, trees on them, and some pairs quoted both ways."""
+    random, days = Random(6), {}
+    for day in range(5, 11):
+        codes = ["ZNQ", *"abcd"]
+        pairs = random.sample([(a, b) for a in codes for b in codes if a != b], 9)
+        for chain in range(7):
+            inner = [f"T{chain}.{n}" for n in range(random.randint(1, 5))]
+            pairs += pairwise([random.choice(codes), *inner, *random.sample(codes, chain % 2)])
+            codes += inner
+        pairs += [(b, a) for a, b in pairs if random.random() < 0.7]
+        value = {code: random.lognormvariate(0, 2) for code in codes}
+        rates = {(a, b): value[b] / value[a] * random.lognormvariate(0, noise) for a, b in pairs}
+        days[march(day)] = rates
+    return days
+
+
 def sample_days():
     days = defaultdict(dict)
     for row in run_sql(f"WITH {sql.DAILY} FROM daily", data_set("sf0.01")).to_pylist():
@@ -78,8 +94,8 @@ def assert_least_squares(found, days):
         design = np.array([[(code == b) - (code == a) for code in codes] for a, b in rates], float)
         levels = np.linalg.lstsq(design, np.log(list(rates.values())), rcond=None)[0]
         expected |= {(day, code): math.exp(level) for code, level in zip(codes, levels)}
-    values = {(row.date, row.code): row.rate for row in found.collect()}
-    assert values == pytest.approx(expected, 1e-9)
+    rates = {(row.date, row.code): row.rate for row in found.collect()}
+    assert rates == pytest.approx(expected, 1e-9)
 
 
 def checked_suspects(found, days):
@@ -107,25 +123,33 @@ def checked_suspects(found, days):
     return suspects
 
 
-@both_ways
-def test_components_of_a_long_shuffled_chain(spark, limit):
+def test_components_of_a_long_shuffled_chain(spark):
     chain = Random(3).sample([f"T{i:03}" for i in range(60)], 60)
     days = {**SMALL_DAYS, march(4): dict.fromkeys(pairwise(chain), 1.0)}
     groups = [(1, ["ZNQ", "b", "\U0001f4b1", "\uff21", "", "far"])]
     groups += [(1, ["cut", "off"]), (1, ["self"])]
     groups += [(2, ["ZNQ", "b"]), (3, ["no", "reserve", "here"]), (4, chain)]
     expected = [(march(d), code, min(codes), len(codes)) for d, codes in groups for code in codes]
-    assert_rows(currency_components(stored(days), limit), expected)
+    assert_rows(currency_components(stored(days)), expected)
 
 
-@both_ways
-def test_shortest_routes(spark, limit):
-    assert_routes(shortest_routes(stored(SMALL_DAYS), "ZNQ", limit), SMALL_DAYS)
+def test_shortest_routes(spark):
+    ring = dict.fromkeys(pairwise(["ZNQ", *(f"T{i}" for i in range(599)), "ZNQ"]), 1.01)
+    days = {**SMALL_DAYS, **ragged_days(0.1), march(4): ring}
+    assert_routes(shortest_routes(stored(days), "ZNQ"), days)
 
 
-@both_ways
-def test_consistent_values(spark, limit):
-    assert_least_squares(consistent_values(stored(SMALL_DAYS), "ZNQ", limit), SMALL_DAYS)
+def test_a_chain_is_contracted_in_few_passes(spark):
+    chain = [(march(1), f"T{i}", f"T{i + 1}", 1) for i in range(1000)]
+    links = table("date date, code string, neighbour string, way int", chain)
+    shrunk = contract(links, Ways(reverse=lambda way: way, series=lambda a, b: a + b), "T0")
+    assert len(shrunk.removed) < 20 and shrunk.core.isEmpty()
+
+
+def test_consistent_values(spark, monkeypatch):
+    monkeypatch.setattr(values, "_LANE_LINKS", 2)
+    days = {**SMALL_DAYS, **ragged_days(0.1)}
+    assert_least_squares(consistent_values(stored(days), "ZNQ"), days)
 
 
 def test_values_stay_accurate_around_a_long_ring(spark):
@@ -134,25 +158,23 @@ def test_values_stay_accurate_around_a_long_ring(spark):
     assert_least_squares(consistent_values(stored(days), "ZNQ"), days)
 
 
-@both_ways
-def test_arbitrage_blames_the_misquote(spark, limit):
+def test_arbitrage_blames_the_misquote(spark):
     value = {"ZNQ": 1, "a": 2, "b": 5, "c": 0.1}
     mesh = {(a, b): value[b] / value[a] for a in value for b in value}
     mesh["a", "b"] *= 1.05
     days = {march(1): {**mesh, ("self", "self"): 1.5}, march(2): {("a", "b"): 2.0, ("b", "a"): 0.5}}
-    suspects = checked_suspects(arbitrage_loops(stored(days), FEE, limit), days)
+    suspects = checked_suspects(arbitrage_loops(stored(days), FEE), days)
     assert suspects == {(march(1), "a", "b"), (march(1), "self", "self")}
 
 
-@both_ways
-def test_arbitrage_in_a_tangle_of_overlapping_loops(spark, limit):
+def test_arbitrage_in_a_tangle_of_overlapping_loops(spark):
     random = Random(11)
     pairs = [(a, b) for a in "abcde" for b in "abcde" if a != b]
     days = {
         march(day): {pair: random.uniform(0.9, 1.06) for pair in random.sample(pairs, 12)}
-        for day in range(1, 9)
-    }
-    assert checked_suspects(arbitrage_loops(stored(days), FEE, limit), days)
+        for day in range(11, 19)
+    } | ragged_days(0.01)
+    assert checked_suspects(arbitrage_loops(stored(days), FEE), days)
 
 
 def test_arbitrage_finds_a_long_loop_and_blames_the_quote_that_rose(spark):
