@@ -1,12 +1,14 @@
 """Blocs of pairs that move alike, by k-means on their return profiles.
 
-The starting centres depend only on the profiles' contents, not on how they are partitioned, so
-the same input gives the same blocs on any cluster.
+Several fits share every pass over the profiles, and the best one counts. Starting centres are
+drawn from all profiles by hashes of their pairs, so the same input gives the same blocs on any
+cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +20,7 @@ from fxlake.schemas import PAIR
 from fxlake.workspace import local_rows
 
 _SCHEMA = "base string, currency string, cluster int, distance double"
-_SEED_PROFILES = 1024
-_SEEDINGS = 4
+_FITS = 4
 # The fit has settled when at most this share of the pairs would still change their bloc.
 _SETTLED = 0.01
 # Profiles whose squared distance is below this are the same profile.
@@ -33,10 +34,10 @@ def cluster_pairs(stored: DataFrame, clusters: int = 8) -> DataFrame:
     if not len(days):
         return local_rows(stored.sparkSession, [], _SCHEMA)
 
-    different = profiles.rows.select("days", "returns").distinct()
-    drawn = different.orderBy(F.xxhash64("days", "returns")).limit(_SEED_PROFILES)
-    seeds = to_matrix(drawn.toArrow().combine_chunks(), days)
-    centres, means = _settle(_starting_centres(seeds, clusters), profiles.total, seeds)
+    fits = np.zeros((_FITS, 0, len(days)))
+    while fits.shape[1] < clusters and len(drawn := _draw(profiles, fits)) == _FITS:
+        fits = np.concatenate([fits, drawn[:, None]], axis=1)
+    centres, means = _settle(profiles, fits)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,39 +58,58 @@ def _nearest(block: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return _squared_distances(block, centres).argmin(axis=1)
 
 
-def _starting_centres(seeds: np.ndarray, clusters: int) -> np.ndarray:
-    """The best of a few k-means++ fits to the seed profiles."""
-    random, fits = np.random.default_rng(0), []
-    for _ in range(_SEEDINGS):
-        centres = random.choice(seeds, 1)
-        while len(centres) < clusters:
-            gaps = _squared_distances(seeds, centres).min(axis=1)
-            gaps[gaps < _SAME] = 0
-            if not gaps.any():
-                break
-            centres = np.vstack([centres, random.choice(seeds, p=gaps / gaps.sum())])
-        fits.append(_settle(centres, lambda summand: summand(seeds), seeds)[1])
-    return min(fits, key=lambda centres: _squared_distances(seeds, centres).min(axis=1).sum())
-
-
-def _settle(
-    centres: np.ndarray, total: Callable, seeds: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's iteration over the rows that ``total`` sums: settled centres, and their means."""
-    earlier = None
-    while True:
+def _draw(profiles: Profiles, fits: np.ndarray) -> np.ndarray:
+    """A new centre for each fit, as in k-means++. A fit that has every profile already gets none.
+
+    Each profile draws an exponential wait, divided by its squared distance from the fit's
+    centres. The shortest wait then falls to a profile in proportion to that distance.
+    """
+    days = profiles.days
 
-        def tally(block: np.ndarray, centres=centres, earlier=earlier) -> np.ndarray:
-            cluster = _nearest(block, centres)
-            moved = cluster != (-1 if earlier is None else _nearest(block, earlier))
-            members = np.eye(len(centres))[cluster].T
-            return members @ np.column_stack([np.ones(len(block)), moved, block])
-
-        tallies = total(tally).reshape(len(centres), -1)
-        sizes, moved, sums = tallies[:, :1], tallies[:, 1], tallies[:, 2:]
-        if moved.sum() <= _SETTLED * sizes.sum():
-            return earlier, centres
-        earlier, centres = centres, sums / np.maximum(sizes, 1)
-        for empty in np.flatnonzero(sizes == 0):
-            centres[empty] = seeds[_squared_distances(seeds, centres).min(axis=1).argmax()]
-            earlier = None
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = to_matrix(batch, days)
+            waits = batch["waits"].flatten().to_numpy().reshape(-1, len(fits))
+            for fit, centres in enumerate(fits):
+                gaps = _squared_distances(block, centres).min(axis=1, initial=4)
+                if len(new := np.flatnonzero(gaps > _SAME)):
+                    own = waits[new, fit] / gaps[new]
+                    centre = block[new[own.argmin()]]
+                    yield pa.record_batch({"fit": [fit], "wait": [own.min()], "centre": [centre]})
+
+    hashes = (F.xxhash64(*PAIR, F.lit(fit), F.lit(fits.shape[1])) for fit in range(len(fits)))
+    waits = F.array(*(-F.log((F.pmod(value, 2**52) + 0.5) / 2**52) for value in hashes))
+    schema = "fit bigint, wait double, centre array<double>"
+    offers = profiles.rows.withColumn("waits", waits).mapInArrow(offer, schema)
+    winners = offers.groupBy("fit").agg(F.min(F.struct("wait", "centre")).centre).collect()
+    return np.array([centre for _, centre in sorted(winners)])
+
+
+def _tally(block: np.ndarray, fits: np.ndarray, earlier: np.ndarray | None) -> np.ndarray:
+    """Per fit and cluster: its members, newcomers, squared distances and sum of profiles."""
+    tallies = []
+    for fit, centres in enumerate(fits):
+        gaps = _squared_distances(block, centres)
+        cluster = gaps.argmin(axis=1)
+        moved = cluster != (-1 if earlier is None else _nearest(block, earlier[fit]))
+        summands = np.column_stack([np.ones(len(block)), moved, gaps.min(axis=1), block])
+        tallies.append(np.eye(len(centres))[cluster].T @ summands)
+    return np.array(tallies)
+
+
+def _settle(profiles: Profiles, fits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's iteration, until the best fit has settled: its centres, and their members' means."""
+    earlier, least_error = None, np.inf
+    while True:
+        tallies = profiles.total(partial(_tally, fits=fits, earlier=earlier))
+        sizes, moved, errors, sums = np.split(tallies.reshape(*fits.shape[:2], -1), [1, 2, 3], 2)
+        best = errors.sum(axis=1).argmin()
+        if moved[best].sum() <= _SETTLED * sizes[best].sum():
+            return earlier[best], fits[best]
+        if earlier is not None and errors[best].sum() >= least_error:
+            raise ArithmeticError("k-means has stopped making progress")
+        earlier, fits, least_error = fits, sums / np.maximum(sizes, 1), errors[best].sum()
+        for cluster in np.flatnonzero((sizes == 0).any(axis=0)):
+            empty = sizes[:, cluster, 0] == 0
+            drawn = _draw(profiles, np.delete(fits, cluster, axis=1))
+            earlier, fits[empty, cluster] = None, drawn[empty]
