@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fxlake.functions.arrays import let
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Possessive quantifiers keep matching linear in the length of the body.
@@ -39,9 +41,24 @@ def has_top_level_key(body: Column, key: str) -> Column:
     return F.array_contains(F.json_object_keys(body), key).eqNullSafe(True) & is_json(body)
 
 
+def quote_numbers(body: Column) -> Column:
+    """Put a well-formed body's bare numbers in quotes, so that they keep their own spelling."""
+    return F.regexp_replace(body, _NEXT_BARE_NUMBER, '$1"$2"')
+
+
 def parse_as_text(body: Column, schema: str) -> Column:
-    """Parse a well-formed body into string fields, keeping each bare number's own spelling."""
-    return F.from_json(F.regexp_replace(body, _NEXT_BARE_NUMBER, '$1"$2"'), schema, _STRICT)
+    """Parse a well-formed body into string fields. It is exact for a body that ``is_flat``."""
+    return F.from_json(quote_numbers(body), schema, _STRICT)
+
+
+def is_flat(body: Column, key: str) -> Column:
+    """True only if the body has no list, at most one inner object, and ``key`` at most once."""
+
+    def at_most(times: int, text: str) -> Column:
+        return F.octet_length(F.substring_index(body, text, times + 1)) == F.octet_length(body)
+
+    may_hide_key = body.contains("\\u006") | body.contains("\\u007")
+    return ~body.contains("[") & at_most(2, "{") & at_most(1, f'"{key}"') & ~may_hide_key
 
 
 def last_value_per_key(parsed: Column) -> Column:
@@ -69,10 +86,18 @@ def tag_strings(body: Column) -> Column:
 def tagged_fields(tagged: Column) -> Column:
     """The fields of a tagged object as a map from name to tagged value; null for a non-object."""
     parsed = F.from_json(tagged, "map<string, string>", _STRICT)
-    unique = F.transform(F.array(parsed), last_value_per_key)[0]
+    unique = let(parsed, last_value_per_key)
     return F.transform_keys(unique, lambda key, _: F.substr(key, F.lit(len(_STRING_TAG) + 1)))
 
 
+def untagged(value: Column) -> Column:
+    """A value as it was sent, from a body whose strings were tagged and numbers then quoted."""
+    inner = f'("){_STRING_TAG}({_STRING_CONTENT}")|"([^"]*+)"'
+    text = F.substr(value, F.lit(len(_STRING_TAG) + 1))
+    as_sent = F.regexp_replace(value, inner, "$1$2$3")
+    return F.when(value.startswith(_STRING_TAG), text).otherwise(as_sent)
+
+
 def tagged_type(tagged: Column) -> Column:
     """The name of a tagged value's JSON type."""
     return (

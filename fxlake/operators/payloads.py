@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fxlake import schemas
-from fxlake.functions.json_text import has_top_level_key, is_json, last_value_per_key, parse_as_text
+from fxlake.functions import json_text
+from fxlake.functions.arrays import let
 from fxlake.operators.grouping import keep_last
 
 ARRIVAL_ORDER = ("fetched_at", "request_id")
@@ -24,7 +25,7 @@ def succeeded() -> Column:
 
 def has_rates() -> Column:
     """True for a body with a top-level ``rates`` key. The key's value is not inspected."""
-    return has_top_level_key(F.col("body"), "rates")
+    return json_text.has_top_level_key(F.col("body"), "rates")
 
 
 def fetch_outcome() -> Column:
@@ -32,7 +33,7 @@ def fetch_outcome() -> Column:
     return (
         F.when(~succeeded(), "request_failed")
         .when(has_rates(), "saved")
-        .when(is_json(F.col("body")), "no_rates")
+        .when(json_text.is_json(F.col("body")), "no_rates")
         .otherwise("bad_json")
     )
 
@@ -55,12 +56,30 @@ def current_payloads(responses: DataFrame) -> DataFrame:
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Replace ``body`` with the snapshot's ``date``, ``base`` and map of ``rates``, all as text.
 
-    Currencies are map keys rather than columns, so the plan is the same at any width.
+    Currencies are map keys rather than columns, so the plan is the same at any width. A repeated
+    key has its last value, and a list or object is its JSON text.
     """
-    parsed = F.array(parse_as_text(F.col("body"), schemas.SNAPSHOT))
-    snapshot = F.transform(parsed, lambda s: s.withField("rates", last_value_per_key(s.rates)))
+    body = F.col("body")
+    flat = F.when(json_text.is_flat(body, "rates"), _flat_snapshot(body))
     # Filters cannot move below a generator, so each body is parsed once rather than per use.
-    return payloads.select("*", F.inline(snapshot)).drop("body")
+    return payloads.select("*", F.inline(F.array(flat.otherwise(_any_snapshot(body))))).drop("body")
+
+
+def _flat_snapshot(body: Column) -> Column:
+    parsed = json_text.parse_as_text(body, schemas.SNAPSHOT)
+    return let(parsed, lambda s: s.withField("rates", json_text.last_value_per_key(s.rates)))
+
+
+def _any_snapshot(body: Column) -> Column:
+    """Parse one level at a time, which is slower but exact for nesting and repeated keys."""
+
+    def snapshot(top: Column) -> Column:
+        entries = json_text.tagged_fields(top["rates"])
+        rates = F.transform_values(entries, lambda _, value: json_text.untagged(value))
+        head = (json_text.untagged(top[name]).alias(name) for name in ("date", "base"))
+        return F.struct(*head, rates.alias("rates"))
+
+    return let(json_text.tagged_fields(json_text.quote_numbers(json_text.tag_strings(body))), snapshot)
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ BODIES = {
     '{"rates":{"EUR":"1","eur":"2","A.B":"3"}}': ("saved", 3),
     '{"rates":{"EUR":"1","EUR":"2"}}': ("saved", 1),
     '{"r\\u0061tes":{"EUR":"1"}}': ("saved", 1),
+    '{"rates":{"EUR":1},"rates":"x"}': ("saved", 0),
+    '{"rates":{"EUR":1},"r\\u0061tes":7}': ("saved", 0),
+    '{"rates":"x","rates":{"EUR":1}}': ("saved", 1),
     '{"rates":{}}': ("saved", 0),
     '{"rates":null}': ("saved", 0),
     '{"rates":[1]}': ("saved", 0),
@@ -70,6 +73,19 @@ def test_bare_numbers_keep_their_spelling(spark):
     assert_rows(entries(body), expected.items())
 
 
+def test_nested_values_are_their_json_text(spark):
+    expected = {"A": "[1,2.50]", "B": '{"v":1.5,"\'w":"2","\\"":[true,null]}', "C": "1e-05"}
+    listed = ", ".join(f'"{key}": {value}' for key, value in expected.items())
+    body = f'{{"rates": {{{listed}, "D": "[\\"1\\"]", "E": null}}}}'
+    assert_rows(entries(body), [*expected.items(), ("D", '["1"]'), ("E", None)])
+
+
+def test_empty_rates_differ_from_null_ones(spark):
+    bodies = [f'{{"rates": {rates}{more}}}' for more in ("", ', "x": []') for rates in ("{}", "null")]
+    snapshots = payloads.parse_payloads(table("body string", [(body,) for body in bodies]))
+    assert [row.rates for row in snapshots.collect()] == [{}, None, {}, None]
+
+
 def test_a_very_wide_snapshot_is_read_whole(spark):
     rates = {f"T{i}": str(i) if i else 1.5 for i in reversed(range(50_000))}
     assert entries(json.dumps({"rates": rates})[:-2] + ', "T7": "again"}}').count() == len(rates)
