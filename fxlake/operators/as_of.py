@@ -15,11 +15,13 @@ def values_by_day(days: DataFrame, history: DataFrame, keys: Sequence[str]) -> D
     """For each distinct key and ``date`` in ``days``, the history's values in force that day.
 
     The history has one row per key and ``date``. Both sides then have at most one row per key
-    and day, so the calendar bounds each key's window.
+    and day, so the calendar bounds each key's window. Keys that nobody asks for are not sorted.
     """
     values = [name for name in history.columns if name not in (*keys, "date")]
-    known = history.select(*keys, "date", F.struct(*values).alias("_known"))
-    timeline = known.unionByName(days.select(*keys, "date").distinct(), allowMissingColumns=True)
+    asked = days.select(*keys, "date").distinct()
+    wanted = lookup(history, asked.select(*keys).distinct(), keys, "left_semi")
+    known = wanted.select(*keys, "date", F.struct(*values).alias("_known"))
+    timeline = known.unionByName(asked, allowMissingColumns=True)
     asks = F.col("_known").isNull()
     in_order = Window.partitionBy(*keys).orderBy("date", asks)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)

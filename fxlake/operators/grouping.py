@@ -57,8 +57,8 @@ def order_statistics(
     """Per key, the ``count`` of its finite values and the exact ones at some ascending positions.
 
     ``positions`` maps each output column to a function from the number of values to a position
-    counted from 1. A histogram of very narrow cells tells which cell holds a position, and only
-    the distinct values of that cell are ever sorted together.
+    counted from 1. Distinct values are sorted within very narrow cells. Only the last value of
+    each cell meets the key's others, to learn which positions its cell holds.
     """
     number = F.col(value)
     # 750 lifts the logarithm of any double above zero, so the cells are ordered like the values.
@@ -66,26 +66,25 @@ def order_statistics(
     values = rows.where(number.isNotNull()).select(
         *keys, value, F.coalesce(cell, F.lit(0)).alias("_cell")
     )
-    in_key = Window.partitionBy(*keys)
-    cells = values.groupBy(*keys, "_cell").count()
-    cells = cells.withColumns(
-        {
-            "_total": F.sum("count").over(in_key),
-            "_before": F.sum("count").over(in_key.orderBy("_cell")) - F.col("count"),
-        }
+    in_cell = Window.partitionBy(*keys, "_cell")
+    ascending = in_cell.orderBy(value)
+    distinct = values.groupBy(*values.columns).count()
+    distinct = distinct.withColumns(
+        {"_reached": F.sum("count").over(ascending), "_last": F.lead(value).over(ascending).isNull()}
     )
-    places = [position(F.col("_total")) - F.col("_before") for position in positions.values()]
-    inside = F.array(*(F.when(place.between(1, F.col("count")), place) for place in places))
-    wanted = cells.select(*keys, "_cell", "_total", inside.alias("_places"))
-    wanted = wanted.where(F.array_max("_places").isNotNull())
-    candidates = lookup(values, wanted, [*keys, "_cell"], "inner")
-    reached = F.sum("count").over(Window.partitionBy(*keys, "_cell").orderBy(value))
-    ranked = candidates.groupBy(*candidates.columns).count().withColumn("_reached", reached)
+    is_last, reached = F.col("_last"), F.col("_reached")
+    histogram = Window.partitionBy(*keys, F.when(~is_last, F.col("_cell")))
+    total = F.sum(reached).over(histogram)
+    before = F.sum(reached).over(histogram.orderBy("_cell")) - reached
+    placed = distinct.withColumn(
+        "_place", F.when(is_last, F.struct(total.alias("total"), before.alias("before")))
+    )
+    ranked, place = placed.withColumn("_place", F.max("_place").over(in_cell)), F.col("_place")
     return ranked.groupBy(*keys).agg(
-        F.max("_total").alias("count"),
+        F.max(place.total).alias("count"),
         *(
-            F.min(F.when(F.col("_reached") >= F.col("_places")[i], number)).alias(name)
-            for i, name in enumerate(positions)
+            F.min(F.when(place.before + reached >= position(place.total), number)).alias(name)
+            for name, position in positions.items()
         ),
     )
 

@@ -19,6 +19,7 @@ SHUFFLES = {
     returns.rate_drawdowns: 2,
     returns.rolling_rate_stats: 2,
     returns.smoothed_rates: 2,
+    feeds.feed_bias: 5,
 }
 JOINING = [
     feeds.missing_runs,
@@ -51,7 +52,9 @@ def test_joins_need_no_broadcast_and_no_cross_product(spark, query):
 def test_validation_parses_once_shuffles_once_and_stays_in_the_jvm(spark):
     bodies = read_table(spark, data_set("sf0.001"), "feed_responses").select("run_date", "body")
     plan = final_plan(validated_quotes(parse_payloads(bodies)))
-    assert plan.count("from_json") == plan.count("Exchange ") == 1
+    # A flat body takes the first parser; any other takes the second, once for each of two levels.
+    assert (plan.count("from_json(StructField"), plan.count("from_json(MapType")) == (1, 2)
+    assert plan.count("Exchange ") == 1
     assert "Python" not in plan
 
 
