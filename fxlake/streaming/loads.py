@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fxlake import schemas
 from fxlake.operators import payloads
+from fxlake.operators.grouping import upsert
 from fxlake.operators.loading import quote_day
 from fxlake.plans.ingest import land
 from fxlake.plans.validate import FeedZone
@@ -18,7 +19,7 @@ from fxlake.sources.folders import Folder
 from fxlake.sources.lake import Lake
 from fxlake.sources.tables import PartitionedTable
 from fxlake.sources.warehouse import ParquetWarehouse
-from fxlake.streaming.runner import for_each_batch
+from fxlake.streaming.runner import for_each_batch, for_each_update
 from fxlake.workspace import cached
 
 
@@ -86,36 +87,34 @@ class DateReplacer:
 class OverdueRequests:
     """Matches requests with their answers, and keeps those not answered within ``deadline``.
 
-    A request id has one request and at most one answer. Only halves that still wait for the other
-    are carried from batch to batch: a timely pair is forgotten, and a late one is filed for good.
+    A request id has one request and at most one answer, which meet in the stream's state. Overdue
+    requests are filed under their day, and a batch rewrites only the days that it has news for.
     """
 
-    _WAITING = "waiting"
-
     def __init__(self, folder: Folder, deadline: timedelta = timedelta(seconds=30)):
         self.deadline = deadline
-        schema = "request_id bigint, source string, requested_at timestamp, fetched_at timestamp"
-        self.table = PartitionedTable(folder, f"{schema}, shelf string", "shelf")
+        schema = (
+            "request_id bigint, source string, requested_at timestamp, state string, "
+            "fetched_at timestamp, day date"
+        )
+        self.table = PartitionedTable(folder, schema, "day")
 
     def writer(self, requests: DataFrame, responses: DataFrame) -> DataStreamWriter:
         halves = requests.select("request_id", "source", "requested_at").unionByName(
             responses.select("request_id", "fetched_at"), allowMissingColumns=True
         )
-        return for_each_batch(halves, self._apply)
+        calls = halves.groupBy("request_id").agg(*(F.max(n).alias(n) for n in halves.columns[1:]))
+        return for_each_update(calls.dropna(subset="requested_at"), self._apply)
 
     def read(self) -> DataFrame:
-        state = F.when(F.col("fetched_at").isNull(), "unanswered").otherwise("late").alias("state")
-        requests = self.table.read().where(F.col("requested_at").isNotNull())
-        return requests.select("request_id", "source", "requested_at", state, "fetched_at")
-
-    def _apply(self, halves: DataFrame, change_id: str) -> None:
-        def match(waiting: DataFrame) -> DataFrame:
-            per_request = waiting.drop("shelf").unionByName(halves).groupBy("request_id")
-            calls = per_request.agg(
-                *(F.max(name).alias(name) for name in ("source", "requested_at", "fetched_at"))
-            )
-            late = F.col("fetched_at") > F.col("requested_at") + F.lit(self.deadline)
-            shelf = F.when(late.isNull(), self._WAITING).when(late, change_id)
-            return calls.withColumn("shelf", shelf).where(F.col("shelf").isNotNull())
+        return self.table.read().drop("day")
+
+    def _apply(self, calls: DataFrame, change_id: str) -> None:
+        late = F.col("fetched_at") > F.col("requested_at") + F.lit(self.deadline)
+        state = F.when(late.isNull(), "unanswered").when(late, "late")
+        calls = calls.withColumns({"state": state, "day": F.to_date("requested_at")})
+
+        def update(stored: DataFrame) -> DataFrame:
+            return upsert(stored, calls, ["request_id"]).dropna(subset="state")
 
-        self.table.rewrite([self._WAITING], match, change_id)
+        self.table.rewrite(self.table.partitions_of(calls), update, change_id)

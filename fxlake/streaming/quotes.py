@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fxlake import schemas
 from fxlake.analytics.intraday import rate_jumps
 from fxlake.operators.cleaning import positive_rates, type_quotes, valid_quotes
-from fxlake.operators.grouping import keep_last, lookup
+from fxlake.operators.grouping import lookup
 from fxlake.operators.sessions import activity_bursts, merge_sessions
 from fxlake.schemas import PAIR
 from fxlake.sources.folders import Folder
@@ -43,33 +43,42 @@ class CleanQuotes:
 
 
 class LatestQuotes:
-    """The newest valid quote of every pair. The table is the job's only state."""
+    """The newest valid quote of every pair. The table is the job's only state.
 
-    def __init__(self, folder: Folder, buckets: int = 8):
-        self.buckets = buckets
+    A batch upserts by appending its own newest quotes, where repeats do no harm, and ``read``
+    picks each pair's winner. After ``compact_after`` files the losers are cleared out.
+    """
+
+    def __init__(self, folder: Folder, compact_after: int = 256):
+        self.compact_after = compact_after
         schema = (
             "base string, currency string, quoted_at timestamp, source string, rate double, "
-            "received_at timestamp, bucket int"
+            "received_at timestamp, layer string"
         )
-        self.table = PartitionedTable(folder, schema, "bucket", sort_by=PAIR)
+        self.table = PartitionedTable(folder, schema, "layer", sort_by=PAIR)
 
     def writer(self, quotes: DataFrame) -> DataStreamWriter:
-        bucketed = quotes.drop("run_date").withColumn("bucket", F.pmod(F.hash(*PAIR), self.buckets))
-        valid = valid_quotes(bucketed)
-        return for_each_batch(valid, lambda rows, _: self.table.merge(rows, _newest))
+        return for_each_batch(valid_quotes(quotes), self._apply)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("received_at", "bucket")
+        return _newest(self.table.read()).drop("received_at")
+
+    def _apply(self, quotes: DataFrame, change_id: str) -> None:
+        def newest_as(layer: str, rows: DataFrame) -> DataFrame:
+            return _newest(rows).withColumn("layer", F.lit(layer))
+
+        self.table.append(newest_as("recent", quotes))
+        if len(list((self.table.folder / "layer=recent").names("part-"))) >= self.compact_after:
+            self.table.rewrite(["recent", "settled"], partial(newest_as, "settled"), change_id)
 
 
-def _newest(stored: DataFrame, quotes: DataFrame) -> DataFrame:
+def _newest(quotes: DataFrame) -> DataFrame:
     """Per pair the latest instant, then the latest arrival, smallest source and greatest rate."""
     rank = F.struct(
         -F.unix_micros("quoted_at"), -F.unix_micros("received_at"), "source", -F.col("rate")
     )
     best = F.min_by(F.struct("quoted_at", "source", "rate", "received_at"), rank)
-    per_pair = stored.unionByName(quotes).groupBy(*PAIR, "bucket").agg(best.alias("best"))
-    return per_pair.select(*PAIR, "bucket", "best.*")
+    return quotes.groupBy(*PAIR).agg(best.alias("best")).select(*PAIR, "best.*")
 
 
 class HourlyBars:
@@ -120,57 +129,62 @@ class HourlyBars:
 class RateAlerts:
     """Jumps between a feed's successive quotes of a pair, in quote time.
 
-    Quotes are appended to a journal, where repeats do no harm. A batch reopens each of its series
-    from the day of that series' earliest new quote, and its alerts from then on are found anew.
-    The quote before that day comes from a table of daily closes, so older quotes are never read.
+    Quotes are appended to a journal, where repeats do no harm, and the stream's state has the days
+    on which each series was quoted. A new quote reopens only its own day and its series' next one.
+    Those and the series' day before are all that is read.
     """
 
     _SERIES = ("source", *PAIR)
-    _ORDER = ("quoted_at", "rate")
+    _SERIES_DAY = (*_SERIES, "day")
 
     def __init__(self, folder: Folder, band: tuple[float, float] = (0.95, 1.05)):
         self.band = band
         quote = "source string, base string, currency string, quoted_at timestamp, rate double"
         alert = f"{quote}, previous_at timestamp, previous_rate double"
         self._journal = PartitionedTable(folder / "journal", f"{quote}, day date", "day")
-        self._closes = PartitionedTable(folder / "closes", f"{quote}, day date", "day")
         self.table = PartitionedTable(folder / "alerts", f"{alert}, day date", "day")
 
     def writer(self, quotes: DataFrame) -> DataStreamWriter:
         day = F.to_date("quoted_at").alias("day")
-        valid = valid_quotes(quotes).select(*self._SERIES, *self._ORDER, day)
-        return for_each_batch(valid, self._apply)
+        valid = valid_quotes(quotes).select(*self._SERIES, "quoted_at", "rate", day)
+        days = valid.groupBy(*self._SERIES).agg(F.sort_array(F.collect_set("day")).alias("days"))
+        return for_each_update(valid.unionByName(days, allowMissingColumns=True), self._apply)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("day")
 
-    def _apply(self, quotes: DataFrame, change_id: str) -> None:
-        with scratch_folder(quotes.sparkSession, "alerts") as scratch:
-            closes = keep_last(quotes, [*self._SERIES, "day"], self._ORDER)
-            closes = materialize(closes, scratch / "closes")
-            if since := _earliest_day(closes, F.col("quoted_at")):
-                self._journal.append(quotes)
-                self._closes.append(closes)
-                reopened = closes.groupBy(*self._SERIES).agg(F.min("day").alias("reopened"))
-                reopened = materialize(reopened, scratch / "reopened")
-                refresh = partial(self._refresh, reopened=reopened, since=since)
-                self.table.rewrite(_days_since(self.table, since), refresh, change_id)
-
-    def _refresh(self, alerts: DataFrame, reopened: DataFrame, since: date) -> DataFrame:
-        is_open = F.col("day") >= F.col("reopened")
-        journal = self._journal.read(_days_since(self._journal, since))
-        recent = lookup(journal, reopened, self._SERIES).where(is_open)
-        earlier = lookup(self._closes.read(), reopened, self._SERIES).where(~is_open)
-        quotes = recent.unionByName(keep_last(earlier, self._SERIES, self._ORDER))
-        found = rate_jumps(quotes, self.band).withColumn("day", F.to_date("quoted_at"))
-        standing = lookup(alerts, reopened, self._SERIES).where(~is_open.eqNullSafe(True))
-        return standing.drop("reopened").unionByName(found)
+    def _apply(self, updates: DataFrame, change_id: str) -> None:
+        quotes = updates.where(F.col("days").isNull())
+        calendars = updates.dropna(subset="days").select(*self._SERIES, "days")
+        with scratch_folder(updates.sparkSession, "alerts") as scratch:
+            needed = materialize(self._days_around(quotes, calendars), scratch)
+            days = dict(needed.groupBy("day").agg(F.bool_or("reopened")).collect())
+            reopened = needed.where("reopened")
+
+            def refresh(alerts: DataFrame) -> DataFrame:
+                journal = lookup(self._journal.read(days), needed, self._SERIES_DAY, "left_semi")
+                jumps = rate_jumps(journal, self.band).withColumn("day", F.to_date("quoted_at"))
+                found = lookup(jumps, reopened, self._SERIES_DAY, "left_semi")
+                return lookup(alerts, reopened, self._SERIES_DAY, "left_anti").unionByName(found)
+
+            self._journal.append(quotes)
+            self.table.rewrite([day for day in days if days[day]], refresh, change_id)
+
+    def _days_around(self, quotes: DataFrame, calendars: DataFrame) -> DataFrame:
+        """The days of each series that new quotes need, and whether they are ``reopened``."""
+        own = lookup(quotes.select(*self._SERIES_DAY).distinct(), calendars, self._SERIES)
+        step = F.col("step")
+        day = F.get("days", F.array_position("days", F.col("day")).cast("int") - 1 + step)
+        around = own.withColumn("step", F.explode(F.lit([-1, 0, 1]))).withColumn("day", day)
+        per_day = around.dropna(subset="day").groupBy(*self._SERIES_DAY)
+        return per_day.agg(F.bool_or(step >= 0).alias("reopened"))
 
 
 class FeedSessions:
     """Each feed's periods of activity. A late arrival may join two of them.
 
-    Sessions are filed under the day they end, so a batch only reads those that it can reach.
+    Sessions are filed under the day they end, and a batch rewrites only the days of those that
+    its arrivals start, extend or join.
     """
 
     def __init__(self, folder: Folder, silence: timedelta = timedelta(minutes=30)):
@@ -186,17 +200,21 @@ class FeedSessions:
 
     def _apply(self, arrivals: DataFrame, change_id: str) -> None:
         def extend(stored: DataFrame) -> DataFrame:
-            periods = stored.drop("day").unionByName(activity_bursts(arrivals, self.silence))
+            periods = stored.drop("day").unionByName(bursts)
             return merge_sessions(periods, self.silence).withColumn("day", F.to_date("ended_at"))
 
-        if since := _earliest_day(arrivals, F.col("received_at") - F.lit(self.silence)):
-            self.table.rewrite(_days_since(self.table, since), extend, change_id)
-
-
-def _earliest_day(rows: DataFrame, instant: Column) -> date | None:
-    return rows.agg(F.to_date(F.min(instant))).first()[0]
-
-
-def _days_since(table: PartitionedTable, since: date) -> list[date]:
-    table.recover()
-    return [day for day in table.partitions() if day >= since]
+        with scratch_folder(arrivals.sparkSession, "bursts") as scratch:
+            bursts = materialize(activity_bursts(arrivals, self.silence), scratch)
+            nearby = self._sessions_near(bursts)
+            # A session that no burst reaches is the same before and after.
+            versions = nearby.unionByName(extend(nearby)).groupBy(*nearby.columns).count()
+            changed = self.table.partitions_of(versions.where(F.col("count") == 1))
+            self.table.rewrite(changed, extend, change_id)
+
+    def _sessions_near(self, bursts: DataFrame) -> DataFrame:
+        """Sessions that share a day with the bursts. File statistics skip those that start later."""
+        self.table.recover()
+        reach = F.min("started_at") - F.lit(self.silence), F.max("ended_at") + F.lit(self.silence)
+        first, last = bursts.agg(*map(F.to_date, reach)).first()
+        ending_later = self.table.read([d for d in self.table.partitions() if first and d >= first])
+        return ending_later.where(F.to_date("started_at") <= F.lit(last))

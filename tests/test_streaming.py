@@ -1,5 +1,6 @@
 """Streams give the same tables whatever the order of arrival, and survive a crash."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ from fxlake.streaming.loads import DateReplacer, OverdueRequests, PayloadValidat
 from fxlake.streaming.payments import PaymentTotals
 from fxlake.streaming.quotes import CleanQuotes, FeedSessions, HourlyBars, LatestQuotes, RateAlerts
 from fxlake.streaming.runner import drain, replay
-from tests.support import assert_rows, assert_same_table, at, march, run_sql, table
+from tests.support import assert_rows, assert_same_table, at, files_in, march, run_sql, table
 
 
 def die_after(step):
@@ -35,7 +36,7 @@ def check(spark, folder, awkward_data, monkeypatch):
     checkpoint's record of that is lost.
     """
 
-    def run(job, statement, *names):
+    def run(job, statement, *names, writes=("_overwrite", "replace_partition")):
         tables = [read_table(spark, awkward_data, name) for name in names]
 
         def lot(number):
@@ -43,7 +44,7 @@ def check(spark, folder, awkward_data, monkeypatch):
 
         replay(job, folder, *lot(0))
         with monkeypatch.context() as patch, pytest.raises(Exception, match="the job died"):
-            for write in ("_overwrite", "replace_partition"):
+            for write in writes:
                 patch.setattr(PartitionedTable, write, die_after(getattr(PartitionedTable, write)))
             replay(job, folder, *lot(1))
         inboxes = [(folder / f"inbox-{number}").path for number in range(len(tables))]
@@ -61,7 +62,7 @@ def check(spark, folder, awkward_data, monkeypatch):
     ("job", "statement"),
     [
         pytest.param(CleanQuotes, streams.QUOTES_SENT_ONCE_SQL, id="clean"),
-        pytest.param(LatestQuotes, streams.LATEST_QUOTES_SQL, id="latest"),
+        pytest.param(partial(LatestQuotes, compact_after=1), streams.LATEST_QUOTES_SQL, id="latest"),
         pytest.param(HourlyBars, streams.HOURLY_BARS_SQL, id="bars"),
         pytest.param(RateAlerts, streams.RATE_JUMPS_SQL, id="alerts"),
         pytest.param(FeedSessions, streams.FEED_SESSIONS_SQL, id="sessions"),
@@ -71,6 +72,10 @@ def test_quote_streams(check, folder, job, statement):
     check(job(folder / "table"), statement, "raw_quotes")
 
 
+def test_latest_quotes_survive_a_crash_after_an_append(check, folder):
+    check(LatestQuotes(folder / "table"), streams.LATEST_QUOTES_SQL, "raw_quotes", writes=["append"])
+
+
 def test_payloads_are_landed_and_counted_once(check, folder, awkward_data):
     job = PayloadValidator(Lake(folder / "lake"))
     check(job, streams.FEED_QUOTES_SQL, "feed_responses")
@@ -119,3 +124,30 @@ def test_a_late_arrival_joins_two_sessions_across_midnight(folder):
     assert job.read().count() == 2
     replay(job, folder, [quotes((at(2, 0, 10), 1))])
     assert_rows(job.read(), [("s", at(1, 23, 40), at(2, 0, 40), 3)])
+
+
+def rewritten_by(job, folder, *deliveries):
+    """The partitions in which one more batch replaces files."""
+    before = files_in((folder / "table").path)
+    replay(job, folder, *([rows] for rows in deliveries))
+    gone = before.items() - files_in((folder / "table").path).items()
+    return {file.parent.name for file, _ in gone if file.suffix == ".parquet"}
+
+
+@pytest.mark.parametrize(
+    ("job", "days"), [(LatestQuotes, []), (RateAlerts, [3, 5]), (FeedSessions, [3])]
+)
+def test_a_late_quote_leaves_the_rest_of_a_long_history_alone(folder, job, days):
+    job = job(folder / "table")
+    replay(job, folder, [quotes(*((at(day, 9), day) for day in range(1, 42, 2)))])
+    touched = rewritten_by(job, folder, quotes((at(3, 9, 10), 7)))
+    assert touched == {f"day={march(day)}" for day in days}
+
+
+def test_a_late_answer_leaves_other_days_requests_alone(folder):
+    job = OverdueRequests(folder / "table")
+    requests = table(schemas.REQUEST, [(day, march(day), "s", at(day)) for day in range(1, 22)])
+    answer = table(schemas.RESPONSE, [(3, march(3), "s", at(30), 200, None)])
+    replay(job, folder, [requests], [answer.limit(0)])
+    assert rewritten_by(job, folder, requests.limit(0), answer) == {f"day={march(3)}"}
+    assert_rows(job.read().select("state"), [("late",)] + [("unanswered",)] * 20)
