@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -42,6 +43,12 @@ class Folder:
         if not store.mkdirs(path):
             raise OSError(f"cannot create {self.path}")
 
+    def write(self, name: str, content: bytes) -> None:
+        """Store a small file in the folder."""
+        store, path = (self / name)._located()
+        with closing(store.create(path)) as stream:
+            stream.write(content)
+
     def names(self, prefix: str = "") -> Iterator[str]:
         """The names directly inside the folder that have this prefix; none if it is absent."""
         store, path = self._located()

@@ -7,10 +7,13 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
+from io import BytesIO
 from itertools import islice
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from fxlake.sources.folders import Folder, OwnFolder
@@ -39,6 +42,11 @@ class PartitionedTable:
     def ensure(self) -> None:
         """Create the table, empty, if it is absent. An existing one is left alone."""
         self.folder.create()
+        if self.file_format == "parquet" and not any(self.folder.names()):
+            # This summary file tells any reader the columns while there are no rows.
+            summary = BytesIO()
+            pq.write_metadata(to_arrow_schema(self._fields), summary)
+            self.folder.write("_common_metadata", summary.getvalue())
 
     def partitions(self) -> set[Partition]:
         """The partitions that have a folder, emptied ones included."""

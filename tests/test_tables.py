@@ -27,6 +27,9 @@ def test_an_absent_or_new_table_is_empty(folder):
     stored.ensure()
     assert stored.read().isEmpty()
     assert stored.read().dtypes == [("value", "int"), ("day", "date")]
+    assert folder.spark.read.parquet(folder.path).dtypes == stored.read().dtypes
+    stored.append(table(SCHEMA, ROWS))
+    assert_rows(folder.spark.read.parquet(folder.path), ROWS)
 
 
 def test_reading_some_partitions_lists_no_others(filled):
