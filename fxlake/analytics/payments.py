@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxlake.operators.as_of import as_of_day, as_of_instant, values_by_day
 from fxlake.operators.cleaning import valid_quotes
 from fxlake.operators.grouping import lookup
 from fxlake.operators.series import daily_rates, usable_rates
-from fxlake.schemas import PAIR
+from fxlake.schemas import DAILY_KEY, PAIR
+from fxlake.workspace import materialize
+
+_HOLDING = ("account_id", *PAIR)
 
 
 def with_booking_day(payments: DataFrame) -> DataFrame:
@@ -97,13 +100,16 @@ def convert_intraday(
     return _priced(matched, "quoted_at").select("payment_id", "quoted_at", "rate", "base_amount")
 
 
+def _foreign(payments: DataFrame) -> DataFrame:
+    """The booked payments of some amount in another currency than that of their books."""
+    return payments.dropna(subset=["booked_at", "amount"]).where(F.col("currency") != F.col("base"))
+
+
 def month_end_balances(payments: DataFrame) -> DataFrame:
     """Each foreign-currency holding's exact balance at every month end since its first payment."""
-    holding = ("account_id", *PAIR)
-    used = payments.dropna(subset=["booked_at", "amount"]).where(F.col("currency") != F.col("base"))
-    used = used.withColumn("month", F.trunc("booked_at", "month"))
-    flows = used.distinct().groupBy(*holding, "month").agg(F.sum("amount").alias("flow"))
-    months = Window.partitionBy(*holding).orderBy("month")
+    used = _foreign(payments).withColumn("month", F.trunc("booked_at", "month"))
+    flows = used.distinct().groupBy(*_HOLDING, "month").agg(F.sum("amount").alias("flow"))
+    months = Window.partitionBy(*_HOLDING).orderBy("month")
     changes = flows.select(
         "*",
         F.sum("flow").over(months).alias("balance"),
@@ -111,8 +117,8 @@ def month_end_balances(payments: DataFrame) -> DataFrame:
     )
     changes = changes.withColumn("until", F.coalesce("until", used.agg(F.max("month")).scalar()))
     every_month = F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH")))
-    balances = changes.select(*holding, every_month.alias("month"), "balance")
-    return balances.select(*holding, F.last_day("month").alias("month_end"), "balance")
+    balances = changes.select(*_HOLDING, every_month.alias("month"), "balance")
+    return balances.select(*_HOLDING, F.last_day("month").alias("month_end"), "balance")
 
 
 def revalue_balances(payments: DataFrame, stored: DataFrame) -> DataFrame:
@@ -120,3 +126,68 @@ def revalue_balances(payments: DataFrame, stored: DataFrame) -> DataFrame:
     balances = month_end_balances(payments).withColumnRenamed("month_end", "date")
     valued = as_of_day(balances, daily_rates(stored), PAIR).withColumnRenamed("date", "month_end")
     return valued.withColumn("base_value", F.col("balance") / F.col("rate"))
+
+
+def exchange_gains(payments: DataFrame, stored: DataFrame) -> DataFrame:
+    """Split each holding's monthly change in book value into its payments and its exchange gain.
+
+    An amount without a rate leaves all values that depend on it null, but zero is always worth 0.
+    The gain is summed from each amount's own change in value, so one rate throughout gives exactly
+    0, and large balances leave no rounding error behind.
+    """
+    amount, closes = F.col("amount"), F.col("closes")
+    days = with_booking_day(_foreign(payments).distinct()).groupBy(*_HOLDING, "date")
+    paid = days.agg(F.sum(amount).alias("amount"), F.bool_or(amount != 0).alias("needs_rate"))
+    held = month_end_balances(payments).select("*", F.col("balance") != 0, F.lit(True))
+    amounts = materialize(paid.withColumn("closes", F.lit(False)).union(held))
+
+    def total(terms: Column, counted: Column) -> Column:
+        known = F.bool_and(~counted | terms.isNotNull())
+        return F.when(known, F.sum(F.when(counted, terms).otherwise(0.0)))
+
+    def worth(rate: Column) -> Column:
+        return F.when(F.col("needs_rate"), amount / rate).otherwise(0.0)
+
+    # Each amount is revalued at the next closing after it: a balance at that of the next month.
+    later = Window.partitionBy(*_HOLDING).orderBy(F.desc("date"), F.desc("closes"))
+    next_closing = F.last(F.when(closes, F.col("rate")), ignorenulls=True)
+    next_rate = next_closing.over(later.rowsBetween(Window.unboundedPreceding, -1))
+    valued = as_of_day(amounts, daily_rates(stored), PAIR).withColumn("value", worth(F.col("rate")))
+    valued = valued.withColumn("gain", worth(next_rate) - F.col("value"))
+    months = valued.groupBy(*_HOLDING, F.last_day("date").alias("month_end")).agg(
+        *(total(F.col(name), ~closes).alias(f"payments_{name}") for name in ("value", "gain")),
+        *(total(F.col(name), closes).alias(f"closing_{name}") for name in ("value", "gain")),
+    )
+    in_order = Window.partitionBy(*_HOLDING).orderBy("month_end")
+    opening_value, opening_gain = (
+        F.lag(f"closing_{name}", 1, 0.0).over(in_order) for name in ("value", "gain")
+    )
+    return months.select(
+        *_HOLDING,
+        "month_end",
+        opening_value.alias("opening_value"),
+        "payments_value",
+        (opening_gain + F.col("payments_gain")).alias("exchange_gain"),
+        "closing_value",
+    )
+
+
+def restate_payments(payments: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The payments whose rate differs between two states of the warehouse, with an ``adjustment``.
+
+    The rates are compared per pair and booking day, so only affected payments are carried on.
+    """
+
+    def worth(rate: str) -> Column:
+        return F.coalesce(F.col("amount") / F.col(rate), F.lit(0.0))
+
+    used = with_booking_day(_foreign(payments))
+    days = materialize(used.select(*DAILY_KEY).distinct())
+    before, after = (
+        values_by_day(days, daily_rates(table), PAIR).withColumnRenamed("rate", name)
+        for table, name in ((old, "old_rate"), (new, "new_rate"))
+    )
+    changed = before.join(after, list(DAILY_KEY)).where("old_rate IS DISTINCT FROM new_rate")
+    adjustment = (worth("new_rate") - worth("old_rate")).alias("adjustment")
+    affected = lookup(used, changed, DAILY_KEY, "inner").distinct()
+    return affected.select("payment_id", "account_id", "base", "old_rate", "new_rate", adjustment)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fxlake.analytics import payments, rates
+from fxlake.operators.loading import replace_dates, winning_quotes
 from fxlake.queries import sql
 from fxlake.schemas import RESERVE_CURRENCY
 from fxlake.sources.datasets import read_table
@@ -175,3 +176,47 @@ balances AS (
 SELECT b.*, rate, balance / rate AS base_value
 FROM balances b
 ASOF LEFT JOIN daily d ON d.base = b.base AND d.currency = b.currency AND month_end >= d.date"""
+
+
+def exchange_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each holding's monthly change in book value, split into payments and exchange gain."""
+    stored = read_table(spark, data_dir, "stored_rates")
+    return payments.exchange_gains(read_table(spark, data_dir, "payments"), stored)
+
+
+EXCHANGE_GAINS_SQL = f"""
+WITH {sql.CONVERTED},
+months AS (
+    SELECT *, if(balance = 0, 0, base_value) AS closing_value,
+           lag(if(balance = 0, 0, base_value), 1, 0) OVER holding AS opening_value,
+           lag(balance, 1, 0) OVER holding AS opening
+    FROM ({REVALUED_BALANCES_SQL})
+    WINDOW holding AS (PARTITION BY account_id, base, currency ORDER BY month_end)),
+paid AS (SELECT *, last_day(booked_at::DATE) AS month_end FROM converted WHERE amount <> 0)
+SELECT account_id, base, currency, month_end, opening_value,
+       if(count(p.rate) = count(amount), coalesce(sum(amount / p.rate), 0), NULL) AS payments_value,
+       if(opening = 0, 0, opening / m.rate - opening_value) + 0 * payments_value
+           + coalesce(sum(amount / m.rate - amount / p.rate), 0) AS exchange_gain,
+       closing_value
+FROM months m LEFT JOIN paid p USING (account_id, base, currency, month_end)
+GROUP BY account_id, base, currency, month_end, opening, opening_value, closing_value, m.rate"""
+
+
+def restate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments whose converted amount changes when the typed runs are loaded."""
+    stored = read_table(spark, data_dir, "stored_rates")
+    loaded = replace_dates(stored, winning_quotes(read_table(spark, data_dir, "batch_quotes")))
+    return payments.restate_payments(read_table(spark, data_dir, "payments"), stored, loaded)
+
+
+PAYMENT_ADJUSTMENTS_SQL = f"""
+WITH {sql.CONVERTED}, {sql.batch_of("batch_quotes")},
+new AS (
+    SELECT date, base, currency, max(rate)::DOUBLE AS rate FROM ({sql.loaded("stored_rates")})
+    WHERE isfinite(rate) AND rate > 0 GROUP BY ALL)
+SELECT payment_id, account_id, p.base, p.rate AS old_rate, n.rate AS new_rate,
+       coalesce(amount / new_rate, 0) - coalesce(amount / old_rate, 0) AS adjustment
+FROM converted p
+ASOF LEFT JOIN new n ON n.base = p.base AND n.currency = p.currency AND booked_at::DATE >= n.date
+WHERE booked_at IS NOT NULL AND amount IS NOT NULL AND p.currency <> p.base
+  AND old_rate IS DISTINCT FROM new_rate"""
