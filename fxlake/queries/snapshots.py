@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlake.analytics import feeds
 from fxlake.operators import payloads
-from fxlake.plans import ingest, validate
+from fxlake.plans import ingest, trace, validate
 from fxlake.queries import sql
 from fxlake.schemas import FEED_RUN
 from fxlake.sources.datasets import read_table
@@ -60,29 +62,23 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.parse_payloads(landed.drop("fetched_at"))
 
 
-def _with_listed_rates(snapshots: DataFrame) -> DataFrame:
-    """Spell the map of rates as ``code=text`` entries in code order, so that rows compare."""
-    entries = F.sort_array(F.map_entries("rates"))
-    listed = F.transform(entries, lambda entry: F.concat_ws("=", entry.key, entry.value))
-    return snapshots.withColumn("rates", F.nullif(F.array_join(listed, "|"), F.lit("")))
-
-
 def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed payload as a snapshot: its date, base and rates."""
-    return _with_listed_rates(_snapshots(spark, data_dir))
+    return _snapshots(spark, data_dir)
 
 
 SNAPSHOTS_SQL = f"""
 WITH {sql.PAYLOADS}, {sql.entries_of("payloads")}
 SELECT request_id, run_date, source, date, base,
-       (SELECT nullif(string_agg(concat_ws('=', currency, rate), '|' ORDER BY currency), '')
-        FROM entries e WHERE e.request_id = p.request_id) AS rates
+       CASE WHEN json_type(p.rates) = 'OBJECT' THEN map_from_entries(coalesce(
+           (SELECT list((currency, rate)) FROM entries e WHERE e.request_id = p.request_id), []))
+       END AS rates
 FROM payloads p"""
 
 
 def usable_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed snapshots that quote at least one currency."""
-    return _with_listed_rates(payloads.usable_snapshots(_snapshots(spark, data_dir)))
+    return payloads.usable_snapshots(_snapshots(spark, data_dir))
 
 
 USABLE_SNAPSHOTS_SQL = f"{SNAPSHOTS_SQL} WHERE usable"
@@ -100,12 +96,12 @@ SELECT request_id, run_date, source, date, base, currency, rate FROM entries"""
 
 def rates_to_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots that have a struct field per currency, with those fields as entries."""
-    return _with_listed_rates(payloads.rates_to_map(read_table(spark, data_dir, "wide_snapshots")))
+    return payloads.rates_to_map(read_table(spark, data_dir, "wide_snapshots"))
 
 
 WIDE_SNAPSHOTS_AS_MAPS_SQL = """
 SELECT run_date, source, date, base,
-       (SELECT string_agg(concat_ws('=', key, value ->> '$'), '|' ORDER BY key)
+       (SELECT map_from_entries(list((key, value ->> '$')))
         FROM json_each(to_json(w.rates))) AS rates
 FROM wide_snapshots w"""
 
@@ -146,6 +142,30 @@ SELECT run_date, {sql.stripped("date")} AS date, {sql.stripped("base")} AS base,
 FROM entries"""
 
 
+def trace_raw_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land and export all payloads, and tell for each entry whether it reaches the warehouse."""
+    lake = Lake(scratch_folder(spark, "trace"))
+    ingest.land(read_table(spark, data_dir, "feed_responses"), lake.raw)
+    return trace.trace_entries(lake, date.min, date.max)
+
+
+ENTRY_FATES_SQL = f"""
+WITH {sql.PAYLOADS}, {sql.entries_of("payloads")},
+dated AS (
+    SELECT *, TRY_CAST(date AS TIMESTAMPTZ)::DATE AS quote_day,
+           (TRY_CAST(rate AS DOUBLE) > 0) IS TRUE AS kept,
+           bool_or(kept AND quote_day IS NULL) OVER (PARTITION BY run_date) AS refused
+    FROM entries),
+judged AS (
+    SELECT *, max(run_date) FILTER (kept AND NOT refused) OVER (PARTITION BY quote_day) AS winner
+    FROM dated)
+SELECT run_date, source, request_id, currency, rate, quote_day,
+       CASE WHEN NOT kept THEN 'dropped' WHEN refused THEN 'refused'
+            WHEN winner > run_date THEN 'superseded' ELSE 'loaded' END AS fate,
+       CASE WHEN fate = 'superseded' THEN winner END AS superseded_by
+FROM judged"""
+
+
 def revalidate_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate each feed's first attempt of a day, apply its reruns, and report what stands."""
     responses = read_table(spark, data_dir, "feed_responses")

@@ -89,11 +89,20 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def _with_maps_as_text(rows: pa.Table) -> pa.Table:
+    for place, field in enumerate(rows.schema):
+        if pa.types.is_map(field.type):
+            texts = [json.dumps(entries and sorted(entries)) for entries in rows[place].to_pylist()]
+            rows = rows.set_column(place, field.name, pa.array(texts, pa.string()))
+    return rows
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Assert equal columns, types and rows in any order. Only doubles get a tolerance."""
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
+    actual, expected = _with_maps_as_text(actual), _with_maps_as_text(expected)
     doubles = [field.name for field in actual.schema if field.type == pa.float64()]
     names = [name for name in actual.column_names if name not in doubles] + doubles
     order = [(name, "ascending") for name in names]
