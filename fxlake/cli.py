@@ -12,8 +12,8 @@ from pyspark.sql import SparkSession
 
 from fxlake import schemas
 from fxlake.functions.dates import within
-from fxlake.plans import ingest, maintenance, publish, runs
-from fxlake.plans.load import RunReport
+from fxlake.plans import ingest, maintenance, publish, runs, trace, validate
+from fxlake.plans.load import RunReport, load_published
 from fxlake.queries import find_queries
 from fxlake.session import build_session, object_store_settings
 from fxlake.sources.database import DatabaseWarehouse
@@ -65,7 +65,10 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> list[RunReport]:
-    """Load run dates of the validated zone into the targets."""
+    """Load run dates of the validated zone, or their published files, into the targets."""
+    if args.published:
+        folder = Folder(spark, args.published)
+        return load_published(folder, _targets(spark, args), args.first, args.last)
     lake = _lake(spark, args)
     run_dates = run_dates_between(lake.validated, args.first, args.last)
     return runs.load_validated(run_dates, lake, _targets(spark, args))
@@ -73,8 +76,18 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> list[RunReport]:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish run dates of the validated zone as one CSV file each."""
-    quotes = read_run_dates(_lake(spark, args).validated, args.first, args.last)
-    publish.publish_daily_csv(quotes, Folder(spark, args.out))
+    zone = _lake(spark, args).validated
+    run_dates = run_dates_between(zone, args.first, args.last)
+    publish.publish_zone(zone.folder, Folder(spark, args.out), run_dates)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export run dates of the raw zone as CSV, with every entry as it was sent."""
+    lake = _lake(spark, args)
+    if args.fates:
+        trace.trace_entries(lake, args.first, args.last).write.parquet(args.fates)
+    else:
+        validate.export_unfiltered(read_run_dates(lake.raw, args.first, args.last), lake.unfiltered)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> list[RunReport]:
@@ -179,7 +192,10 @@ def _parser() -> argparse.ArgumentParser:
     add("daily-run", _daily_run, lake, feeds, targets)
     add("fetch", _fetch, lake, feeds)
     add("validate", _validate, lake, dates)
-    add("load", _load, lake, dates, targets)
+    export = add("export", _export, lake, dates)
+    export.add_argument("--fates", help="a new folder for a table of what became of each entry")
+    load = add("load", _load, lake, dates, targets)
+    load.add_argument("--published", help="the folder that the publish command wrote")
     add("publish", _publish, lake, dates).add_argument("--out", required=True)
     backfill = add("backfill", _backfill, lake, dates, targets)
     backfill.add_argument("--resume", action="store_true", help="keep progress; skip finished runs")

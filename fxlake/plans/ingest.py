@@ -44,8 +44,13 @@ def land(responses: DataFrame, raw: PartitionedTable) -> None:
 
     A feed with nothing newer among the responses keeps the payload that it has.
     """
+    land_payloads(accepted_payloads(responses), raw)
+
+
+def land_payloads(payloads: DataFrame, raw: PartitionedTable) -> None:
+    """Like :func:`land`, for responses that are known to be accepted."""
     raw.ensure()
-    raw.merge(accepted_payloads(responses), lambda old, new: latest_per_feed(old.unionByName(new)))
+    raw.merge(payloads, lambda old, new: latest_per_feed(old.unionByName(new)))
 
 
 def land_as_files(responses: DataFrame, folder: Folder) -> None:

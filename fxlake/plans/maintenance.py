@@ -25,7 +25,7 @@ def merge_corrections(
     rewritten. Returns the merged rows with their ``action``: ``updated`` or ``inserted``.
     """
     unkeyed = F.col("date").isNull() | F.col("base").isNull() | F.col("currency").isNull()
-    quarantine.replace(quotes.where(unkeyed))
+    quarantine.replace(quotes.where(unkeyed), also=quarantine.partitions_shared_with(quotes))
 
     table = warehouse.table
     table.recover()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+import re
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,37 +11,69 @@ from pyspark.sql import functions as F
 
 from fxlake import schemas
 from fxlake.operators.series import daily_rates
-from fxlake.sources.csv_files import DIALECT, HEADER, csv_zone
+from fxlake.sources.csv_files import HEADER, csv_zone, quotes_by_record, read_lines
 from fxlake.sources.documents import concatenate_parts
 from fxlake.sources.folders import Folder
 from fxlake.sources.tables import PartitionedTable
 from fxlake.workspace import local_rows, scratch_folder
 
+_DAILY_FILE = r"rates_(\d{4}-\d\d-\d\d)\.csv"
+
 
 def daily_file_name(run_date: date) -> str:
     return f"rates_{run_date.isoformat()}.csv"
 
 
-def publish_daily_csv(quotes: DataFrame, folder: Folder) -> None:
-    """Publish each run date's quotes as one complete file, replacing only those dates' files.
+def publish_zone(zone: Folder, folder: Folder, run_dates: Collection[date]) -> None:
+    """Join the CSV files of each of a zone's run dates into one, replacing only those dates' files.
+
+    Lines are copied byte for byte, so damage stays visible to the load. A run date without any
+    gets a file with only the header.
+    """
+    names = [(daily_file_name(day), f"run_date={day}") for day in run_dates]
+    files = local_rows(folder.spark, names, "name string, subfolder string")
+    concatenate_parts(files, zone, folder, HEADER)
+
+
+def publish_daily_csv(quotes: DataFrame, folder: Folder, run_dates: Collection[date] = ()) -> None:
+    """Publish one file for each of the quotes' run dates and of ``run_dates``.
 
-    All tasks share in rendering a large run date. Its parts are then joined byte for byte.
+    All tasks share in rendering a large run date.
     """
     with scratch_folder(folder.spark, "csv-parts") as scratch:
-        parts = replace(csv_zone(scratch), options={**DIALECT, "header": "false"})
+        parts = csv_zone(scratch)
         parts.append(quotes)
-        names = [(daily_file_name(day), f"run_date={day}") for day in parts.partitions()]
-        files = local_rows(folder.spark, names, "name string, subfolder string")
-        concatenate_parts(files, scratch, folder, HEADER)
+        publish_zone(scratch, folder, {*parts.partitions(), *run_dates})
+
+
+def publish_csv_contents(files: DataFrame, folder: Folder) -> None:
+    """Publish each run's ``(run_date, content)`` CSV files as one, with their lines unchanged."""
+    lines = F.posexplode(F.split("content", r"\r?\n|\r\z")).alias("nth", "line")
+    data = files.select("run_date", lines).where("nth > 0 AND line <> ''")
+    with scratch_folder(folder.spark, "csv-parts") as scratch:
+        parts = PartitionedTable(scratch, "run_date date, line string", "run_date", (), "text")
+        parts.append(data)
+        publish_zone(scratch, folder, parts.partitions_of(files))
+
+
+def published_run_dates(folder: Folder, first: date, last: date) -> list[date]:
+    """The run dates of an inclusive range that have a file in the folder, which must exist."""
+    if not folder.exists():
+        raise FileNotFoundError(f"nothing is published at {folder.path}")
+    names = filter(None, (re.fullmatch(_DAILY_FILE, name) for name in folder.names()))
+    return sorted(day for name in names if first <= (day := date.fromisoformat(name[1])) <= last)
+
+
+def published_lines(folder: Folder, run_dates: Collection[date]) -> DataFrame:
+    """The lines of some run dates' published files."""
+    run_date = F.regexp_extract("_metadata.file_name", _DAILY_FILE, 1).cast("date")
+    return read_lines(folder, [daily_file_name(day) for day in run_dates], run_date)
 
 
 def read_daily_csv(folder: Folder, first: date = date.min, last: date = date.max) -> DataFrame:
     """The published quotes of a range of run dates, with their ``file_name``."""
-    lowest, highest = daily_file_name(first), daily_file_name(last)
-    paths = [(folder / name).path for name in folder.names() if lowest <= name <= highest]
-    files = folder.spark.read.schema(schemas.TYPED_QUOTE).options(**DIALECT).csv(paths)
-    run_date = F.regexp_extract("_metadata.file_name", r"\d{4}-\d\d-\d\d", 0).cast("date")
-    return files.select(run_date.alias("run_date"), "*", "_metadata.file_name")
+    lines = published_lines(folder, published_run_dates(folder, first, last))
+    return quotes_by_record(lines).drop("bad_line").withColumnRenamed("file", "file_name")
 
 
 def daily_csv_manifest(folder: Folder) -> DataFrame:

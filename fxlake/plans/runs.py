@@ -9,9 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxlake.plans.ingest import fetch, land
-from fxlake.plans.load import RunReport, load_runs
+from fxlake.plans.ingest import fetch, land, land_payloads
+from fxlake.plans.load import RunReport, load_csv
 from fxlake.plans.validate import SnapshotCount, validate
+from fxlake.sources.csv_files import zone_lines
 from fxlake.sources.lake import Lake
 from fxlake.sources.providers import Provider
 from fxlake.sources.tables import PartitionedTable
@@ -28,7 +29,7 @@ def fetch_and_land(run_date: date, requests: DataFrame, provider: Provider, lake
     for outcome, count in staged.groupBy("outcome").count().collect():
         level = logging.INFO if outcome == "saved" else logging.WARNING
         log.log(level, "run %s: %d requests ended as %s", run_date, count, outcome)
-    land(staged.drop("outcome", "error"), lake.raw)
+    land_payloads(staged.where("outcome = 'saved'").drop("status", "outcome", "error"), lake.raw)
 
 
 def validate_landed(run_dates: Collection[date], lake: Lake) -> list[SnapshotCount]:
@@ -43,9 +44,7 @@ def load_validated(
     loaded: Collection[RunReport] = (),
 ) -> list[RunReport]:
     """Load some run dates of the validated zone into each target in turn."""
-    runs = load_runs(lake.validated.read(run_dates), targets, loaded)
-    reports = {run.run_date: run for run in runs}
-    return [reports.get(day, RunReport(day)) for day in sorted(run_dates)]
+    return load_csv(zone_lines(lake.validated.folder, run_dates), targets, run_dates, loaded)
 
 
 def daily_run(

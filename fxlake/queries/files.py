@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fxlake.plans import publish
 from fxlake.queries import sql
-from fxlake.sources.csv_files import read_quote_lines
+from fxlake.sources.csv_files import quotes_by_line, zone_lines
 from fxlake.sources.datasets import read_table
 from fxlake.sources.documents import write_documents
 from fxlake.sources.folders import Folder
@@ -69,7 +69,7 @@ def stored_rate_files(spark: SparkSession, data_dir: str) -> Folder:
 
 def scan_validated_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the CSV files: typed if it is sound, or else kept as text."""
-    return read_quote_lines(stored_rate_files(spark, data_dir))
+    return quotes_by_line(zone_lines(stored_rate_files(spark, data_dir))).drop("file")
 
 
 CSV_LINES_SQL = f"WITH {sql.CSV_LINES} SELECT * FROM csv_lines"

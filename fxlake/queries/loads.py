@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 from datetime import date
 from functools import partial, reduce
 
@@ -10,17 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlake.operators import loading
-from fxlake.plans import load, runs
+from fxlake.plans import load, publish, runs
+from fxlake.plans.withdraw import RevocableWarehouse
 from fxlake.queries import sql
 from fxlake.queries.files import stored_rate_files
 from fxlake.session import in_parallel
+from fxlake.sources.csv_files import zone_lines
 from fxlake.sources.database import DatabaseWarehouse
 from fxlake.sources.datasets import read_table
+from fxlake.sources.folders import Folder
 from fxlake.sources.lake import Lake
 from fxlake.sources.providers import RecordedProvider
 from fxlake.sources.warehouse import ParquetWarehouse
 from fxlake.workspace import scratch_folder
 
+BAD_RUNS = (date(2024, 3, 15), date(2024, 3, 21), date(2024, 3, 28))
+
 
 def warehouse_copy(spark: SparkSession, data_dir: str, table: str) -> ParquetWarehouse:
     """A new warehouse table that starts with the rows of one of the data set's."""
@@ -132,16 +138,22 @@ LOADED_TABLE_SQL = f"WITH {sql.batch_of('batch_quotes')} {sql.loaded('stored_rat
 
 
 def replace_dates_in_database(
-    spark: SparkSession, data_dir: str, url: str | None = None, table: str = "rates"
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    table: str = "rates",
+    rejects: str | None = None,
 ) -> DataFrame:
-    """Fill a database table with the stored rows, then load the typed runs all or nothing.
+    """Load the typed runs into a database, all or nothing. A new table gets the stored rows first.
 
     Without a ``url`` the database lives in the session's own process, which needs local mode.
     """
     url = url or f"jdbc:derby:memory:fxlake{uuid.uuid4().hex};create=true"
-    warehouse = DatabaseWarehouse(spark, url, table, rejects=scratch_folder(spark, "rejects"))
-    warehouse.ensure()
-    warehouse.append(read_table(spark, data_dir, "stored_rates"))
+    folder = Folder(spark, rejects) if rejects else scratch_folder(spark, "rejects")
+    warehouse = DatabaseWarehouse(spark, url, table, folder)
+    if not warehouse.exists():
+        warehouse.ensure()
+        warehouse.append(read_table(spark, data_dir, "stored_rates"))
     load.load_runs(read_table(spark, data_dir, "batch_quotes"), {"database": warehouse})
     return warehouse.read()
 
@@ -152,7 +164,7 @@ LOADED_DATABASE_SQL = f"SELECT * FROM ({LOADED_TABLE_SQL}) WHERE isfinite(rate)
 def load_validated_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV files into the warehouse table, refusing runs that have a bad line."""
     warehouse = warehouse_copy(spark, data_dir, "stored_rates")
-    load.load_csv_files(stored_rate_files(spark, data_dir), {"primary": warehouse})
+    load.load_csv(zone_lines(stored_rate_files(spark, data_dir)), {"primary": warehouse})
     return warehouse.read()
 
 
@@ -161,6 +173,45 @@ TABLE_LOADED_FROM_CSV_SQL = (
 )
 
 
+def load_published_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each run's CSV files as one, and load those into the warehouse and a new mirror."""
+    published = scratch_folder(spark, "published")
+    publish.publish_csv_contents(read_table(spark, data_dir, "rate_files"), published)
+    targets = {
+        "primary": warehouse_copy(spark, data_dir, "stored_rates"),
+        "mirror": ParquetWarehouse(scratch_folder(spark, "mirror")),
+    }
+    load.load_published(published, targets)
+    return _read_targets(targets)
+
+
+TABLES_LOADED_FROM_PUBLISHED_FILES_SQL = f"""
+WITH {sql.CSV_LINES}, {sql.batch_of("csv_lines")}
+SELECT 'primary' AS target, * FROM ({sql.loaded("stored_rates")})
+UNION ALL
+SELECT 'mirror', * EXCLUDE run_date FROM batch"""
+
+
+def withdraw_runs(
+    spark: SparkSession, data_dir: str, run_dates: Collection[date] = BAD_RUNS
+) -> DataFrame:
+    """Load all typed runs, then take some of them out again as if they had never come."""
+    warehouse = RevocableWarehouse(scratch_folder(spark, "revocable"))
+    stored = read_table(spark, data_dir, "stored_rates")
+    warehouse.table.append(stored.withColumn("run_date", F.lit(None)))
+    warehouse.load(read_table(spark, data_dir, "batch_quotes"))
+    warehouse.withdraw(run_dates)
+    return warehouse.table.read()
+
+
+TABLE_WITHOUT_BAD_RUNS_SQL = f"""
+WITH good AS (FROM batch_quotes WHERE run_date NOT IN {tuple(map(str, BAD_RUNS))}),
+{sql.batch_of("good")}
+SELECT *, NULL::DATE AS run_date FROM stored_rates ANTI JOIN batch USING (date)
+UNION ALL
+SELECT * FROM batch"""
+
+
 def mirror_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the typed runs into the primary table and then into its mirror."""
     targets = _both_targets(spark, data_dir)

@@ -1,28 +1,43 @@
-"""The CSV dialect in which quotes are handed on, and readers for it."""
+"""The CSV dialect in which quotes are handed on, and strict readers for it.
+
+The readers take files as lines of text, so that many tasks share a large file and no damaged
+line can affect its neighbours.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection, Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxlake import schemas
 from fxlake.functions.text import to_instant, to_number
+from fxlake.operators.grouping import lookup
 from fxlake.sources.folders import Folder
 from fxlake.sources.tables import PartitionedTable
+from fxlake.workspace import materialize, no_rows
 
 COLUMNS = ("date", "base", "currency", "rate")
 HEADER = ",".join(COLUMNS)
 
 _QUOTING = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-# The parser's default buffer takes longer to allocate than a small file takes to read.
-_FILES = {**_QUOTING, "header": "true", "multiLine": "true", "inputBufferSize": "16384"}
-
 # Loses nothing but the difference between empty text and null.
-DIALECT = {**_FILES, "lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+DIALECT = {
+    **_QUOTING,
+    "header": "true",
+    "multiLine": "true",
+    "lineSep": "\n",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    # The parser's default buffer takes longer to allocate than a small file takes to read.
+    "inputBufferSize": "16384",
+}
 
-# Reads each line after the header whole: U+FFFF is not a character, so no line holds it.
-_WHOLE_LINES = {**_FILES, "sep": "\uffff", "quote": "", "escape": ""}
+# Quote marks that stay open for more lines than this are damage, not a code with line breaks.
+_LONGEST_RECORD = 1000
+_FILE = ("run_date", "file")
 
 
 def csv_zone(folder: Folder, columns: str = schemas.TYPED_QUOTE) -> PartitionedTable:
@@ -31,22 +46,36 @@ def csv_zone(folder: Folder, columns: str = schemas.TYPED_QUOTE) -> PartitionedT
     return PartitionedTable(folder, schema, "run_date", file_format="csv", options=DIALECT)
 
 
-def read_quote_lines(folder: Folder) -> DataFrame:
-    """Read validated CSV files of unknown quality, one row per non-empty line after a header.
+def read_lines(folder: Folder, names: Sequence[str], run_date: Column) -> DataFrame:
+    """Each ``line`` of some of a folder's files or subfolders, with its ``file`` and ``split``."""
+    if not names:
+        return no_rows(folder.spark, "run_date date, file string, split bigint, line string")
+    reader = folder.spark.read.option("basePath", folder.path)
+    return reader.text([(folder / name).path for name in names], lineSep="\n").select(
+        run_date.alias("run_date"),
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line"),
+    )
 
-    A line is malformed unless it has four fields whose date and rate are readable or empty.
-    It then keeps its text in ``bad_line`` and has nulls in the four typed columns.
-    """
-    reader = folder.spark.read.schema(f"`{HEADER}` string, run_date date").options(**_WHOLE_LINES)
-    # The reader goes by a file's first line end, so the other kind is still in its records.
-    line = F.explode(F.split(HEADER, r"\r?\n|\r\z"))
-    lines = reader.csv(folder.path).select("run_date", line.alias("line"))
+
+def zone_lines(folder: Folder, run_dates: Collection[date] | None = None) -> DataFrame:
+    """The lines of all files of a zone, or of some of its run dates."""
+    held = csv_zone(folder).partitions() if run_dates is None else run_dates
+    names = [name for day in held if any((folder / (name := f"run_date={day}")).names())]
+    return read_lines(folder, names, F.col("run_date").cast("date"))
+
+
+def _typed(lines: DataFrame) -> DataFrame:
+    """Type each non-empty line, or keep it as ``bad_line``, which is also what a header is."""
+    line = F.col("line")
+    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     fields = F.from_csv(
-        "line",
+        line,
         f"{schemas.TEXT_QUOTE}, misshapen string",
         {**_QUOTING, "columnNameOfCorruptRecord": "misshapen"},
     )
-    split = lines.where(F.col("line") != "").select("*", F.inline(F.array(fields)))
+    split = lines.withColumn("line", bare).where(line != "").select("*", F.inline(F.array(fields)))
     typed = split.withColumns({"at": to_instant(F.col("date")), "value": to_number(F.col("rate"))})
     sound = (
         F.col("misshapen").isNull()
@@ -59,5 +88,61 @@ def read_quote_lines(folder: Folder) -> DataFrame:
         F.when(sound, F.col("base")).alias("base"),
         F.when(sound, F.col("currency")).alias("currency"),
         F.when(sound, F.col("value")).alias("rate"),
-        F.when(~sound, F.col("line")).alias("bad_line"),
+        F.when(~sound, line).alias("bad_line"),
+        "file",
     )
+
+
+def quotes_by_line(lines: DataFrame) -> DataFrame:
+    """One row for each non-empty line of ``read_lines``, other than one header per file.
+
+    A line is malformed unless it has four fields whose date and rate are readable or empty.
+    It then keeps its text in ``bad_line`` and has nulls in the four typed columns.
+    """
+    is_header = F.col("line").isin(HEADER, f"{HEADER}\r")
+    headers = lines.where(is_header).groupBy(*_FILE).count()
+    surplus = F.explode(F.array_repeat(F.lit(HEADER), F.col("count").cast("int") - 1))
+    repeated = headers.select(*_FILE, surplus.alias("bad_line"))
+    return _typed(lines.where(~is_header)).unionByName(repeated, allowMissingColumns=True)
+
+
+def quotes_by_record(lines: DataFrame, scratch: Folder | None = None) -> DataFrame:
+    """Like :func:`quotes_by_line`, except that a field in quote marks may hold line breaks.
+
+    The lines are parsed once, into ``scratch``. Only runs in which that leaves a quote mark open
+    or finds a second header are read again.
+    """
+    bad, rows = F.col("bad_line"), materialize(_typed(lines), scratch)
+    files = rows.where(bad.isNotNull()).groupBy(*_FILE)
+    files = files.agg((F.bool_or(_turns(bad)) | (F.count_if(bad == HEADER) > 1)).alias("irregular"))
+    irregular = [day for (day,) in files.where("irregular").select("run_date").distinct().collect()]
+    rows = rows.where(~bad.eqNullSafe(HEADER))
+    if not irregular:
+        return rows
+    again = F.col("run_date").isin(irregular)
+    return rows.where(~again).union(quotes_by_line(_rejoined(lines.where(again))))
+
+
+def _turns(line: Column) -> Column:
+    """True for a line that opens a quoted field or closes one that was open."""
+    return F.regexp_count(line, F.lit('"')) % 2 == 1
+
+
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """Join the lines between quote marks. Only one count per split meets its file's others."""
+    marks = {"nth": F.monotonically_increasing_id(), "turns": _turns(F.col("line"))}
+    lines = lines.withColumns(marks)
+    in_file = Window.partitionBy(*_FILE).orderBy("split")
+    splits = lines.groupBy(*_FILE, "split").agg(F.count_if("turns").alias("own"))
+    splits = splits.withColumn("earlier", F.sum("own").over(in_file) - F.col("own"))
+    in_split = Window.partitionBy(*_FILE, "split").orderBy("nth")
+    so_far = F.col("earlier") + F.count_if("turns").over(in_split)
+    record = F.when(F.col("turns") | (so_far % 2 == 1), F.ceil(so_far / 2))
+    numbered = materialize(lines.join(splits, [*_FILE, "split"]).withColumn("record", record))
+
+    sizes = numbered.dropna(subset="record").groupBy(*_FILE, "record").count()
+    numbered = lookup(numbered, sizes.where(F.col("count") <= _LONGEST_RECORD), [*_FILE, "record"])
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "nth", "line"))).line, "\n")
+    joined = numbered.dropna(subset="count").groupBy(*_FILE, "record").agg(text)
+    whole = numbered.where(F.col("count").isNull()).select(*_FILE, "line")
+    return whole.union(joined.drop("record"))

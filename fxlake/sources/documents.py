@@ -6,7 +6,6 @@ A file appears only when it is complete, and a repeated task writes the same fil
 
 from __future__ import annotations
 
-import shutil
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -62,10 +61,22 @@ def read_documents(folder: Folder) -> DataFrame:
     )
 
 
+def _copy_lines(part: pa.NativeFile, stream: pa.NativeFile, header: bytes) -> None:
+    last = part.read(_COPY_BUFFER_BYTES)
+    first_line, _, rest = last.partition(b"\n")
+    last = rest if first_line.removesuffix(b"\r") == header else last
+    stream.write(last)
+    while chunk := part.read(_COPY_BUFFER_BYTES):
+        stream.write(last := chunk)
+    if last and not last.endswith(b"\n"):
+        stream.write(b"\n")
+
+
 def concatenate_parts(files: DataFrame, parts: Folder, folder: Folder, header: str) -> None:
     """For each ``(name, subfolder)`` row, join the subfolder's part files into one named file.
 
-    A single file has a single writer, so that writer is left with nothing but copying bytes.
+    The file gets the header once, whether or not the parts have it. A single file has a single
+    writer, so that writer is left with nothing but copying bytes.
     """
     source, target = TaskFolder.created(parts), TaskFolder.created(folder)
 
@@ -74,6 +85,6 @@ def concatenate_parts(files: DataFrame, parts: Folder, folder: Folder, header: s
             stream.write(f"{header}\n".encode())
             for path in source.data_files(subfolder):
                 with source.store.open_input_stream(path) as part:
-                    shutil.copyfileobj(part, stream, _COPY_BUFFER_BYTES)
+                    _copy_lines(part, stream, header.encode())
 
     _for_each_row(files.select("name", "subfolder"), concatenate)

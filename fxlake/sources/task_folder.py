@@ -65,5 +65,6 @@ class TaskFolder:
 
     def data_files(self, name: str) -> list[str]:
         """The paths of a subfolder's files, without hidden ones and markers."""
-        entries = self.store.get_file_info(fs.FileSelector(posixpath.join(self.root, name)))
+        subfolder = fs.FileSelector(posixpath.join(self.root, name), allow_not_found=True)
+        entries = self.store.get_file_info(subfolder)
         return sorted(entry.path for entry in entries if not entry.base_name.startswith((".", "_")))

@@ -3,7 +3,9 @@ from pathlib import Path
 import pytest
 
 from fxlake import cli, schemas
+from fxlake.plans.ingest import land
 from fxlake.sources.warehouse import ParquetWarehouse
+from fxlake.streaming.quotes import LatestQuotes
 from tests.support import assert_rows, at, data_set, march, table
 from tests.test_runs import BODIES, FINAL_TABLE
 
@@ -34,6 +36,46 @@ def test_an_archive_is_backfilled_and_reloaded(lake, tmp_path):
     assert_rows(ParquetWarehouse(lake.root / "some").read(), FINAL_TABLE[1:])
 
 
+def test_a_range_of_published_files_is_loaded_and_an_emptied_run_is_a_header(lake, tmp_path, capsys):
+    rows = [(march(day), at(day), "A", "B,\n", float(day)) for day in (11, 12, 14, 15)]
+    root, out = f"--root={lake.root.path}", tmp_path / "out"
+    for quotes, emptied in ((rows, []), ([], [march(14)])):
+        lake.validated.replace(table(schemas.BATCH_QUOTE, quotes), emptied)
+        assert cli.main(["publish", root, f"--out={out}"]) == 0
+    assert (out / "rates_2024-03-14.csv").read_text() == "date,base,currency,rate\n"
+
+    target = f"--target=a={lake.root.path}/rates"
+    assert cli.main(["load", root, f"--published={out}", "--first=2024-03-12", target]) == 0
+    outcomes = [line.split()[1] for line in capsys.readouterr().out.splitlines()]
+    assert outcomes == ["loaded:", "missing:", "empty:", "loaded:"]
+    loaded = [(march(day), "A", "B,\n", day) for day in (12, 15)]
+    assert_rows(ParquetWarehouse(lake.root / "rates").read(), loaded)
+
+
+# Lines that are damaged on purpose.
+@pytest.mark.parametrize("damaged", ["A,B,abc", "A,C,3,25", "A,D"])
+def test_a_damaged_line_refuses_its_run_in_the_zone_and_once_published(lake, tmp_path, damaged):
+    warehouse, run = ParquetWarehouse(lake.root / "rates"), lake.validated.folder / "run_date=2024-03-14"
+    warehouse.append(table(schemas.WAREHOUSE_ROW, FINAL_TABLE))
+    run.write("a.csv", f"date,base,currency,rate\n2024-03-14,{damaged}".encode())
+    run.write("b.csv", b"date,base,currency,rate\r\n2024-03-14,A,E,1\r\n")
+    root, target = f"--root={lake.root.path}", f"--target=a={lake.root.path}/rates"
+    assert cli.main(["load", root, target]) == cli.REFUSED
+    assert cli.main(["publish", root, f"--out={tmp_path}/out"]) == 0
+    assert cli.main(["load", root, f"--published={tmp_path}/out", target]) == cli.REFUSED
+    assert_rows(warehouse.read(), FINAL_TABLE)
+
+
+def test_chosen_run_dates_are_exported_and_judged_against_all_others(spark, lake, tmp_path):
+    land(table(schemas.RESPONSE, [(d, march(d), "a", at(d), 200, BODIES[d]) for d in BODIES]), lake.raw)
+    root, fates = f"--root={lake.root.path}", f"{tmp_path}/fates"
+    assert cli.main(["export", root, "--first=2024-03-14"]) == 0
+    assert cli.main(["export", root, "--last=2024-03-11", f"--fates={fates}"]) == 0
+    assert_rows(lake.unfiltered.read().select("rate"), [("1",), ("2",), ("5",), ("na",)])
+    found = spark.read.parquet(fates).select("fate", "superseded_by")
+    assert_rows(found, [("superseded", march(12))] * 2)
+
+
 def test_a_mistyped_root_is_an_error_rather_than_an_empty_run(folder):
     with pytest.raises(FileNotFoundError, match="no zone"):
         cli.main(["validate", f"--root={folder.path}"])
@@ -61,5 +103,5 @@ def test_a_live_table_catches_up_on_each_call(spark, folder):
         quote = (march(12), "a", at(12, hour), str(at(12, hour)), "A", "B", str(hour))
         table(schemas.RAW_QUOTE, [quote]).write.mode("append").parquet(inbox)
         cli.main(["stream", "latest_quotes", f"--root={folder.path}", f"--inbox={inbox}"])
-        latest = spark.read.parquet(f"{folder.path}/live/latest_quotes/table")
+        latest = LatestQuotes(folder / "live/latest_quotes/table").read()
         assert_rows(latest.select("rate"), [(hour,)])

@@ -10,9 +10,10 @@ from fxlake import schemas
 from fxlake.plans import ingest, publish
 from fxlake.queries import sql
 from fxlake.queries.files import rebuild_snapshots
-from fxlake.sources.csv_files import read_quote_lines
+from fxlake.sources.csv_files import quotes_by_line, quotes_by_record, zone_lines
 from fxlake.sources.documents import read_documents, write_documents
 from fxlake.sources.lake import read_run_dates
+from fxlake.sources.task_folder import TaskFolder
 from tests.support import (
     INF,
     NAN,
@@ -73,7 +74,8 @@ def test_a_long_file_with_mixed_line_ends_is_read_whole(folder, header_end):
     ends = Random(1).choices(["\n", "\r\n", "\r\n\r\n"], k=len(lines))
     content = f"date,base,currency,rate{header_end}" + "".join(map(str.__add__, lines, ends))
     write_documents(table(DOCUMENT, [(march(12), "a.csv", content)]), folder)
-    assert_rows(read_quote_lines(folder).select("base", "rate"), [(code, 1.0) for code in codes])
+    found = quotes_by_line(zone_lines(folder)).select("base", "rate")
+    assert_rows(found, [(code, 1.0) for code in codes])
 
 
 def test_a_run_date_of_many_parts_is_published_as_one_file(spark, folder):
@@ -96,6 +98,32 @@ def test_publishing_again_replaces_only_that_run_date(folder):
     assert publish.read_daily_csv(folder, last=march(13)).count() == 1
 
 
+def test_one_large_published_file_is_read_by_many_tasks(spark, folder):
+    rows = [(march(12), None, *pair, 1.0) for pair in pairwise(random_codes('aÐ ,"\r\n')[:5000])]
+    publish.publish_daily_csv(table(schemas.BATCH_QUOTE, rows), folder)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        assert publish.published_lines(folder, [march(12)]).rdd.getNumPartitions() > 10
+        assert_rows(publish.read_daily_csv(folder).drop("file_name"), rows)
+
+
+def test_a_quote_mark_that_never_closes_does_not_gather_the_rest_of_its_file(folder):
+    # The first data line is damaged on purpose.
+    content = 'date,base,currency,rate\n,"A,B,1\n' + ",A,B,1\n" * 2000
+    write_documents(table(DOCUMENT, [(march(12), "a.csv", content)]), folder)
+    found = quotes_by_record(zone_lines(folder)).select("bad_line")
+    assert_rows(found, [(',"A,B,1',)] + [(None,)] * 2000)
+
+
+def test_a_failed_write_leaves_the_earlier_file_and_nothing_else(folder):
+    target = TaskFolder.created(folder)
+    with target.open_new("a.csv") as stream:
+        stream.write(b"whole")
+    with pytest.raises(OSError, match="lost"), target.open_new("a.csv") as stream:
+        stream.write(b"half")
+        raise OSError("the connection was lost")
+    assert [file.read_text() for file in files_in(folder.path)] == ["whole"]
+
+
 def test_a_bad_line_never_affects_its_neighbours(folder):
     # Lines that are damaged on purpose.
     bad = ['2024-03-12,"A,B,1', "2024-03-12,A,B", "2024-03-12,A,B,1,", "  ", "x,A,B,1", ",A,B,x"]
@@ -103,7 +131,7 @@ def test_a_bad_line_never_affects_its_neighbours(folder):
     write_documents(table(DOCUMENT, [(march(12), "a.csv", content)]), folder)
     expected = [(None, None, None, None, line) for line in bad]
     expected.append((at(12), " A", 'B,"C"', INF, None))
-    assert_rows(read_quote_lines(folder).drop("run_date"), expected)
+    assert_rows(quotes_by_line(zone_lines(folder)).drop("run_date", "file"), expected)
 
 
 def test_an_archive_of_dated_files_reads_as_responses(folder):

@@ -6,6 +6,8 @@ from fxlake import schemas
 from fxlake.operators.loading import replace_dates
 from fxlake.plans import maintenance
 from fxlake.plans.load import LoadError, RunReport, load_runs
+from fxlake.plans.withdraw import RevocableWarehouse
+from fxlake.queries.loads import replace_dates_in_database
 from fxlake.sources.database import DatabaseWarehouse
 from fxlake.sources.tables import PartitionedTable
 from fxlake.sources.warehouse import ParquetWarehouse
@@ -65,8 +67,17 @@ def test_a_failed_insert_rolls_the_delete_back(database):
     with database._connect() as connection:
         connection.execute('ALTER TABLE "fx"."daily ""rates""" ADD CHECK ("rate" <> 1.75)')
     with pytest.raises(Exception, match="check constraint"):
-        database.replace_dates(table(schemas.TYPED_QUOTE, BATCH))
+        database.replace_dates(table(schemas.TYPED_QUOTE, [*BATCH, (at(13), "A", "B", NAN)]))
     assert_rows(database.read(), STORED)
+    assert not database.rejects.exists()
+
+
+def test_loading_one_database_twice_gives_the_same_rows_and_rejects(spark, awkward_data, folder):
+    url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
+    rows = replace_dates_in_database(spark, awkward_data, url, rejects=folder.path).collect()
+    rejects = spark.read.parquet(folder.path).collect()
+    assert_rows(replace_dates_in_database(spark, awkward_data, url, rejects=folder.path), rows)
+    assert_rows(spark.read.parquet(folder.path), rejects)
 
 
 def test_rows_that_a_retried_task_staged_twice_load_once(database, monkeypatch):
@@ -134,6 +145,8 @@ def test_corrections_keep_the_other_pairs_of_their_day(parquet, folder):
         assert_rows(parquet.read(), [*STORED[:2], (march(12), "USD", "EUR", 2.0), STORED[3]])
     assert_rows(quarantine.read(), rows[1:])
     assert files_in(f"{folder.path}/rates/date={march(11)}") == other_day
+    maintenance.merge_corrections(table(schemas.BATCH_QUOTE, rows[:1]), parquet, quarantine)
+    assert quarantine.read().isEmpty()
 
 
 def test_a_repair_deletes_and_copies_days_and_a_second_does_nothing(warehouse):
@@ -153,3 +166,22 @@ def test_compacting_again_removes_nothing(spark, folder):
     compacted = spark.read.parquet((folder / "once").path).drop("month")
     assert_rows(compacted, rows)
     assert_rows(maintenance.compact(compacted, folder / "twice").select("removed"), [(0,), (0,)])
+
+
+def test_withdrawals_bring_back_what_the_runs_replaced(folder):
+    warehouse, originals = RevocableWarehouse(folder), [(*row, None) for row in STORED]
+    warehouse.table.append(table(warehouse.table.schema, originals))
+    held = [(21, 11), (21, 12), (22, 12), (23, 12), (23, 13)]
+    runs = table(schemas.BATCH_QUOTE, [(march(run), at(day), "A", "B", 1.0) for run, day in held])
+    warehouse.load(runs)
+
+    files = files_in(warehouse.table.folder.path)
+    warehouse.withdraw([march(22), march(30)])
+    assert files_in(warehouse.table.folder.path) == files
+    RevocableWarehouse(folder).withdraw([march(23)])
+    of_first_run = [(march(day), "A", "B", 1.0, march(21)) for day in (11, 12)]
+    assert_rows(warehouse.table.read(), [originals[1], *of_first_run])
+    warehouse.withdraw([march(21)])
+    assert_rows(warehouse.table.read(), originals)
+    warehouse.load(runs)
+    assert_rows(warehouse.table.read(), originals)
