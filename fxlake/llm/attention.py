@@ -24,10 +24,7 @@ _LARGEST_LOGIT = 80.0
 
 @dataclass(frozen=True)
 class Shape:
-    """The model's size. The commonest ``embedded`` tokens get own embeddings, others their class's.
-
-    The defaults train on more than a million tokens a second on one core.
-    """
+    """The model's size. Beyond the commonest ``embedded`` tokens, a class shares one embedding."""
 
     width: int = 16
     window: int = 16
@@ -61,8 +58,8 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
 
 
 def _layer_shapes(shape: Shape) -> list[tuple[int, ...]]:
-    width, inputs = shape.width, shape.embedded + shape.classes
-    return [(inputs, width), (width, width), (width, width), (shape.window,), (width, shape.classes)]
+    embedding, square = (shape.embedded + shape.classes, shape.width), (shape.width, shape.width)
+    return [embedding, square, square, (shape.window,), (shape.width, shape.classes)]
 
 
 @dataclass(frozen=True)

@@ -155,11 +155,12 @@ def judge_urls(
     """
     urls = pages.select("page_id", *host_and_path())
     hosts = _with_levels(urls.select("host").distinct(), long_suffixes)
-    for level in LEVELS:
-        known = reputation.where(F.col("level") == level)
-        belief = F.struct("bad_rate", "weight").alias(f"of_{level}")
-        hosts = lookup(hosts, known.select(F.col("name").alias(level), belief), [level])
-    belief = F.coalesce(*(f"of_{level}" for level in reversed(LEVELS)))
+    beliefs = reputation.select("level", "name", F.struct("bad_rate", "weight").alias("belief"))
+    belief = beliefs.where(F.col("level") == LEVELS[0]).select("belief").scalar()
+    for level in LEVELS[1:]:
+        known = beliefs.where(F.col("level") == level).drop("level").toDF(level, f"of_{level}")
+        hosts, belief = lookup(hosts, known, [level]), F.coalesce(f"of_{level}", belief)
+    hosts, belief = hosts.withColumn("belief", belief), F.col("belief")
     deviation = F.sqrt(belief.bad_rate * (1 - belief.bad_rate) / (belief.weight + 1))
     bound = F.greatest(belief.bad_rate - NormalDist().inv_cdf(confidence) * deviation, F.lit(0.0))
     hosts = hosts.select("host", belief.bad_rate.alias("bad_rate"), bound.alias("bad_rate_bound"))

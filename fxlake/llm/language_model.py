@@ -1,6 +1,6 @@
 """Scoring a corpus with a self-attention model, and with word counts, both learnt from it.
 
-Training is one epoch over every token of every training document. It goes in rounds of growing
+Training is one epoch over every token of every training document. It goes in phases of growing
 size: tasks train copies of the model on separate lanes of documents, and Spark averages them.
 """
 
@@ -31,7 +31,7 @@ from fxlake.llm.subwords import Subwords
 from fxlake.llm.word_index import WordIndex
 from fxlake.workspace import scratch_folder
 
-# The learning rate of each round. A round has twice the documents of the one before.
+# The learning rate of each phase. A phase has twice the documents of the one before.
 _RATES = (0.02, 0.012, 0.007, 0.004)
 _ENCODED = (
     "doc_id bigint, training boolean, n_words bigint, n_known bigint, log_counts double, "
@@ -72,8 +72,8 @@ def _encode(documents: DataFrame, held_out: Column, subwords: Subwords, steps: S
         encoded = index.join_back(words, combine, _ENCODED)
         encoded = encoded.withColumn("draw", F.xxhash64("doc_id", "ids"))
         share = F.pmod(F.xxhash64("draw"), 2 ** len(_RATES) - 1) + 1.5
-        nth_round = F.when(F.col("training"), F.floor(F.log2(share))).otherwise(-1)
-        encoded = steps.save(encoded.withColumn("round", nth_round.cast("int")), "round")
+        nth_phase = F.when(F.col("training"), F.floor(F.log2(share))).otherwise(-1)
+        encoded = steps.save(encoded.withColumn("phase", nth_phase.cast("int")), "phase")
     return _Corpus(encoded, words, subwords)
 
 
@@ -95,7 +95,7 @@ def _subword_counts(corpus: _Corpus) -> np.ndarray:
     return counts
 
 
-def _train_round(
+def _train_phase(
     model: AttentionModel, documents: DataFrame, lanes: int, rate: float, id_type: np.dtype
 ) -> AttentionModel:
     def train(lane: pa.RecordBatch) -> Iterator[list]:
@@ -114,14 +114,14 @@ def _train_round(
 
 def _train(corpus: _Corpus, shape: Shape, lane_tokens: int) -> tuple[AttentionModel, int]:
     """The trained model, and the number of training documents."""
-    sizes = corpus.documents.where("training").groupBy("round")
-    rounds = sorted(sizes.agg(F.sum("n_subwords"), F.count("*").alias("texts")).collect())
-    texts = sum(one.texts for one in rounds)
+    sizes = corpus.documents.where("training").groupBy("phase")
+    phases = sorted(sizes.agg(F.sum("n_subwords"), F.count("*").alias("texts")).collect())
+    texts = sum(one.texts for one in phases)
     starts_word = np.array([piece.startswith(b" ") for piece in corpus.subwords.pieces()])
     model = AttentionModel.untrained(np.append(_subword_counts(corpus), texts), starts_word, shape)
-    for nth, tokens, _ in rounds:
-        own, lanes = corpus.documents.where(F.col("round") == nth), math.ceil(tokens / lane_tokens)
-        model = _train_round(model, own, lanes, _RATES[nth], corpus.subwords.id_type)
+    for nth, tokens, _ in phases:
+        own, lanes = corpus.documents.where(F.col("phase") == nth), math.ceil(tokens / lane_tokens)
+        model = _train_phase(model, own, lanes, _RATES[nth], corpus.subwords.id_type)
     return model, texts
 
 
@@ -156,7 +156,7 @@ def score_documents(
                 yield [*batch.columns[:-1], scores]
 
         schema = _ENCODED.replace("ids binary", "score double")
-        scored = map_batches(corpus.documents.drop("draw", "round"), score, schema)
+        scored = map_batches(corpus.documents.drop("draw", "phase"), score, schema)
         n_tokens = F.col("n_words") + 1
         numerators = F.col("log_counts") + math.log10(ends + 1)
         return keep(

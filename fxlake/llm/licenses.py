@@ -126,12 +126,13 @@ def _read_texts(
         return F.array_distinct(F.filter(part, lambda word: word.isin(sorted(vocabulary))))
 
     split = documents.select("doc_id", plain_words(text_or_empty()).alias("words"))
+    n_halves = F.ceil(F.size(words) / stride).cast("int")
     return split.select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
         F.size(words).cast("bigint").alias("n_words"),
         _mentions(words, phrases).alias("mentions"),
-        F.transform(indices(F.ceil(F.size(words) / stride).cast("int")), half_block).alias("halves"),
+        F.transform(indices(n_halves), half_block).alias("halves"),
     )
 
 

@@ -7,6 +7,8 @@ and read back. A ``*_SQL`` constant states the result of the function below it i
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +66,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 NEAR_DUPLICATE_CLASSES_SQL = rf"""
 WITH RECURSIVE split AS (

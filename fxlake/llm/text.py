@@ -71,7 +71,8 @@ def _matched(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     suspects = _sifted(documents, keys, "left_semi").alias("own")
     own = {name: F.col(f"own.{name}") for name in keys.columns}
     own["text_hash"] = F.xxhash64("own.text")
-    return suspects.join(keys.alias("key"), [own[n].eqNullSafe(F.col(f"key.{n}")) for n in own], how)
+    agrees = [value.eqNullSafe(F.col(f"key.{name}")) for name, value in own.items()]
+    return suspects.join(keys.alias("key"), agrees, how)
 
 
 def with_texts(keys: DataFrame, documents: DataFrame) -> DataFrame:

@@ -99,7 +99,7 @@ def _find_directory(file: pa.NativeFile) -> tuple[int, int, int]:
 
 
 def _widened(numbers: list[int], extra: bytes) -> list[int]:
-    """Replace the numbers that overflowed with those of the ZIP64 field, which keeps their order."""
+    """Replace the numbers that overflowed with those of the ZIP64 field, in the same order."""
     at = 0
     while _SEE_ZIP64 in numbers and at + 4 <= len(extra):
         kind, size = struct.unpack_from("<HH", extra, at)

@@ -13,8 +13,8 @@ from fxlake.llm.subwords import Subwords
 from tests.llm.support import documents, library_ids, odd_rows, sample, tokenizer
 from tests.support import assert_rows, data_set, final_plan, session_settings, table
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000'.,!<|>-_aZ9éß×я中😀\u0301\u1c89", "'s", "'re", "  "]
-FRAGMENTS += ["<|endoftext|>", " the", "\n\n"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000'.,!<|>-_aZ9éß×я中😀\u0301\u1c89"]
+FRAGMENTS += ["'s", "'re", "  ", "<|endoftext|>", " the", "\n\n"]
 SUBWORDS = Subwords()
 
 
@@ -75,4 +75,5 @@ def test_digests_on_sample_data(spark):
         texts = ",".join(map(str, ids)), tokenizer().decode(ids, skip_special_tokens=False)
         return row["doc_id"], len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in texts)
 
-    assert_rows(queries.bpe_round_trip(spark, data_set("sf0.01")), map(digests, sample("documents")))
+    found = queries.bpe_round_trip(spark, data_set("sf0.01"))
+    assert_rows(found, map(digests, sample("documents")))

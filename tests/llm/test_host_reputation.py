@@ -7,7 +7,7 @@ import pytest
 from fxlake.llm import queries
 from fxlake.llm.host_reputation import Rule, judge_urls, label_junk_pages, learn_reputation
 from tests.llm.support import prose, sample, with_clashes
-from tests.support import assert_rows, data_set, table
+from tests.support import assert_rows, data_set, final_plan, table
 
 
 def pages(urls):
@@ -25,7 +25,7 @@ def rated(host, bad, good):
 def test_rules_and_odd_urls_without_any_reputation(spark):
     long_path = "/" + "p" * 100_000
     cases = {
-        "https://A.Example.NET/en/x?q=/de/#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
+        "http://A.Example.NET/en/x?/de/#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://example.net?x=/en/": ("example.net", "", None, "allow"),
@@ -102,3 +102,4 @@ def test_rules_on_sample_data(spark):
 
     found = queries.url_verdicts(spark, data_set("sf0.01")).drop("bad_rate", "bad_rate_bound")
     assert_rows(found, map(judged, sample("pages")))
+    assert not re.search("NestedLoop|Cartesian|Python", final_plan(found))

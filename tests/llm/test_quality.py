@@ -51,7 +51,8 @@ def test_base_counts_of_odd_rows(spark):
 
 def test_limits_follow_the_language_and_the_source(spark):
     def text(seed, suffix="", symbols=0):
-        return " ".join(word + suffix + "#" * (n < symbols) for n, word in enumerate(prose(seed, 100)))
+        words = enumerate(prose(seed, 100))
+        return " ".join(word + suffix + "#" * (n < symbols) for n, word in words)
 
     usual = [(n, text(n), "en", "news") for n in range(300)]
     usual += [(300 + n, text(n, "ungen"), None, "news") for n in range(40)]
@@ -72,7 +73,8 @@ def test_an_empty_table(spark):
 
 def test_verdicts_on_sample_data_agree_with_its_labels(spark):
     judged = queries.quality_verdicts(spark, data_set("sf0.01"))
-    assert_rows(judged.select(*BASE), [counted(r["doc_id"], r["text"]) for r in sample("documents")])
+    expected = [counted(row["doc_id"], row["text"]) for row in sample("documents")]
+    assert_rows(judged.select(*BASE), expected)
     kept = {row.doc_id: row.kept for row in judged.where("NOT base_failed").collect()}
     labels = {row["doc_id"]: bool(row["quality"]) for row in sample("labels")}
     assert np.mean([kept[n] == labels[n] for n in kept.keys() & labels.keys()]) > 0.99

@@ -63,7 +63,7 @@ def test_damage_is_reported():
 
 def test_odd_pages_come_back_with_their_revisits(folder):
     long, tricky = " ".join(prose(1, 300_000)), "é\r\n\r\nWARC/1.1\r\n\x00"
-    rows = [(1, "http://a/", "same"), (7, None, "same"), (None, "", "same"), (1, "http://a/", "same")]
+    rows = [(1, "x://a/", "same"), (7, None, "same"), (None, "", "same"), (1, "x://a/", "same")]
     rows += [(2, "x\r\nWARC-Type: y", None), (3, "http://é/ b", ""), (4, "u", long)]
     rows += [(5, "u", tricky)] * 2
     write_packages(pages(rows), folder, archive_bytes=1)
