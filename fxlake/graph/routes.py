@@ -7,7 +7,7 @@ from operator import add
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxlake.graph.contraction import NODE, Ways, contract
+from fxlake.graph.contraction import LINK, NODE, Ways, contract
 from fxlake.operators.grouping import lookup
 from fxlake.operators.series import daily_rates
 from fxlake.schemas import DAILY_KEY
@@ -42,13 +42,14 @@ def _distances(edges: DataFrame, start: str) -> DataFrame:
 
     In the core, only codes that have just come nearer make offers, so the passes are sure to end.
     """
-    links = edges.select(*DAILY_KEY, F.lit(1)).toDF(*NODE, "neighbour", "way")
+    links = edges.select(*DAILY_KEY, F.lit(1)).toDF(*LINK)
     graph, onward = contract(links, _LENGTHS, start), F.col("value") + F.col("way")
     origins = edges.select("date", F.lit(start), F.lit(0), F.lit(True)).distinct()
     state, codes = LoopState(), origins.toDF(*NODE, "value", "nearer")
     while not (frontier := codes.where("nearer")).isEmpty():
-        offers, held = lookup(graph.core, frontier, NODE, "inner"), F.lit(False)
-        both = codes.withColumn("nearer", held).union(offers.select("date", "neighbour", onward, "nearer"))
+        offers = lookup(graph.core, frontier, NODE, "inner")
+        held = codes.withColumn("nearer", F.lit(False))
+        both = held.union(offers.select("date", "neighbour", onward, "nearer"))
         best = both.groupBy(*NODE).agg(F.min(F.struct("value", "nearer")).alias("best"))
         codes = state.save(best.select(*NODE, "best.*"))
     return graph.expand(codes.drop("nearer"), F.min(onward))

@@ -68,9 +68,11 @@ def order_statistics(
     )
     in_cell = Window.partitionBy(*keys, "_cell")
     ascending = in_cell.orderBy(value)
-    distinct = values.groupBy(*values.columns).count()
-    distinct = distinct.withColumns(
-        {"_reached": F.sum("count").over(ascending), "_last": F.lead(value).over(ascending).isNull()}
+    distinct = (
+        values.groupBy(*values.columns)
+        .count()
+        .withColumn("_reached", F.sum("count").over(ascending))
+        .withColumn("_last", F.lead(value).over(ascending).isNull())
     )
     is_last, reached = F.col("_last"), F.col("_reached")
     histogram = Window.partitionBy(*keys, F.when(~is_last, F.col("_cell")))

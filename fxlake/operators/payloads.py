@@ -79,7 +79,8 @@ def _any_snapshot(body: Column) -> Column:
         head = (json_text.untagged(top[name]).alias(name) for name in ("date", "base"))
         return F.struct(*head, rates.alias("rates"))
 
-    return let(json_text.tagged_fields(json_text.quote_numbers(json_text.tag_strings(body))), snapshot)
+    tagged = json_text.quote_numbers(json_text.tag_strings(body))
+    return let(json_text.tagged_fields(tagged), snapshot)
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:

@@ -212,7 +212,7 @@ class FeedSessions:
             self.table.rewrite(changed, extend, change_id)
 
     def _sessions_near(self, bursts: DataFrame) -> DataFrame:
-        """Sessions that share a day with the bursts. File statistics skip those that start later."""
+        """The sessions that overlap the days from the first burst to the last."""
         self.table.recover()
         reach = F.min("started_at") - F.lit(self.silence), F.max("ended_at") + F.lit(self.silence)
         first, last = bursts.agg(*map(F.to_date, reach)).first()

@@ -36,7 +36,7 @@ def test_an_archive_is_backfilled_and_reloaded(lake, tmp_path):
     assert_rows(ParquetWarehouse(lake.root / "some").read(), FINAL_TABLE[1:])
 
 
-def test_a_range_of_published_files_is_loaded_and_an_emptied_run_is_a_header(lake, tmp_path, capsys):
+def test_published_files_are_loaded_and_an_emptied_run_is_a_header(lake, tmp_path, capsys):
     rows = [(march(day), at(day), "A", "B,\n", float(day)) for day in (11, 12, 14, 15)]
     root, out = f"--root={lake.root.path}", tmp_path / "out"
     for quotes, emptied in ((rows, []), ([], [march(14)])):
@@ -55,8 +55,9 @@ def test_a_range_of_published_files_is_loaded_and_an_emptied_run_is_a_header(lak
 # Lines that are damaged on purpose.
 @pytest.mark.parametrize("damaged", ["A,B,abc", "A,C,3,25", "A,D"])
 def test_a_damaged_line_refuses_its_run_in_the_zone_and_once_published(lake, tmp_path, damaged):
-    warehouse, run = ParquetWarehouse(lake.root / "rates"), lake.validated.folder / "run_date=2024-03-14"
+    warehouse = ParquetWarehouse(lake.root / "rates")
     warehouse.append(table(schemas.WAREHOUSE_ROW, FINAL_TABLE))
+    run = lake.validated.folder / "run_date=2024-03-14"
     run.write("a.csv", f"date,base,currency,rate\n2024-03-14,{damaged}".encode())
     run.write("b.csv", b"date,base,currency,rate\r\n2024-03-14,A,E,1\r\n")
     root, target = f"--root={lake.root.path}", f"--target=a={lake.root.path}/rates"
@@ -67,7 +68,8 @@ def test_a_damaged_line_refuses_its_run_in_the_zone_and_once_published(lake, tmp
 
 
 def test_chosen_run_dates_are_exported_and_judged_against_all_others(spark, lake, tmp_path):
-    land(table(schemas.RESPONSE, [(d, march(d), "a", at(d), 200, BODIES[d]) for d in BODIES]), lake.raw)
+    responses = [(day, march(day), "a", at(day), 200, body) for day, body in BODIES.items()]
+    land(table(schemas.RESPONSE, responses), lake.raw)
     root, fates = f"--root={lake.root.path}", f"{tmp_path}/fates"
     assert cli.main(["export", root, "--first=2024-03-14"]) == 0
     assert cli.main(["export", root, "--last=2024-03-11", f"--fates={fates}"]) == 0

@@ -81,7 +81,7 @@ def test_nested_values_are_their_json_text(spark):
 
 
 def test_empty_rates_differ_from_null_ones(spark):
-    bodies = [f'{{"rates": {rates}{more}}}' for more in ("", ', "x": []') for rates in ("{}", "null")]
+    bodies = [f'{{"rates": {own}{more}}}' for more in ("", ', "x": []') for own in ("{}", "null")]
     snapshots = payloads.parse_payloads(table("body string", [(body,) for body in bodies]))
     assert [row.rates for row in snapshots.collect()] == [{}, None, {}, None]
 

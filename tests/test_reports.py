@@ -28,12 +28,13 @@ def series(**pairs):
 
 def paid(*rows):
     """Rows of ``(id, time, currency, amount)`` on one account whose books are in A."""
-    return table(schemas.PAYMENT, [(n, 7, t, "A", code, Decimal(sum_)) for n, t, code, sum_ in rows])
+    return table(schemas.PAYMENT, [(n, 7, t, "A", code, Decimal(x)) for n, t, code, x in rows])
 
 
 def quoted(*rows):
     """Rows of ``(source, time, rate)`` for the pair AB."""
-    return table(schemas.RAW_QUOTE, [(march(1), s, t, str(t), "A", "B", str(r)) for s, t, r in rows])
+    quotes = [(march(1), source, t, str(t), "A", "B", str(rate)) for source, t, rate in rows]
+    return table(schemas.RAW_QUOTE, quotes)
 
 
 def answered(*rows):

@@ -1,6 +1,5 @@
 """Streams give the same tables whatever the order of arrival, and survive a crash."""
 
-from functools import partial
 from pathlib import Path
 
 import pytest
@@ -62,7 +61,6 @@ def check(spark, folder, awkward_data, monkeypatch):
     ("job", "statement"),
     [
         pytest.param(CleanQuotes, streams.QUOTES_SENT_ONCE_SQL, id="clean"),
-        pytest.param(partial(LatestQuotes, compact_after=1), streams.LATEST_QUOTES_SQL, id="latest"),
         pytest.param(HourlyBars, streams.HOURLY_BARS_SQL, id="bars"),
         pytest.param(RateAlerts, streams.RATE_JUMPS_SQL, id="alerts"),
         pytest.param(FeedSessions, streams.FEED_SESSIONS_SQL, id="sessions"),
@@ -72,8 +70,10 @@ def test_quote_streams(check, folder, job, statement):
     check(job(folder / "table"), statement, "raw_quotes")
 
 
-def test_latest_quotes_survive_a_crash_after_an_append(check, folder):
-    check(LatestQuotes(folder / "table"), streams.LATEST_QUOTES_SQL, "raw_quotes", writes=["append"])
+@pytest.mark.parametrize(("compact_after", "write"), [(100, "append"), (1, "_overwrite")])
+def test_latest_quotes_with_and_without_compaction(check, folder, compact_after, write):
+    job = LatestQuotes(folder / "table", compact_after)
+    check(job, streams.LATEST_QUOTES_SQL, "raw_quotes", writes=[write])
 
 
 def test_payloads_are_landed_and_counted_once(check, folder, awkward_data):
