@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fxlake.llm.batches import map_groups
 from fxlake.llm.shingles import merge_labels, overlaps, shingle_sets
 from fxlake.llm.steps import Steps
-from fxlake.llm.text import ROW_KEY, text_hash
+from fxlake.llm.text import ROW_KEY, with_texts
 from fxlake.operators.grouping import lookup
 
 # A set takes one place in a block for each so many of its shingles.
@@ -85,7 +85,8 @@ def _visits_at_home(placed: DataFrame) -> DataFrame:
 def _settled(placed: DataFrame, links: DataFrame) -> DataFrame:
     """Tell for each set whether its first meeting linked it with its home."""
     homes = links.toDF("meeting", "home", "home_root")
-    both = placed.join(links, ["meeting", "set_id"], "left").join(homes, ["meeting", "home"], "left")
+    own = placed.join(links, ["meeting", "set_id"], "left")
+    both = own.join(homes, ["meeting", "home"], "left")
     settled = F.coalesce(F.col("root") == F.col("home_root"), F.lit(False))
     return both.select(*placed.columns, settled.alias("settled"))
 
@@ -120,8 +121,7 @@ def confirmed_links(
     homes = members.groupBy("set_id").agg(F.max("hub").set_id.alias("home"))
     homes = homes.join(sets.select("set_id", "n_shingles", *ROW_KEY), "set_id")
     placed = steps.save(comparison.in_blocks(homes, ["home"], "meeting"))
-    texts = documents.select("doc_id", text_hash(), "text")
-    texts = lookup(texts, placed.select(*ROW_KEY, "set_id"), ROW_KEY, "inner")
+    texts = with_texts(placed.select(*ROW_KEY, "set_id"), documents)
     texts = steps.save(texts.select("set_id", "text").dropDuplicates(["set_id"]))
 
     at_home = steps.save(comparison.links(_visits_at_home(placed), texts))
