@@ -9,13 +9,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxlake.llm.batches import Batches, bundles, map_batches, packed, unpacked, whole_runs
+from fxlake.llm.batches import Batches, bundles, map_batches, packed, ranges, unpacked
 from fxlake.llm.steps import Steps
 from fxlake.llm.subwords import Subwords
 from fxlake.llm.text import text_or_empty
 from fxlake.llm.word_index import BLOCK_WORDS, WordIndex
 from fxlake.workspace import local_rows, temporary_folder
 
+_IDS_AT_ONCE = 1 << 18
+
 
 def split_words(text: Column, subwords: Subwords) -> Column:
     """Cut a text where its tokens are sure to end. The words, in a row, are the text again.
@@ -66,31 +68,49 @@ def encode(documents: DataFrame, subwords: Subwords, block_words: int = BLOCK_WO
 def decode(encoded: DataFrame, subwords: Subwords) -> DataFrame:
     """``(doc_id, ids, text)`` for every ``(doc_id, ids)`` row.
 
-    The pieces are as few as the vocabulary, so they are broadcast. That join leaves a row's ids
-    next to each other, and they are put together again without a shuffle. Special tokens are
-    spelled out, unknown ids add nothing, null ones come back as -1, and broken UTF-8 becomes
-    U+FFFD. A null or empty array gives an empty array and text.
+    Each partition asks for an id's piece once, in a row ahead of the first document that has it.
+    The pieces are as few as the vocabulary, so that join is a broadcast, which keeps the order.
+    Special tokens are spelled out, unknown ids add nothing, null ones come back as -1, and broken
+    UTF-8 becomes U+FFFD. A null or empty array gives an empty array and text.
     """
-
-    def first_positions(batch: pa.RecordBatch) -> np.ndarray:
-        positions = batch["position"].fill_null(0).to_numpy()
-        if ((positions != 0) & (np.diff(positions, prepend=-1) != 1)).any():
-            raise RuntimeError("the join with the pieces did not keep the order of the ids")
-        return np.flatnonzero(positions == 0)
+    size = subwords.size
+
+    def slots_of(ids: np.ndarray) -> np.ndarray:
+        """The ids, with ``size`` in place of all that lie outside the vocabulary."""
+        return np.minimum(ids.view(np.uint32), size)
+
+    def ask(batches: Batches) -> Iterator[list]:
+        asked = np.zeros(size + 1, bool)
+        for batch in batches:
+            ids = batch["ids"].values.fill_null(-1).to_numpy()
+            slots = slots_of(ids)
+            if len(new := np.unique(slots[~asked[slots]])):
+                asked[new] = True
+                yield [new, pa.nulls(len(new)), pa.nulls(len(new))]
+            rows = batch["doc_id"], packed(ids, batch["ids"].offsets.to_numpy())
+            yield [pa.nulls(len(batch)), *rows]
 
     def assemble(batches: Batches) -> Iterator[list]:
-        for batch, offsets in whole_runs(batches, first_positions):
-            data, starts = unpacked(batch["piece"].fill_null(b""))
-            ids, id_offsets = batch["id"].fill_null(-1), offsets
-            if batch["position"].null_count:
-                filled = batch["position"].is_valid().to_numpy(zero_copy_only=False)
-                ids = ids.filter(filled)
-                id_offsets = offsets - np.searchsorted(np.flatnonzero(~filled), offsets)
-            lists = pa.ListArray.from_arrays(id_offsets.astype(np.int32), ids)
-            yield [batch["doc_id"].take(offsets[:-1]), lists, packed(data, starts[offsets])]
+        known = np.full(size + 1, None)
+        pieces = pa.array(known, pa.binary())
+        for batch in batches:
+            if len(answers := batch.filter(batch["id"].is_valid())):
+                known[answers["id"].to_numpy()] = answers["piece"].fill_null(b"")
+                pieces = pa.array(known, pa.binary())
+            rows = batch.filter(batch["id"].is_null())
+            data, offsets = unpacked(rows["ids"])
+            for first, stop in ranges(offsets, 4 * _IDS_AT_ONCE):
+                ids = data[offsets[first] : offsets[stop]].view(np.int32)
+                spelled, own = pieces.take(slots_of(ids)), offsets[first : stop + 1] // 4
+                if spelled.null_count:
+                    raise RuntimeError("the join with the pieces changed the order of its rows")
+                text, starts = unpacked(spelled)
+                lists = pa.ListArray.from_arrays(own - own[0], ids)
+                yield [rows["doc_id"][first:stop], lists, packed(text, starts[own - own[0]])]
 
     pieces = local_rows(encoded.sparkSession, enumerate(subwords.pieces()), "id int, piece binary")
-    ids = F.posexplode_outer(F.col("ids").cast("array<int>")).alias("position", "id")
-    spelled = encoded.select("doc_id", ids).join(F.broadcast(pieces), "id", "left")
-    decoded = map_batches(spelled, assemble, "doc_id bigint, ids array<int>, text binary")
+    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids")
+    asking = map_batches(encoded.select("doc_id", ids), ask, "id int, doc_id bigint, ids binary")
+    answered = asking.join(F.broadcast(pieces), "id", "left")
+    decoded = map_batches(answered, assemble, "doc_id bigint, ids array<int>, text binary")
     return decoded.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
