@@ -62,7 +62,7 @@ def encode(documents: DataFrame, subwords: Subwords, block_words: int = BLOCK_WO
         index = WordIndex.build(split, lambda words: words, folder, steps, block_words=block_words)
         distinct = index.entries.select("word").distinct()
         table = steps.save(with_word_ids(distinct, subwords, F.col("word")))
-        return index.join_back(table, concatenate, "doc_id bigint, ids array<int>")
+        return index.join_back(table, concatenate, "doc_id bigint, ids array<int>", passes=2)
 
 
 def decode(encoded: DataFrame, subwords: Subwords) -> DataFrame:

@@ -10,11 +10,13 @@ from __future__ import annotations
 import secrets
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fxlake.llm.batches import Batches, bundles, map_batches, map_groups, offsets_of, ranges
 from fxlake.llm.steps import Steps, keep
@@ -129,11 +131,13 @@ class WordIndex:
         words: DataFrame,
         combine: Callable[[pa.RecordBatch, pa.RecordBatch, np.ndarray], Sequence],
         schema: str,
+        passes: int = 1,
     ) -> DataFrame:
         """Give each position the columns of its ``word`` in a table of all distinct words.
 
         ``combine`` makes the result's columns from some indexed rows, the values at all their
-        positions in order, and the offsets at which each row's positions begin.
+        positions in order, and the offsets at which each row's positions begin. The join takes the
+        words in ``passes`` parts, and holds the shuffle files of only one at a time.
         """
         blocks = self.blocks
 
@@ -149,5 +153,7 @@ class WordIndex:
                         values = by_slot.take(slots[own[0] : own[-1]])
                         yield combine(rows[first:stop], values, own - own[0])
 
-        answered = keep(self.entries.drop("count").join(words, "word").drop("word"))
-        return map_groups(answered, ["block"], place, schema)
+        joined = self.entries.drop("count").join(words, "word")
+        part = F.pmod(F.xxhash64("word"), passes)
+        answered = [keep(joined.where(part == nth).drop("word")) for nth in range(passes)]
+        return map_groups(reduce(DataFrame.union, answered), ["block"], place, schema)
