@@ -40,7 +40,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, its BPE ``ids`` and the ``text`` that they decode to."""
     configure(spark)
     subwords = Subwords()
-    return bpe.decode(bpe.encode(docs, subwords), subwords)
+    # Writing the ids in between spares each task a third Python process.
+    return bpe.decode(keep(bpe.encode(docs, subwords)), subwords)
 
 
 STAGES = [
