@@ -1,7 +1,7 @@
 """A forecast of each pair's next daily rate, as an expected value for checking new quotes.
 
 One linear model of the next log return serves all pairs, so it also covers new ones. Its inputs
-are the pair's own earlier returns: recent ones for momentum, averages for drift, and the size of
+are the pair's own earlier returns: the last for momentum, their average for drift, and the size of
 a spike that the next rate is likely to undo.
 """
 
@@ -19,10 +19,11 @@ from fxlake.operators.series import daily_returns, pair_history
 from fxlake.schemas import DAILY_KEY
 from fxlake.workspace import materialize
 
-FEATURES = ("spike", "last_move", "move_before", "recent_drift", "lifetime_drift")
+# These, and what counts as a jump, were chosen on the last month before any backtested day.
+FEATURES = ("spike", "last_move", "lifetime_drift")
 
 # A return is a jump if it is beyond this size and this many times the pair's usual move.
-_MIN_JUMP = 0.5
+_MIN_JUMP = 0.25
 _JUMP_MOVES = 8
 # Errors are weighed like absolute errors between these sizes. Larger ones are not learnt from.
 _SMALL_ERROR, _LARGE_ERROR = 0.002, 0.1
@@ -51,8 +52,6 @@ def forecast_features(stored: DataFrame) -> DataFrame:
     features = {
         "spike": F.when(last_jump * jump_before >= 0, last_jump),
         "last_move": F.lag(pace, 1).over(history) * F.sqrt("days"),
-        "move_before": F.lag(pace, 2).over(history),
-        "recent_drift": F.sum("move").over(recent) / 10,
         "lifetime_drift": lifetime_pace * F.col("days"),
     }
     rows = split.withColumns(features).where(change.isNotNull()).fillna(0.0, list(FEATURES))
@@ -63,7 +62,7 @@ def forecast_features(stored: DataFrame) -> DataFrame:
 class RateForecaster:
     """A weight for each of ``FEATURES``. Untrained, it only expects spikes to be undone."""
 
-    weights: tuple[float, ...] = (-1.0, 0.0, 0.0, 0.0, 0.0)
+    weights: tuple[float, ...] = (-1.0, 0.0, 0.0)
 
     def fit(self, features: DataFrame, passes: int = 3) -> RateForecaster:
         """Minimise the absolute error by reweighted least squares, with one aggregate per pass."""
