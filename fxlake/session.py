@@ -52,7 +52,9 @@ def build_session(
     app_name: str = "fxlake", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a configured session. The master comes from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    # Recording where each column expression was written takes longer than planning it.
+    settings = {"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=settings)
     return configure(builder.getOrCreate())
 
 
