@@ -88,7 +88,8 @@ def write_shards(
             for name in dimensions
         ]
         curved = rows.withColumn("curve", on_curve(F.array(*cells)))
-        ordered, total = with_position(curved, ["curve", row.doc_id], steps)
+        curved = curved.withColumn("content", F.xxhash64(row.cast("string")))
+        ordered, total = with_position(curved, ["curve", row.doc_id, "content"], steps)
         runs_per_shard = total // (shards * run_rows) + 1
         placed = (
             ordered.withColumn("shard", F.expr(f"position * {shards} div {max(total, 1)}"))

@@ -21,8 +21,9 @@ _ROW_BITS = 33
 def sort_in_ranges(
     rows: DataFrame, order: Sequence[str | Column], tasks: int | None = None
 ) -> DataFrame:
-    """Sort rows across partitions. Even rows that tie in ``order`` spread over several."""
-    rows = rows.withColumn("_tie", F.monotonically_increasing_id())
+    """Sort rows across partitions. Only repeated rows may tie; they can spread over several."""
+    # Numbered in a fixed order, the rows of a task that runs again go to the same ranges again.
+    rows = rows.sortWithinPartitions(*order).withColumn("_tie", F.monotonically_increasing_id())
     ranged = rows.repartitionByRange(*([tasks] if tasks else []), *order, "_tie")
     return ranged.sortWithinPartitions(*order).drop("_tie")
 
