@@ -51,9 +51,11 @@ class RevocableWarehouse:
         loaded = sorted(self._run_days.partitions() & set(run_dates))
         for run_date in loaded:
             (self._withdrawn / run_date.isoformat()).create()
-        held = self.table.read(self._days_of(loaded)).where(F.col("run_date").isin(loaded))
-        if days := self.table.partitions_of(held):
-            self._refill(days)
+        brought = self._days_of(loaded)
+        held = self.table.read(brought).where(F.col("run_date").isin(loaded))
+        # A day without a folder was being replaced when an earlier call stopped.
+        if days := self.table.partitions_of(held) | (set(brought) - self.table.partitions()):
+            self._refill(sorted(days))
 
     def _days_of(self, run_dates: Collection[date]) -> list[date]:
         """Every day that some load of these runs has brought."""

@@ -7,6 +7,7 @@ import pytest
 from fxlake.operators.payloads import parse_payloads
 from fxlake.plans.validate import validated_quotes
 from fxlake.queries import cleaning, feeds, files, graph, maintenance, quality, rates, returns
+from fxlake.sources.csv_files import quotes_by_record, zone_lines
 from fxlake.sources.datasets import read_table
 from tests.support import data_set, final_plan, session_settings
 
@@ -58,6 +59,15 @@ def test_validation_parses_once_shuffles_once_and_stays_in_the_jvm(spark):
     assert "Python" not in plan
 
 
+def test_a_load_never_goes_back_to_the_csv_that_it_has_parsed(spark):
+    lines = zone_lines(files.stored_rate_files(spark, data_set("sf0.001")))
+    assert not re.search("from_csv|FileScan text", final_plan(quotes_by_record(lines)))
+
+
+def test_history_is_pruned_to_the_asked_pairs_before_it_is_sorted(spark):
+    assert "LeftSemi" in plan_of(spark, rates.convert_payments).partition("Window")[2]
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(spark, rates.pivot_rates_wide)

@@ -1,6 +1,9 @@
+from unittest.mock import Mock
+
 import pytest
 
 from fxlake import schemas
+from fxlake.operators import payloads
 from fxlake.plans import runs
 from fxlake.sources.lake import Lake
 from fxlake.sources.providers import RecordedProvider
@@ -32,6 +35,12 @@ def test_a_backfill_equals_its_days_run_in_order(folder, responses):
     assert_rows(replayed.read(), FINAL_TABLE)
 
 
+def test_fetched_bodies_are_checked_only_once(lake, responses, monkeypatch):
+    monkeypatch.setattr(payloads, "has_rates", Mock(wraps=payloads.has_rates))
+    runs.fetch_and_land(march(11), responses, RecordedProvider(responses), lake)
+    assert payloads.has_rates.call_count == lake.raw.read().count() == 1
+
+
 def test_a_day_without_answers_is_logged_and_changes_nothing(lake, responses, caplog):
     target, silent = ParquetWarehouse(lake.root / "rates"), RecordedProvider(responses.limit(0))
     assert runs.daily_run(march(11), responses, silent, lake, {"t": target}).outcome == "empty"
