@@ -8,6 +8,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# These can only be chosen before a session starts.
+START_SETTINGS = {
+    # Recording where each column expression was written takes several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every sort, aggregate and broadcast clears a whole page, of up to 64 MB by default.
+    "spark.buffer.pageSize": "2m",
+}
 PREFERRED_SETTINGS = {
     # Split a join's hot keys even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -52,9 +59,8 @@ def build_session(
     app_name: str = "fxlake", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a configured session. The master comes from ``spark-submit``."""
-    # Recording where each column expression was written takes longer than planning it.
-    settings = {"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
-    builder = SparkSession.builder.appName(app_name).config(map=settings)
+    builder = SparkSession.builder.appName(app_name).config(map=START_SETTINGS)
+    builder = builder.config(map=dict(settings or {}))
     return configure(builder.getOrCreate())
 
 

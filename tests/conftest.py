@@ -6,7 +6,7 @@ import time
 import pytest
 from pyspark.sql import SparkSession
 
-from fxlake.session import configure
+from fxlake.session import START_SETTINGS, configure
 from fxlake.sources.folders import Folder
 from fxlake.sources.lake import Lake
 
@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=START_SETTINGS)
         .getOrCreate()
     )
     session._jvm.System.setProperty("derby.stream.error.file", str(scratch / "derby.log"))
