@@ -36,9 +36,10 @@ def write_token_shards(
 ) -> TokenShards:
     """Encode ``(doc_id, text)`` rows into a new folder, each followed by ``end_id``.
 
-    Documents are in ascending ``doc_id`` order, null first, and repeated ids are ordered by text.
-    A null or empty text is its end id alone. A shard holds whole documents, about ``shard_bytes``
-    of text. The manifest is written last and lists only files of tasks that succeeded.
+    Documents are in ascending ``doc_id`` order, null first, and repeated ids go by the CRC-32 of
+    their text. A null or empty text is its end id alone. A shard holds whole documents, about
+    ``shard_bytes`` of text. The manifest is written last and lists only files of tasks that
+    succeeded.
     """
     if any(folder.names()):
         raise FileExistsError(f"{folder.path} is not empty")
@@ -66,7 +67,7 @@ def write_token_shards(
 
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    ordered = sort_in_ranges(texts, ["doc_id", "text"], task_count(spark))
+    ordered = sort_in_ranges(texts, ["doc_id", F.crc32("text")], task_count(spark))
     schema = "task int, nth int, name string, n_tokens bigint, n_documents bigint"
     with Steps(spark) as steps:
         written = steps.save(map_batches(ordered, write, schema))
