@@ -44,6 +44,7 @@ class _Layers(NamedTuple):
 
 class _Pass(NamedTuple):
     embedded: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     mixed: np.ndarray
@@ -57,6 +58,19 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return sums.reshape(*values.shape[:-1], 1)
 
 
+def _tiles(rows: np.ndarray) -> np.ndarray:
+    # Products of tall, thin matrices are about twice as fast a few hundred rows at a time.
+    return rows.reshape(-1, math.gcd(len(rows), 256), rows.shape[1])
+
+
+def _product(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return (_tiles(rows) @ np.ascontiguousarray(weights)).reshape(len(rows), -1)
+
+
+def _weight_gradient(inputs: np.ndarray, d_outputs: np.ndarray) -> np.ndarray:
+    return (_tiles(inputs).transpose(0, 2, 1) @ _tiles(d_outputs)).sum(axis=0)
+
+
 def _layer_shapes(shape: Shape) -> list[tuple[int, ...]]:
     embedding, square = (shape.embedded + shape.classes, shape.width), (shape.width, shape.width)
     return [embedding, square, square, (shape.window,), (shape.width, shape.classes)]
@@ -133,20 +147,21 @@ class AttentionModel:
         width, distances = self.shape.width, self._distances()[context:]
         embedded = layers.embedding.take(inputs, axis=0)
         current = embedded[:, context:].reshape(-1, width)
-        queries = (current @ layers.query_key).reshape(len(inputs), -1, width)
-        attention = queries @ embedded.transpose(0, 2, 1)
+        queries = _product(current, layers.query_key).reshape(len(inputs), -1, width)
+        keys = embedded.transpose(0, 2, 1).copy()
+        attention = queries @ keys
         np.exp(attention.clip(-30, 30, out=attention), out=attention)
         attention *= np.exp(layers.distance)[distances] * (distances >= 0)
         if opens is not None:
             attention[opens, :, :context] = 0
         attention *= 1 / _row_sums(attention)
         mixed = (attention @ embedded).reshape(-1, width)
-        hidden = mixed @ layers.value
+        hidden = _product(mixed, layers.value)
         hidden += current
         np.tanh(hidden, out=hidden)
         hidden[:, -1] = 1
-        odds = hidden @ layers.output
-        return _Pass(embedded, queries, attention, mixed, hidden, np.exp(odds, out=odds))
+        odds = _product(hidden, layers.output)
+        return _Pass(embedded, keys, queries, attention, mixed, hidden, np.exp(odds, out=odds))
 
     def gradient(self, before: np.ndarray, tokens: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the mean cross-entropy of some windows' counted tokens."""
@@ -154,26 +169,26 @@ class AttentionModel:
         # A trace of gradient everywhere keeps the optimiser's averages from becoming subnormal.
         gradient = np.full_like(self.weights, 1e-12)
         layers, into = self._layers(self.weights), self._layers(gradient)
-        embedded, queries, attention, mixed, hidden, odds = self._forward(layers, inputs)
+        embedded, keys, queries, attention, mixed, hidden, odds = self._forward(layers, inputs)
 
         totals = _row_sums(odds)
         odds.ravel()[self._cells(tokens)] -= totals.ravel()
         scale = counted.reshape(-1, 1) / (totals * int(counted.sum()))
-        into.output[:] += (hidden * scale).T @ odds
-        d_hidden = odds @ layers.output.T
+        into.output[:] += _weight_gradient(hidden * scale, odds)
+        d_hidden = _product(odds, layers.output.T)
         d_hidden *= scale
         d_hidden *= 1 - hidden * hidden
-        into.value[:] += mixed.T @ d_hidden
+        into.value[:] += _weight_gradient(mixed, d_hidden)
 
-        d_mixed = (d_hidden @ layers.value.T).reshape(embedded.shape)
-        d_scores = d_mixed @ embedded.transpose(0, 2, 1)
+        d_mixed = _product(d_hidden, layers.value.T).reshape(embedded.shape)
+        d_scores = d_mixed @ keys
         d_scores -= _row_sums(d_scores * attention)
         d_scores *= attention
         np.add.at(into.distance, self._distances().ravel(), d_scores.sum(axis=0).ravel())
         d_queries = (d_scores @ embedded).reshape(-1, width)
-        into.query_key[:] += embedded.reshape(-1, width).T @ d_queries
+        into.query_key[:] += _weight_gradient(embedded.reshape(-1, width), d_queries)
 
-        d_hidden += d_queries @ layers.query_key.T
+        d_hidden += _product(d_queries, layers.query_key.T)
         d_hidden += (attention.transpose(0, 2, 1) @ d_mixed).reshape(-1, width)
         d_hidden += (d_scores.transpose(0, 2, 1) @ queries).reshape(-1, width)
         cells = np.arange(into.embedding.size).reshape(-1, width).take(inputs, axis=0)
@@ -191,7 +206,10 @@ class AttentionModel:
         weights, limit = self.weights.copy(), _LARGEST_LOGIT / self.shape.width
         model = replace(self, weights=weights)
         mean, square = np.zeros_like(weights), np.zeros_like(weights)
-        for step, rows in enumerate(np.array_split(order, -(-tokens.size // _TOKENS_PER_STEP)), 1):
+        at_once = max(_TOKENS_PER_STEP // self.shape.window, 1)
+        # The rows that are left over join the last step rather than make a noisy one of their own.
+        cuts = range(at_once, len(order) - at_once + 1, at_once)
+        for step, rows in enumerate(np.split(order, cuts), 1):
             gradient = model.gradient(before[rows], tokens[rows], counted[rows])
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient * gradient - square)
@@ -213,7 +231,7 @@ class AttentionModel:
         windows = sliding_window_view(padded, self.shape.window)[::stride]
         opens, sums = np.zeros(len(tokens), bool), np.empty(len(tokens))
         opens[firsts] = True
-        at_once = max(_TOKENS_PER_STEP // self.shape.window, 1)
+        at_once = max(_TOKENS_PER_STEP // stride, 1)
         for first in range(0, len(tokens), at_once):
             rows = slice(first, first + at_once)
             inputs, own = self.input_of.take(windows[rows]), tokens[rows]
