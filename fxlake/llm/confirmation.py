@@ -2,9 +2,9 @@
 
 The same sets meet in many groups, so each gets a home: the best connected set that it meets. A
 home's sets are compared with each other and with it, a block at a time, which settles most groups
-with one trip per text. In the remaining groups, blocks are compared with each other, except those
-already linked with the group's hub. A crowd of copies therefore costs linear time, and only sets
-that are close to it without being linked are compared with all of it.
+with one trip per text. In the groups that stay open, blocks are compared with each other, unless
+both are linked with the group's hub already, or have too many private shingles to be alike. A crowd
+of copies therefore costs linear time, and so does a crowd of texts filled into one template.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxlake.llm.batches import map_groups
@@ -67,6 +67,40 @@ class Comparison:
         schema = "meeting bigint, set_id bigint, root bigint"
         return map_groups(visitors, ["meeting"], compare, schema)
 
+    def linkable(self, sets: DataFrame, texts: DataFrame) -> DataFrame:
+        """The sets that share enough with the others for a link, and which of them are ``loose``.
+
+        Of a set's n shingles, let p be private: in none of the others. Its similarity with any set
+        is at most (n - p) / n, and at most (n - p) / (n + p) with one that has p or more private
+        shingles. A set is loose if the latter is too low, so two loose sets are never linked.
+        """
+        size, private = F.col("n_shingles"), F.coalesce("private", F.lit(0))
+
+        def may_reach(united: Column) -> Column:
+            shared = size - private
+            return shared * self.threshold.denominator >= united * self.threshold.numerator
+
+        placed = sets.select("meeting", "set_id").join(texts, "set_id")
+        counted = sets.join(_private_shingles(placed, self.shingle_words), "set_id", "left")
+        loose = ~may_reach(size + private)
+        return counted.where(may_reach(size)).select(*sets.columns, loose.alias("loose"))
+
+
+def _private_shingles(texts: DataFrame, width: int) -> DataFrame:
+    """Count the shingles that each set alone has. A ``meeting`` sends each of its own only once."""
+
+    def holders(meeting: pa.RecordBatch) -> Iterator[list]:
+        sets = shingle_sets(meeting["text"], width)
+        ids = np.repeat(meeting["set_id"].to_numpy(), [len(one) for one in sets])
+        shingles = np.concatenate(sets).view(np.int64)
+        distinct, first, counts = np.unique(shingles, return_index=True, return_counts=True)
+        yield [distinct, ids[first], counts]
+
+    held = map_groups(texts, ["meeting"], holders, "shingle bigint, set_id bigint, holders bigint")
+    owner = F.when(F.sum("holders") == 1, F.min("set_id")).alias("set_id")
+    owned = held.groupBy("shingle").agg(owner).dropna()
+    return owned.groupBy("set_id").agg(F.count("*").alias("private"))
+
 
 def _with_hubs(groups: DataFrame) -> DataFrame:
     """Give each member its group's ``hub``: the set that meets the most others, and how many."""
@@ -91,19 +125,29 @@ def _settled(placed: DataFrame, links: DataFrame) -> DataFrame:
     return both.select(*placed.columns, settled.alias("settled"))
 
 
-def _visits_between_blocks(members: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Send each set to meet every block with which it still shares an open group."""
+def _open_groups(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members of groups that may still hide a link. Those ``inside`` are linked to the hub."""
     inside = F.col("settled") & (F.col("home") == F.col("hub.set_id"))
-    members = members.join(blocks, "set_id").withColumn("inside", inside)
-    groups = members.groupBy("group").agg(
-        (F.min("meeting") != F.max("meeting")).alias("divided"),
-        F.collect_set("block").alias("all"),
-        F.collect_set(F.when(~F.col("inside"), F.col("block"))).alias("outside"),
-    )
-    sides = F.stack(F.lit(2), F.lit(True), "outside", F.lit(False), "all").alias("inside", "others")
-    wanted = groups.where(F.col("divided") & (F.size("outside") > 0)).select("group", sides)
+    members = members.join(sets, "set_id").withColumn("inside", inside)
+    is_open = (F.min("meeting") != F.max("meeting")) & ~F.bool_and("inside")
+    groups = members.groupBy("group").agg(is_open.alias("is_open")).where("is_open")
+    return lookup(members, groups, ["group"], "left_semi").select("group", "set_id", "inside")
+
+
+def _visits_between_blocks(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Send each set to meet every block of its groups in which it may find a new link."""
+    members = members.join(blocks, "set_id").withColumn("kind", F.struct("inside", "loose"))
+    kind = F.col("kind")
+
+    def worth_meeting(one: Column) -> Column:
+        return ~(kind.inside & one.kind.inside) & ~(kind.loose & one.kind.loose)
+
+    groups = members.groupBy("group").agg(F.collect_set(F.struct("kind", "block")).alias("all"))
+    kinds = groups.withColumn("kind", F.explode(F.array_distinct("all.kind")))
+    wanted = kinds.select("group", kind, F.filter("all", worth_meeting).block.alias("others"))
     others = F.array_distinct(F.flatten(F.collect_set(F.sort_array("others")))).alias("others")
-    plans = members.join(wanted, ["group", "inside"]).groupBy("set_id", "block").agg(others)
+    plans = members.join(wanted.where(F.size("others") > 0), ["group", "kind"])
+    plans = plans.groupBy("set_id", "block").agg(others)
     block, other = F.col("block"), F.col("other")
     return plans.withColumn("other", F.explode("others")).select(
         F.xxhash64(F.least(block, other), F.greatest(block, other)).alias("meeting"),
@@ -125,7 +169,9 @@ def confirmed_links(
     texts = steps.save(texts.select("set_id", "text").dropDuplicates(["set_id"]))
 
     at_home = steps.save(comparison.links(_visits_at_home(placed), texts))
-    settled = _settled(placed.drop(*ROW_KEY), at_home)
-    blocks = steps.save(comparison.in_blocks(settled, ["home", "settled"], "block"))
+    met = steps.save(_settled(placed.drop(*ROW_KEY), at_home))
+    members = steps.save(_open_groups(members, met))
+    waiting = steps.save(comparison.linkable(met.join(members, "set_id", "left_semi"), texts))
+    blocks = steps.save(comparison.in_blocks(waiting, ["home", "settled", "loose"], "block"))
     between = steps.save(comparison.links(_visits_between_blocks(members, blocks), texts))
     return at_home.union(between).drop("meeting")

@@ -1,3 +1,4 @@
+from fractions import Fraction
 from random import Random
 
 import numpy as np
@@ -5,10 +6,11 @@ import pyarrow as pa
 import pytest
 
 from fxlake.llm.chosen_path import Forest
+from fxlake.llm.confirmation import Comparison
 from fxlake.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from fxlake.llm.shingles import overlaps, shingle_sets
 from tests.llm.support import ODD_TEXTS, documents, lower, odd_rows, prose, spaced
-from tests.support import assert_rows
+from tests.support import assert_rows, table
 
 
 def shingles(text, width):
@@ -69,6 +71,30 @@ def test_crowds_their_fringes_and_shared_passages_across_many_blocks(spark):
     assert_classes(rows, leaf_size=8, block_size=16)
 
 
+def test_texts_filled_into_one_template_are_not_all_compared(spark, monkeypatch):
+    trips, links = [], Comparison.links
+
+    def counted_links(self, visits, texts):
+        trips.append(visits.count())
+        return links(self, visits, texts)
+
+    monkeypatch.setattr(Comparison, "links", counted_links)
+    texts = [prose(1, 103) + prose(100 + n, 20) for n in range(400)]
+    texts += [texts[7][:-1], [*texts[8], "more"]]
+    assert_classes(list(enumerate(map(" ".join, texts))), leaf_size=8, block_size=16)
+    assert sum(trips) < 3 * len(texts)
+
+
+def test_private_shingles_rule_out_no_pair_right_at_the_threshold(spark):
+    common, private = [f"w{i}" for i in range(80)], [0, 10, 11, 20, 21]
+    rows = [(n, " ".join(common + [f"{n}.{i}" for i in range(n)])) for n in private]
+    placed = [(n, n % 2, len(common) + n) for n in private]
+    sets = table("set_id bigint, meeting bigint, n_shingles bigint", placed)
+    comparison = Comparison(1, Fraction(4, 5), 16)
+    found = comparison.linkable(sets, table("set_id bigint, text string", rows))
+    assert_rows(found.select("set_id", "loose"), [(0, False), (10, False), (11, True), (20, True)])
+
+
 def test_pairs_right_at_the_threshold_reach_the_target_recall(spark):
     pairs = [(" ".join(prose(n, 53)), " ".join(prose(n, 43))) for n in range(1500)]
     found = find_near_duplicates(documents(enumerate(sum(pairs, ()))), shingle_words=4)
