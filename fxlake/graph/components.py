@@ -14,10 +14,10 @@ from fxlake.workspace import materialize
 
 def label_codes(pairs: DataFrame) -> DataFrame:
     """Each ``(date, code)`` of some dated pairs, with the smallest code linked to it."""
-    labels = connected_components(pairs, PAIR, ["date"]).withColumnRenamed("node", "code")
-    codes = pairs.select("date", F.explode(F.array(*PAIR)).alias("code"))
-    both = labels.unionByName(codes.withColumn("component", F.col("code")))
-    return materialize(both.groupBy("date", "code").agg(F.min("component").alias("component")))
+    against_itself = pairs.where(F.col("base") == F.col("currency")).select(*DAILY_KEY)
+    stars = connected_components(pairs, PAIR, ["date"]).union(against_itself)
+    codes = stars.withColumn("code", F.explode(F.array("node", "component")))
+    return materialize(codes.groupBy("date", "code").agg(F.min("component").alias("component")))
 
 
 def currency_components(stored: DataFrame) -> DataFrame:

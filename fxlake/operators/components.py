@@ -36,11 +36,12 @@ def connected_components(
     state = LoopState()
     links = links.select(*within, F.greatest(*ends).alias("node"), F.least(*ends).alias("lower"))
     links = links.where(node != lower)
-    while not all_stars(links):
+    while True:
         beyond = least_neighbours(links).withColumnRenamed("node", "lower")
         links = lookup(links, beyond, [*within, "lower"])
         links = state.save(links.select(*within, node, F.least(lower, least).alias("lower")))
         links = lookup(links, least_neighbours(links), [*within, "node"])
         moved = F.when(lower == least, node).otherwise(lower).alias("node")
         links = state.save(links.select(*within, moved, least.alias("lower")).distinct())
-    return links.withColumnRenamed("lower", "component")
+        if all_stars(links):
+            return links.withColumnRenamed("lower", "component")
