@@ -14,6 +14,9 @@ START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Every sort, aggregate and broadcast clears a whole page, of up to 64 MB by default.
     "spark.buffer.pageSize": "2m",
+    # Iterative jobs and streams repeat their stages, which then need compiling only once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 PREFERRED_SETTINGS = {
     # Split a join's hot keys even when the step after it then needs a shuffle of its own.
