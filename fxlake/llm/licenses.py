@@ -18,7 +18,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxlake.functions.arrays import indices
+from fxlake.functions.arrays import indices, let
 from fxlake.llm.steps import Steps, keep
 from fxlake.llm.text import PLAIN_WORD, plain_words, text_or_empty
 from fxlake.workspace import local_rows
@@ -29,7 +29,7 @@ class Template:
     """The wording of a notice.
 
     Related licenses differ in a word or two, so a matching block must also have all the words of
-    ``needs`` and none of ``unless``.
+    ``needs``, and the notice itself none of ``unless``. Those may stand elsewhere in the block.
     """
 
     label: str
@@ -94,7 +94,7 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 
 _PREFIX_ENTRY = (
     "token int, label string, template array<int>, template_rest int, needed int, "
-    "needs array<int>, unless array<int>"
+    "needs array<string>, unless array<string>, wording array<string>, needed_in_order int"
 )
 
 
@@ -118,12 +118,12 @@ def _mentions(words: Column, phrases: Mapping[str, str]) -> Column:
 def _read_texts(
     documents: DataFrame, vocabulary: set[str], phrases: Mapping[str, str], stride: int
 ) -> DataFrame:
-    """Reduce each text to its mentions, and to the template words in each half of a block."""
+    """Reduce each text to its mentions, and to half blocks in which unknown words are null."""
     words = F.col("words")
 
     def half_block(nth: Column) -> Column:
         part = F.slice(words, nth * stride + 1, stride)
-        return F.array_distinct(F.filter(part, lambda word: word.isin(sorted(vocabulary))))
+        return F.transform(part, lambda word: F.when(word.isin(sorted(vocabulary)), word))
 
     split = documents.select("doc_id", plain_words(text_or_empty()).alias("words"))
     n_halves = F.ceil(F.size(words) / stride).cast("int")
@@ -138,7 +138,8 @@ def _read_texts(
 
 def _rarest_first(scanned: DataFrame, vocabulary: set[str]) -> list[str]:
     """The templates' words, by the number of half blocks in the corpus that have them."""
-    words = scanned.select(F.explode(F.flatten("halves")).alias("word"))
+    distinct = F.transform("halves", lambda half: F.array_compact(F.array_distinct(half)))
+    words = scanned.select(F.explode(F.flatten(distinct)).alias("word"))
     counts = dict(words.groupBy("word").count().collect())
     return sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
 
@@ -152,16 +153,71 @@ def _prefix_index(
     def ranked(text: str) -> list[int]:
         return sorted({rank[word] for word in _words_of(text)})
 
-    entries = []
+    entries, share = [], Fraction(str(threshold))
     for one in templates:
-        tokens = ranked(one.text)
-        needed = math.ceil(Fraction(str(threshold)) * len(tokens))
+        tokens, wording = ranked(one.text), _words_of(one.text)
+        needed, needed_in_order = math.ceil(share * len(tokens)), math.ceil(share * len(wording))
+        rules = _words_of(one.needs), _words_of(one.unless), wording, needed_in_order
         for place, token in enumerate(tokens[: len(tokens) - needed + 1]):
-            rules = ranked(one.needs), ranked(one.unless)
             entries.append((token, one.label, tokens, len(tokens) - place, needed, *rules))
     return entries
 
 
+def _words_in_order(words: Column, wording: Column) -> Column:
+    """The length of the longest common subsequence, after Hunt and Szymanski (1977)."""
+
+    def places(word: Column) -> Column:
+        return F.reverse(F.filter(indices(F.size(wording)), lambda at: wording[at] == word))
+
+    def extend(ends: Column, place: Column) -> Column:
+        later = F.slice(F.filter(ends, lambda end: end >= place), 2, F.size(ends))
+        return F.concat(F.filter(ends, lambda end: end < place), F.array(place), later)
+
+    none = F.array().cast("array<int>")
+    return F.size(F.aggregate(F.flatten(F.transform(words, places)), none, extend))
+
+
+def _has_own_notice(words: Column) -> Column:
+    """Whether a matching block has a notice with no ``unless`` word inside it.
+
+    A span is as long as the template, not counting ``unless`` words. It is a notice if it follows
+    the template as well as any span that overlaps it, and meets the threshold or is the block's
+    best. Order counts here, or the end of one notice and the start of the next would make a third.
+    """
+    wording, length = F.col("wording"), F.size("wording")
+
+    def among(name: str, at: Column) -> Column:
+        return F.coalesce(F.array_contains(name, F.get(words, at)), F.lit(False))
+
+    def described(shared: Column) -> Column:
+        first, last = F.array_min(shared), F.array_max(shared)
+        # A notice that ends on the license's name goes on to its suffix, as in "CC BY-SA".
+        inside = F.sequence(first, last + among("needs", last).cast("int"))
+        return F.struct(
+            _words_in_order(F.transform(shared, lambda at: words[at]), wording).alias("fit"),
+            F.exists(inside, lambda at: among("unless", at)).alias("vetoed"),
+        )
+
+    def spans_of(places: Column) -> Column:
+        def span(start: Column) -> Column:
+            part = F.slice(places, start + 1, length)
+            return let(F.filter(part, lambda at: among("wording", at)), described)
+
+        return F.transform(indices(F.greatest(F.size(places) - length + 1, F.lit(1))), span)
+
+    def any_own(spans: Column) -> Column:
+        def is_own(span: Column, start: Column) -> Column:
+            overlapping = F.filter(spans.fit, lambda _, other: F.abs(other - start) < length)
+            enough = F.least("needed_in_order", F.array_max(spans.fit))
+            return ~span.vetoed & (span.fit >= enough) & (span.fit == F.array_max(overlapping))
+
+        return F.size(F.filter(spans, is_own)) > 0
+
+    others = F.filter(indices(F.size(words)), lambda at: ~among("unless", at))
+    in_doubt = F.arrays_overlap("unless", words)
+    return F.when(in_doubt, let(let(others, spans_of), any_own)).otherwise(True)
+
+
 def _join_blocks(
     scanned: DataFrame, index: DataFrame, order: Sequence[str], stride: int
 ) -> DataFrame:
@@ -170,14 +226,16 @@ def _join_blocks(
     commonest_first = F.lit(list(reversed(order)))
 
     def ranked_block(half: Column, nth: Column) -> Column:
-        words = F.array_union(half, F.coalesce(F.get(halves, nth + 1), half))
-        ranks = F.transform(words, lambda w: len(order) - F.array_position(commonest_first, w))
-        return F.sort_array(ranks.cast("array<int>"))
+        words = F.concat(half, F.coalesce(F.get(halves, nth + 1), F.array()))
+        known = F.array_compact(F.array_distinct(words))
+        ranks = F.transform(known, lambda w: len(order) - F.array_position(commonest_first, w))
+        return F.struct(F.sort_array(ranks.cast("array<int>")).alias("block"), words.alias("words"))
 
     # The last half has no block of its own unless it is the only one.
     firsts = F.slice(halves, 1, F.greatest(F.size(halves) - 1, F.lit(1)))
-    blocks = F.posexplode(F.transform(firsts, ranked_block)).alias("nth", "block")
-    tokens = scanned.select("row", blocks).select("*", F.posexplode(block).alias("place", "token"))
+    blocks = F.posexplode(F.transform(firsts, ranked_block)).alias("nth", "ranked")
+    ranked = scanned.select("row", blocks).select("row", "nth", "ranked.*")
+    tokens = ranked.select("*", F.posexplode(block).alias("place", "token"))
 
     long_enough = F.size(block) >= needed
     in_reach = F.least(F.size(block) - F.col("place"), "template_rest") >= needed
@@ -186,13 +244,15 @@ def _join_blocks(
     shared = F.array_intersect(block, "template")
     # A pair meets at each prefix word that it shares, and is reported at the rarest.
     matches = candidates.where((F.size(shared) >= needed) & (F.array_min(shared) == F.col("token")))
-    matches = matches.where(F.size(F.array_except("needs", block)) == 0)
+    matches = matches.where(F.size(F.array_except("needs", "words")) == 0)
     match = F.struct(
         (F.col("nth") * stride).alias("at"),
         "label",
         (F.size(shared) / F.size("template")).alias("containment"),
     )
-    return matches.where(~F.arrays_overlap("unless", block)).select("row", match.alias("match"))
+    # As a generator, the search for the notice stays out of the join and sees only its matches.
+    own = F.when(_has_own_notice(F.col("words")), F.array(match))
+    return matches.select("row", F.explode(own).alias("match"))
 
 
 def scan_licenses(

@@ -8,6 +8,31 @@ from tests.llm.support import documents, odd_rows, plain, prose, sample
 from tests.support import assert_rows, data_set
 
 
+def in_order(words, wording):
+    row = [0] * (len(wording) + 1)
+    for word in words:
+        above, row = row, [0]
+        for n, other in enumerate(wording):
+            row.append(above[n] + 1 if word == other else max(above[n + 1], row[n]))
+    return row[-1]
+
+
+def has_own_notice(words, template, threshold):
+    wording, needs = plain(template.text), plain(template.needs)
+    unless = set(plain(template.unless))
+    if unless.isdisjoint(words):
+        return True
+    places, size = [at for at, word in enumerate(words) if word not in unless], len(wording)
+    starts = range(max(len(places) - size + 1, 1))
+    spans = [[at for at in places[n : n + size] if words[at] in wording] for n in starts]
+    fits = [in_order([words[at] for at in span], wording) / size for span in spans]
+    return any(
+        unless.isdisjoint(words[span[0] : span[-1] + 2 * (words[span[-1]] in needs)])
+        for n, span in enumerate(spans)
+        if fits[n] >= max(min(threshold, max(fits)), *fits[max(n - size + 1, 0) : n + size])
+    )
+
+
 def every_match(text, templates, threshold):
     words, stride = plain(text), max(len(plain(one.text)) for one in templates)
     found = []
@@ -16,7 +41,8 @@ def every_match(text, templates, threshold):
         for one in templates:
             share = len(block & set(plain(one.text))) / len(set(plain(one.text)))
             if share >= threshold and block >= set(plain(one.needs)):
-                found += [(at, one.label, share)] * block.isdisjoint(plain(one.unless))
+                own = has_own_notice(words[at : at + 2 * stride], one, threshold)
+                found += [(at, one.label, share)] * own
     return sorted(found)
 
 
@@ -59,6 +85,47 @@ def test_notices_are_found_when_reworded_and_told_from_their_kin(spark):
     assert [{match.label for match in row.matches} for row in found] == list(notices.values())
 
 
+def test_a_notice_is_vetoed_only_by_words_inside_it(spark):
+    # The notices and the words around them are made up for the test.
+    by, sa, nc, nd = (f"Licensed under CC BY{kind} 4.0." for kind in ("", "-SA", "-NC", "-ND"))
+    gpl = "This work is licensed under the GNU General Public License, version 3."
+    notices = {
+        f"Voici sa photo. {by}": {"cc-by"},
+        f"nd {by} nd": {"cc-by"},
+        "nd under CC BY 4.0 nd": {"cc-by"},
+        f"{by} {sa}": {"cc-by"},
+        f"{nc} {by}": {"cc-by"},
+        f"Shared under CC BY 4.0. {sa}": {"cc-by"},
+        f"{gpl} Lesser works are not.": {"gpl"},
+        gpl.replace("GNU", "GNU Lesser"): set(),
+        f"{sa} {sa}": set(),
+        f"{nd} {nc}": set(),
+        "Licensed under CC BY-NC-SA 4.0.": set(),
+        "Version 4.0, licensed under CC BY-ND.": set(),
+    }
+    rows = documents(enumerate([*notices, f"{sa} {nc}"]))
+    *found, both = scan_licenses(rows).sort("doc_id").collect()
+    labels = [{match.label for match in row.matches} & {"cc-by", "gpl"} for row in found]
+    assert dict(zip(notices, labels)) == notices
+    assert (0, "cc-by", 1.0) in found[0].matches
+    assert both.matches == [(0, "cc-by-nc", 1.0), (0, "cc-by-sa", 1.0)]
+
+
+def test_a_verbatim_notice_is_found_at_any_place_among_its_kin(spark):
+    # Made-up texts: a jumble of related notices and their telling words.
+    random = Random(5)
+    parts = [one.text for one in TEMPLATES if one.label in ("gpl", "lgpl", "cc-by-sa", "cc-by-nc")]
+    parts += ["sa", "nd", "nc", "lesser", *prose(5, 8)]
+
+    def jumble(n_words):
+        return " ".join(plain(" ".join(random.choices(parts, k=n_words)))[:n_words])
+
+    rows = [(n, f"{jumble(n)} Licensed under CC BY 4.0. {jumble(40)}") for n in range(90)]
+    found = {row.doc_id: row.matches for row in scan_licenses(documents(rows)).collect()}
+    assert all(("cc-by", 1.0) in [match[1:] for match in some] for some in found.values())
+    assert found == {n: every_match(text, TEMPLATES, 0.8) for n, text in rows}
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = odd_rows() + [(60, "MIT-license; general\npublic_LICENSE mit licenses Émit license")] * 2
     found = scan_licenses(documents(rows)).selectExpr("doc_id", "n_words", "string(mentions.at)")
