@@ -23,7 +23,7 @@ from fxlake.llm.steps import Steps
 from fxlake.operators.grouping import lookup
 
 TOKENS_PER_STEP = 3
-# The recall is planned for pairs that take this many steps to reach a leaf. Most take one.
+# The first trees are planned for paths of this many steps. Longer paths call for more trees.
 PLANNED_STEPS = 4
 _MOST_TREES = 1000
 
@@ -36,10 +36,17 @@ class Forest:
     branches: int
     min_agreement: int
     leaf_size: int
+    threshold: float
+    recall: float
 
     @classmethod
-    def plan(cls, threshold: float, recall: float, leaf_size: int) -> Forest:
-        """The smallest forest that finds a pair right at the threshold with the given odds."""
+    def plan(
+        cls, threshold: float, recall: float, leaf_size: int, depth: int = PLANNED_STEPS
+    ) -> Forest:
+        """The smallest forest that finds a pair right at the threshold with the given odds.
+
+        The odds hold for paths of up to ``depth`` steps.
+        """
         branches = math.ceil(1.5 / threshold**TOKENS_PER_STEP)
         agreeing = np.arange(SIGNATURE_SIZE + 1)
         ways = np.array([float(math.comb(SIGNATURE_SIZE, n)) for n in agreeing])
@@ -47,14 +54,18 @@ class Forest:
         # Comparing signatures may lose a tenth of the pairs that can be spared.
         min_agreement = int(np.searchsorted(np.cumsum(odds), (1 - recall) / 10, "right"))
         together = 1.0 * (agreeing >= min_agreement)
-        for _ in range(PLANNED_STEPS):
+        for _ in range(depth):
             in_one_child = (agreeing / SIGNATURE_SIZE) ** TOKENS_PER_STEP * together
             together = 1 - (1 - in_one_child) ** branches
         for trees in range(1, _MOST_TREES):
             if odds @ (1 - together) ** trees <= 1 - recall:
-                return cls(trees, branches, min_agreement, leaf_size)
+                return cls(trees, branches, min_agreement, leaf_size, threshold, recall)
         raise ValueError(f"a recall of {recall} is out of reach")
 
+    def trees_for(self, depth: int) -> int:
+        """How many trees keep the recall on paths of ``depth`` steps."""
+        return self.plan(self.threshold, self.recall, self.leaf_size, depth).trees
+
 
 def _children(members: DataFrame, branches: int) -> DataFrame:
     """Send each ``(node, set_id, signature)`` to a child on each of the node's branches."""
@@ -104,15 +115,17 @@ def _compare_leaves(leaves: DataFrame, min_agreement: int) -> DataFrame:
     return map_batches(named, compare, "group bigint, set_id bigint, size bigint").distinct()
 
 
-def candidate_groups(sets: DataFrame, forest: Forest, steps: Steps) -> DataFrame:
-    """From ``(set_id, signature, sketch)``, the ``(group, set_id, size)`` of sets to compare.
+def _grow(
+    sets: DataFrame, roots: range, forest: Forest, steps: Steps
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Grow a tree from each root. Return the leaves, in one table per level, and the crowds.
 
     Nodes branch until they are leaves. A large node whose sets are so alike that its children
     would keep half of its pairs or more stops early and becomes a group as it is.
     """
     size = F.col("size")
     signatures = sets.select("set_id", "signature")
-    members = signatures.withColumn("node", F.explode(F.lit(list(range(forest.trees)))))
+    members = signatures.withColumn("node", F.explode(F.lit(list(roots))))
     leaves, crowds = [], []
     while True:
         children = _children(members, forest.branches)
@@ -131,5 +144,21 @@ def candidate_groups(sets: DataFrame, forest: Forest, steps: Steps) -> DataFrame
         if branching.isEmpty():
             break
         members = large.join(branching, "node", "left_semi").join(signatures, "set_id")
+    return leaves, crowds
+
+
+def candidate_groups(sets: DataFrame, forest: Forest, steps: Steps) -> DataFrame:
+    """From ``(set_id, signature, sketch)``, the ``(group, set_id, size)`` of sets to compare.
+
+    Every step may part a pair, and only the data tell how long paths get. So trees are added
+    until there are enough for the longest path in any of them.
+    """
+    leaves, crowds = [], []
+    roots = range(forest.trees)
+    while roots:
+        levels, crowded = _grow(sets, roots, forest, steps)
+        leaves += levels
+        crowds += crowded
+        roots = range(roots.stop, forest.trees_for(len(levels)))
     sketched = reduce(DataFrame.union, leaves).join(sets.select("set_id", "sketch"), "set_id")
     return reduce(DataFrame.unionByName, crowds, _compare_leaves(sketched, forest.min_agreement))

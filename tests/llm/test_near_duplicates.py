@@ -1,14 +1,16 @@
 from fractions import Fraction
+from math import comb
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from fxlake.llm import chosen_path
 from fxlake.llm.chosen_path import Forest
 from fxlake.llm.confirmation import Comparison
 from fxlake.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
-from fxlake.llm.shingles import overlaps, shingle_sets
+from fxlake.llm.shingles import SIGNATURE_SIZE, overlaps, shingle_sets
 from tests.llm.support import ODD_TEXTS, documents, lower, odd_rows, prose, spaced
 from tests.support import assert_rows, table
 
@@ -101,6 +103,37 @@ def test_pairs_right_at_the_threshold_reach_the_target_recall(spark):
     assert 0.998 * len(pairs) <= found.where("NOT kept").count() <= len(pairs)
 
 
+def odds_of_a_miss(forest, trees, depth):
+    missed = 0.0
+    for n in range(SIGNATURE_SIZE + 1):
+        together = float(n >= forest.min_agreement)
+        for _ in range(depth):
+            in_one_child = (n / SIGNATURE_SIZE) ** chosen_path.TOKENS_PER_STEP * together
+            together = 1 - (1 - in_one_child) ** forest.branches
+        odds = comb(SIGNATURE_SIZE, n) * 0.8**n * 0.2 ** (SIGNATURE_SIZE - n)
+        missed += odds * (1 - together) ** trees
+    return missed
+
+
+def test_long_paths_through_boilerplate_get_enough_trees(spark, monkeypatch):
+    roots, depths, children = set(), [], chosen_path._children
+
+    def counted_children(members, branches):
+        # Roots are numbered from zero, and all other nodes are hashes.
+        if new := set(members.where("node BETWEEN 0 AND 999").select("node").collect()):
+            roots.update(new)
+            depths.append(0)
+        depths[-1] += 1
+        return children(members, branches)
+
+    monkeypatch.setattr(chosen_path, "_children", counted_children)
+    texts = [prose(5, 60) + prose(100 + n, 45) for n in range(400)]
+    texts += [words[:-10] for words in texts[:20]]
+    assert_classes(list(enumerate(map(" ".join, texts))), leaf_size=8)
+    assert max(depths) > 5
+    assert odds_of_a_miss(Forest.plan(0.8, 0.999, 8), len(roots), max(depths)) <= 0.001
+
+
 def test_more_recall_takes_more_trees():
     assert Forest.plan(0.8, 0.9, 256).trees < Forest.plan(0.8, 0.9999, 256).trees
     assert Forest.plan(1.0, 0.999, 256).trees == 1
