@@ -19,17 +19,6 @@ from fxlake.workspace import local_rows, temporary_folder
 _IDS_AT_ONCE = 1 << 18
 
 
-def split_words(text: Column, subwords: Subwords) -> Column:
-    """Cut a text where its tokens are sure to end. The words, in a row, are the text again.
-
-    A word has its leading white space, and ends before the next or, if it is all letters, before
-    punctuation. A single line break stands alone.
-    """
-    ends = "".join(f"\\{mark}" for mark in subwords.word_ends())
-    pattern = rf"(?U)\n(?=\S)|\s*+(?:\p{{L}}++(?:(?=[{ends}])|\S*+)|\S++)|\s++"
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
-
-
 def with_word_ids(words: DataFrame, subwords: Subwords, spelling: Column) -> DataFrame:
     """Add ``ids``, the packed encoding of each row's ``spelling``."""
 
@@ -56,10 +45,10 @@ def encode(documents: DataFrame, subwords: Subwords, block_words: int = BLOCK_WO
         ids = data.view(id_type).astype(np.int32)
         return [rows["doc_id"], pa.ListArray.from_arrays(starts[offsets] // id_type.itemsize, ids)]
 
-    split = documents.select("doc_id", split_words(text_or_empty(), subwords).alias("words"))
+    texts = documents.select("doc_id", text_or_empty().alias("text"))
     with Steps(spark) as steps:
         folder = temporary_folder(spark, "blocks")
-        index = WordIndex.build(split, lambda words: words, folder, steps, block_words=block_words)
+        index = WordIndex.build(texts, subwords.words, folder, steps, block_words=block_words)
         distinct = index.entries.select("word").distinct()
         table = steps.save(with_word_ids(distinct, subwords, F.col("word")))
         return index.join_back(table, concatenate, "doc_id bigint, ids array<int>", passes=2)

@@ -27,6 +27,12 @@ _SPELLING[np.setdiff1d(_SPELLING, _VISIBLE)] = np.arange(256, 512 - len(_VISIBLE
 # Latin, Greek or Cyrillic letters after at most one space: a word that needs no more splitting.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏά-ώЀ-џ]+$"
 _WORDS_AT_ONCE = 1 << 15
+# The last two bytes of every character beyond ASCII that may count as white space.
+_SPACE_ENDS = [
+    int.from_bytes(chr(code).encode()[-2:], "big")
+    for code in range(0x80, 0x3001)
+    if chr(code).isspace() or code == 0x180E
+]
 
 
 class Subwords:
@@ -69,6 +75,25 @@ class Subwords:
         """The punctuation before which a run of letters always ends a token."""
         return "".join(c for c in string.punctuation if c not in "".join(self._added.values()))
 
+    def words(self, texts: pa.Array) -> pa.ListArray:
+        """Cut texts, none of them null, where their tokens are sure to end.
+
+        A text's words, in a row, are the text again. A word has its leading white space, and ends
+        before the next or between a letter and punctuation. A single line break stands alone.
+        """
+        data, offsets = unpacked(texts)
+        cut = self._boundaries(data, offsets)
+        after_wide = np.flatnonzero((data[1:-1] > 0x7F) & (data[2:] <= ord(" "))) + 2
+        ending = data[after_wide - 2].astype(np.uint16) << 8 | data[after_wide - 1]
+        is_gap = np.isin(data[after_wide], list(b" \t\r\n")) & ~np.isin(ending, _SPACE_ENDS)
+        cut[after_wide[is_gap]] = True
+        lines = np.flatnonzero((data[:-1] == ord("\n")) & cut[:-2]) + 1
+        first = data[lines]
+        cut[lines[(first > ord(" ")) & ~np.isin(first, list(b"\xc2\xe1\xe2\xe3"))]] = True
+        starts = np.flatnonzero(cut)
+        firsts = np.searchsorted(starts, offsets).astype(np.int32)
+        return pa.ListArray.from_arrays(firsts, packed(data, starts).view(pa.string()))
+
     def encode(self, chunks: Sequence[pa.Array]) -> Iterator[pa.BinaryArray]:
         """The ids of each chunk's texts, none of them null. The chunks share their words."""
         words, firsts = zip(*map(self._split, chunks), strict=True)
@@ -94,16 +119,20 @@ class Subwords:
         cuts[np.ix_(list(string.ascii_letters.encode()), list(self.word_ends().encode()))] = True
         return cuts.ravel()
 
-    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The words of all texts in a row, and the offsets of the texts among them."""
-        data, offsets = unpacked(texts)
+    def _boundaries(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Whether a word begins at each byte of some texts in a row, and at their end."""
         # From U+00C0 up, no character of two bytes is white space; its end counts as a visible one.
         before = data.astype(np.uint16)
         before[1:][(data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)] = ord("!")
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-1] = self._cuts[before[:-1] << 8 | data[1:]]
         cut[offsets] = True
-        starts = np.flatnonzero(cut)
+        return cut
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts in a row, and the offsets of the texts among them."""
+        data, offsets = unpacked(texts)
+        starts = np.flatnonzero(self._boundaries(data, offsets))
         return packed(data, starts).view(pa.string()), np.searchsorted(starts, offsets)
 
     def _encode_words(self, words: pa.Array) -> pa.BinaryArray:
