@@ -49,7 +49,7 @@ def encode(documents: DataFrame, subwords: Subwords, block_words: int = BLOCK_WO
     with Steps(spark) as steps:
         folder = temporary_folder(spark, "blocks")
         index = WordIndex.build(texts, subwords.words, folder, steps, block_words=block_words)
-        distinct = index.entries.select("word").distinct()
+        distinct = index.by_word(index.entries.select("word")).distinct()
         table = steps.save(with_word_ids(distinct, subwords, F.col("word")))
         return index.join_back(table, concatenate, "doc_id bigint, ids array<int>", passes=2)
 

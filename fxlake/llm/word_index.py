@@ -3,6 +3,7 @@
 Rows are taken in blocks. A block numbers its distinct words with slots, and leaves the slot at
 each position in a compressed file in the shared folder. Only one entry per block and word is
 shuffled, so the commonest word weighs no more in the join than any word that is in every block.
+Every shuffle has a task per block, so a larger corpus makes more tasks and no larger ones.
 """
 
 from __future__ import annotations
@@ -18,10 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxlake.llm.batches import Batches, bundles, map_batches, map_groups, offsets_of, ranges
+from fxlake.llm.batches import Batches, bundles, map_batches, map_numbered, offsets_of, ranges
 from fxlake.llm.steps import Steps, keep
 from fxlake.sources.folders import Folder
 from fxlake.sources.task_folder import TaskFolder
+from fxlake.workspace import local_rows
 
 BLOCK_WORDS = 1 << 23
 _WORDS_AT_ONCE = 1 << 18
@@ -92,10 +94,11 @@ def _write_block(
 
 @dataclass(frozen=True)
 class WordIndex:
-    """The ``(block, slot, word, count)`` entries of a corpus, and the folder of its blocks."""
+    """The ``(block, slot, word, count)`` entries of a corpus, and its blocks' folder and names."""
 
     entries: DataFrame
     blocks: TaskFolder
+    names: Sequence[int]
 
     @classmethod
     def build(
@@ -124,7 +127,14 @@ class WordIndex:
                 yield from _write_block(block, blocks, counted)
 
         schema = "block bigint, slot int, word string, count bigint"
-        return cls(steps.save(map_batches(rows, index, schema)), blocks)
+        entries = steps.save(map_batches(rows, index, schema))
+        one_per_block = entries.where(F.col("slot") == 0).select("block")
+        return cls(entries, blocks, [row.block for row in one_per_block.collect()])
+
+    def by_word(self, rows: DataFrame) -> DataFrame:
+        """Deal out rows that have a word at most once per block, a block's worth to each task."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(max(len(self.names), cores), "word")
 
     def join_back(
         self,
@@ -139,11 +149,11 @@ class WordIndex:
         positions in order, and the offsets at which each row's positions begin. The join takes the
         words in ``passes`` parts, and holds the shuffle files of only one at a time.
         """
-        blocks = self.blocks
+        blocks, names = self.blocks, self.names
 
         def place(entries: pa.RecordBatch) -> Iterator[Sequence]:
-            by_slot = entries.drop_columns(["block", "slot"]).take(pc.sort_indices(entries["slot"]))
-            with blocks.open(str(entries["block"][0].as_py())) as stream:
+            by_slot = entries.drop_columns(["task", "slot"]).take(pc.sort_indices(entries["slot"]))
+            with blocks.open(str(names[entries["task"][0].as_py()])) as stream:
                 for part in pa.ipc.open_stream(stream):
                     rows = pa.RecordBatch.from_struct_array(part["rows"].values)
                     slots = _from_planes(part["planes"].values.to_pylist())
@@ -153,7 +163,11 @@ class WordIndex:
                         values = by_slot.take(slots[own[0] : own[-1]])
                         yield combine(rows[first:stop], values, own - own[0])
 
-        joined = self.entries.drop("count").join(words, "word")
+        # A task's share of the words is small enough to hash, which spares sorting both sides.
+        hashed = self.by_word(words).hint("shuffle_hash")
+        numbers = local_rows(words.sparkSession, enumerate(self.names), "task int, block bigint")
+        joined = self.by_word(self.entries.drop("count")).join(hashed, "word")
+        joined = joined.join(F.broadcast(numbers), "block").drop("block")
         part = F.pmod(F.xxhash64("word"), passes)
         answered = [keep(joined.where(part == nth).drop("word")) for nth in range(passes)]
-        return map_groups(reduce(DataFrame.union, answered), ["block"], place, schema)
+        return map_numbered(reduce(DataFrame.union, answered), "task", len(names), place, schema)

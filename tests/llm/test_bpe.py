@@ -77,3 +77,11 @@ def test_digests_on_sample_data(spark):
 
     found = queries.bpe_round_trip(spark, data_set("sf0.01"))
     assert_rows(found, map(digests, sample("documents")))
+
+
+def test_no_task_assembles_more_than_one_block(spark):
+    rows = [(n, "one two three four five six seven eight nine") for n in range(120)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        encoded = bpe.encode(documents(rows), Subwords(), block_words=50)
+    tasks = encoded.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(size for _, size in tasks) == 120 and max(size for _, size in tasks) <= 5
