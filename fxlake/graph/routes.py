@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from operator import add
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from fxlake.workspace import LoopState, materialize
 
 _STEP = "struct<via: string, code: string, inverted: boolean, step: double>"
 _LENGTHS = Ways(reverse=lambda hops: hops, series=add, parallel=F.min)
+# The passes of one hop each that may fail to halve the steps, before the rest is contracted.
+_SLOW_PASSES = 3
 
 
 def shortest_routes(stored: DataFrame, start: str) -> DataFrame:
@@ -22,6 +25,10 @@ def shortest_routes(stored: DataFrame, start: str) -> DataFrame:
 
     A step uses the quoted rate, or else the inverse of the opposite one. Of several routes,
     the one whose last step comes from the smallest code (``via``) counts.
+
+    Codes near the start are reached hop by hop, and every step that leads to one is dropped. Only
+    the steps that remain, those of long chains and cut-off groups, go through the many passes of
+    contraction.
     """
     edges = materialize(daily_rates(stored.where(F.col("base") != F.col("currency"))))
     both_ways = F.array(
@@ -29,9 +36,39 @@ def shortest_routes(stored: DataFrame, start: str) -> DataFrame:
         F.struct(F.col("currency"), F.col("base"), F.lit(True), 1 / F.col("rate")).cast(_STEP),
     )
     steps = edges.select("date", F.inline(both_ways)).where(F.col("code") != start)
-    nearer = _distances(edges, start).withColumnRenamed("code", "via")
-    best = F.min(F.struct((F.col("value") + 1).alias("hops"), "via", "inverted", "step"))
-    last = lookup(steps, nearer, ["date", "via"], "inner").groupBy(*NODE).agg(best.alias("best"))
+    offers = steps.where(F.col("via") == start).withColumn("rate", F.lit(1.0))
+    state, rings, left, slow = LoopState(), [], 2 * edges.count(), 0
+    while True:
+        rings.append(materialize(_next_ring(offers, len(rings) + 1)))
+        steps = state.save(lookup(steps, rings[-1].select(*NODE), NODE, "left_anti"))
+        frontier = rings[-1].select("date", F.col("code").alias("via"), "rate")
+        left, before = steps.count(), left
+        slow += 2 * left > before
+        if not left or slow == _SLOW_PASSES:
+            break
+        offers = lookup(steps, frontier, ["date", "via"], "inner")
+    if left:
+        rings.append(_far_routes(lookup(steps, frontier, ["date", "via"]), start, len(rings)))
+    return reduce(DataFrame.union, rings)
+
+
+def _next_ring(offers: DataFrame, hops: int) -> DataFrame:
+    """The routes that end with one of these steps, each of which has the ``rate`` of its via."""
+    rate = (F.col("rate") * F.col("step")).alias("rate")
+    best = offers.groupBy(*NODE).agg(F.min(F.struct("via", "inverted", rate)).alias("best"))
+    return best.select(*NODE, F.lit(hops).alias("hops"), "best.via", "best.rate")
+
+
+def _far_routes(steps: DataFrame, start: str, hops: int) -> DataFrame:
+    """The routes beyond the vias that have a ``rate``. Those lie ``hops`` from the start."""
+    since = F.when(F.col("rate").isNull(), F.col("via")).otherwise(start)
+    from_start = {"since": since, "step": F.coalesce(F.col("rate") * F.col("step"), "step")}
+    steps = materialize(steps.withColumns(from_start).drop("rate"))
+    edges = steps.select("date", "since", "code").toDF(*DAILY_KEY)
+    nearer = _distances(edges, start).withColumnRenamed("code", "since")
+    length = (F.col("value") + 1 + hops).alias("hops")
+    best = F.min(F.struct(length, "via", "inverted", "step", "since"))
+    last = lookup(steps, nearer, ["date", "since"], "inner").groupBy(*NODE).agg(best.alias("best"))
     routes = _traced_back(last.select(*NODE, "best.*"), start)
     rate = F.aggregate("steps", F.lit(1.0), lambda so_far, step: so_far * step)
     return routes.select(*NODE, "hops", "via", rate.alias("rate"))
@@ -57,8 +94,8 @@ def _distances(edges: DataFrame, start: str) -> DataFrame:
 
 def _traced_back(last_steps: DataFrame, start: str) -> DataFrame:
     """Add all ``steps`` of each route. Every pass doubles the stretch that a code knows."""
-    state, known = LoopState(), {"since": F.col("via"), "steps": F.array("step")}
-    routes = state.save(last_steps.withColumns(known).drop("inverted", "step"))
+    state = LoopState()
+    routes = state.save(last_steps.withColumn("steps", F.array("step")).drop("inverted", "step"))
     while not routes.where(F.col("since") != start).isEmpty():
         stretch = F.struct("since", "steps").alias("before")
         earlier = routes.select("date", F.col("code").alias("since"), stretch)
