@@ -10,6 +10,7 @@ from fxlake.functions.dates import weekdays_between
 from fxlake.functions.text import canonical_code, is_usable
 from fxlake.operators.series import daily_rates, daily_returns, pair_history, usable_rates
 from fxlake.schemas import PAIR
+from fxlake.session import task_count
 
 
 def coverage_gaps(stored: DataFrame) -> DataFrame:
@@ -40,28 +41,33 @@ def rate_spikes(
 
 
 def frozen_rates(stored: DataFrame, min_days: int = 5) -> DataFrame:
-    """Stretches of at least ``min_days`` equal daily rates: a stuck feed, or a peg."""
-    history = pair_history()
-    return (
-        daily_rates(stored.where(F.col("base") != F.col("currency")))
-        .withColumns(
-            {
-                "moved": F.col("rate") != F.lag("rate").over(history),
-                "is_last": F.lead("date").over(history).isNull(),
-            }
-        )
-        .withColumn("stretch", F.count_if("moved").over(history))
-        .groupBy(*PAIR, "stretch")
-        .agg(
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-            F.count("*").alias("days"),
-            F.max("rate").alias("rate"),
-            F.bool_or("is_last").alias("ongoing"),
-        )
-        .where(F.col("days") >= min_days)
-        .drop("stretch")
+    """Stretches of at least ``min_days`` equal daily rates: a stuck feed, or a peg.
+
+    Most rates differ from the one before, so grouping by stretch would hold a group for nearly
+    every row. Instead, each stretch is read off its last row as the pair's history passes by.
+    """
+    history, rate = pair_history(), F.col("rate")
+    tasks = task_count(stored.sparkSession, stored.count())
+    daily = daily_rates(stored.where(F.col("base") != F.col("currency")))
+    marked = daily.repartition(tasks, *PAIR).withColumns(
+        {
+            "nth": F.row_number().over(history).cast("bigint"),
+            "opens": ~rate.eqNullSafe(F.lag(rate).over(history)),
+            "next_rate": F.lead(rate).over(history),
+        }
+    )
+    first_date, first = (F.max(F.when(F.col("opens"), F.col(name))) for name in ("date", "nth"))
+    so_far = marked.select(
+        *PAIR,
+        first_date.over(history).alias("first_date"),
+        F.col("date").alias("last_date"),
+        (F.col("nth") - first.over(history) + 1).alias("days"),
+        rate,
+        F.col("next_rate").isNull().alias("ongoing"),
+        "next_rate",
     )
+    closes = ~rate.eqNullSafe(F.col("next_rate"))
+    return so_far.where(closes & (F.col("days") >= min_days)).drop("next_rate")
 
 
 def two_way_rates(stored: DataFrame) -> DataFrame:
