@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -131,7 +131,8 @@ class RateAlerts:
 
     Quotes are appended to a journal, where repeats do no harm, and the stream's state has the days
     on which each series was quoted. A new quote reopens only its own day and its series' next one.
-    Those and the series' day before are all that is read.
+    Those and the series' day before are all that is read. Days are compared by their opening and
+    closing quotes, and only those whose own range allows a jump are gone through quote by quote.
     """
 
     _SERIES = ("source", *PAIR)
@@ -141,7 +142,9 @@ class RateAlerts:
         self.band = band
         quote = "source string, base string, currency string, quoted_at timestamp, rate double"
         alert = f"{quote}, previous_at timestamp, previous_rate double"
-        self._journal = PartitionedTable(folder / "journal", f"{quote}, day date", "day")
+        self._journal = PartitionedTable(
+            folder / "journal", f"{quote}, day date", "day", sort_by=self._SERIES
+        )
         self.table = PartitionedTable(folder / "alerts", f"{alert}, day date", "day")
 
     def writer(self, quotes: DataFrame) -> DataStreamWriter:
@@ -157,27 +160,53 @@ class RateAlerts:
         quotes = updates.where(F.col("days").isNull())
         calendars = updates.dropna(subset="days").select(*self._SERIES, "days")
         with scratch_folder(updates.sparkSession, "alerts") as scratch:
-            needed = materialize(self._days_around(quotes, calendars), scratch)
+            needed = materialize(self._days_around(quotes, calendars), scratch / "needed")
             days = dict(needed.groupBy("day").agg(F.bool_or("reopened")).collect())
             reopened = needed.where("reopened")
 
             def refresh(alerts: DataFrame) -> DataFrame:
-                journal = lookup(self._journal.read(days), needed, self._SERIES_DAY, "left_semi")
-                jumps = rate_jumps(journal, self.band).withColumn("day", F.to_date("quoted_at"))
-                found = lookup(jumps, reopened, self._SERIES_DAY, "left_semi")
+                found = self._jumps(self._journal.read(days), reopened, scratch / "eventful")
                 return lookup(alerts, reopened, self._SERIES_DAY, "left_anti").unionByName(found)
 
             self._journal.append(quotes)
             self.table.rewrite([day for day in days if days[day]], refresh, change_id)
 
+    def _jumps(self, journal: DataFrame, reopened: DataFrame, scratch: Folder) -> DataFrame:
+        """The alerts of the reopened days. The journal also holds each one's day before."""
+        rate, low, high = F.col("rate"), F.min("rate"), F.max("rate")
+        opening = F.min(F.struct("quoted_at", -rate, rate))
+        days = journal.groupBy(*self._SERIES_DAY).agg(
+            *(opening[name].alias(name) for name in ("quoted_at", "rate")),
+            F.max(F.struct("quoted_at", rate)).alias("closing"),
+            ((low / high).between(*self.band) & (high / low).between(*self.band)).alias("calm"),
+        )
+        before = F.lag("closing").over(Window.partitionBy(*self._SERIES).orderBy("day"))
+        days = days.withColumns({"previous_at": before.quoted_at, "previous_rate": before.rate})
+        overnight = ~(rate / F.col("previous_rate")).between(*self.band)
+        eventful = days.where(overnight | ~F.col("calm")).drop("closing")
+        eventful = materialize(lookup(eventful, reopened, self._SERIES_DAY, "left_semi"), scratch)
+
+        restless = eventful.where(~F.col("calm")).select(*self._SERIES_DAY)
+        quotes = lookup(journal, restless, self._SERIES_DAY, "left_semi")
+        jumps = rate_jumps(quotes, self.band).withColumn("day", F.to_date("quoted_at"))
+        intraday = jumps.where(F.to_date("previous_at") == F.col("day"))
+        return intraday.unionByName(eventful.where(overnight).drop("calm"))
+
     def _days_around(self, quotes: DataFrame, calendars: DataFrame) -> DataFrame:
         """The days of each series that new quotes need, and whether they are ``reopened``."""
-        own = lookup(quotes.select(*self._SERIES_DAY).distinct(), calendars, self._SERIES)
-        step = F.col("step")
-        day = F.get("days", F.array_position("days", F.col("day")).cast("int") - 1 + step)
-        around = own.withColumn("step", F.explode(F.lit([-1, 0, 1]))).withColumn("day", day)
-        per_day = around.dropna(subset="day").groupBy(*self._SERIES_DAY)
-        return per_day.agg(F.bool_or(step >= 0).alias("reopened"))
+        new = quotes.groupBy(*self._SERIES).agg(F.collect_set("day").alias("new"))
+
+        def shifted(step: int) -> Column:
+            def neighbour(day: Column) -> Column:
+                return F.get("days", F.array_position("days", day).cast("int") - 1 + step)
+
+            return F.array_compact(F.transform("new", neighbour))
+
+        own = lookup(new, calendars, self._SERIES)
+        own = own.withColumn("opened", F.array_union("new", shifted(1)))
+        around = own.withColumn("day", F.explode(F.array_union("opened", shifted(-1))))
+        reopened = F.array_contains("opened", F.col("day")).alias("reopened")
+        return around.select(*self._SERIES_DAY, reopened)
 
 
 class FeedSessions:
