@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxlake.functions.text import is_finite, is_missing, is_usable, to_instant, to_number
-from fxlake.operators.grouping import repeat_rows
+from fxlake.operators.grouping import count_copies, repeat_rows
 from fxlake.schemas import FEED_RUN, PAIR
 
 
@@ -72,8 +72,7 @@ def classify_quotes(quotes: DataFrame) -> DataFrame:
         .when(number.isNull(), "not_a_number")
         .otherwise("not_positive")
     )
-    copies = quotes.groupBy(*quotes.columns).agg(F.count("*").alias("copies"))
-    return copies.withColumn("verdict", verdict)
+    return count_copies(quotes).withColumn("verdict", verdict)
 
 
 def _duplicates() -> Column:

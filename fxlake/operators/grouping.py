@@ -35,6 +35,24 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     return lookup(stored, changes.select(*keys), keys, "left_anti").unionByName(changes)
 
 
+def count_copies(rows: DataFrame, buckets: int = 4096) -> DataFrame:
+    """Each distinct row with its number of ``copies``, for tables in which most rows differ.
+
+    A plain aggregate would hold all rows of an input split at once. Here they are dealt out in
+    bounded shares first. Only crowded hash buckets, where any hot row lies, are combined before.
+    """
+    names = rows.columns
+    bucket = F.pmod(F.xxhash64(*names), buckets)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    usual = max(total / buckets, 8)
+    crowded = bucket.isin([number for number, size in sizes.items() if size > 2 * usual])
+    combined = rows.where(crowded).groupBy(*names).agg(F.count("*").alias("copies"))
+    counted = combined.union(rows.where(~crowded).withColumn("copies", F.lit(1)))
+    dealt = counted.repartition(task_count(rows.sparkSession, total), *names)
+    return dealt.groupBy(*names).agg(F.sum("copies").alias("copies"))
+
+
 def repeat_rows(rows: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
     """Each row as often as its ``times`` column says, without that column.
 
